@@ -8,16 +8,26 @@ under ``data_dir`` and returns the report as a lazy DataFrame.
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.plans import reports
+from canvass.plans import baskets, pay, profiles, reports, segments
+from canvass import session
 from canvass.sources import tables
+from canvass.sources.schema import ANSWER_COLUMNS
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def output_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps the tables it writes for the input in ``data_dir``:
+    under the shared work folder, one sub-folder per input."""
+    digest = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    return session.work_path(spark, job, digest)
+
+
 def over_responses(report: Callable[[DataFrame], DataFrame]) -> Job:
     """Turn a report over the response table into a job over a data folder."""
 
@@ -60,3 +70,71 @@ organization_size = over_responses(reports.organization_size)
 employment_by_country = over_responses(reports.employment_by_country)
 employment_labels_by_country = over_responses(reports.employment_labels_by_country)
 javascript_rate_by_country = over_responses(reports.javascript_rate_by_country)
+
+# Data quality, token tables and time profiles.
+choice_counts_all_columns = over_responses(profiles.choice_counts_all_columns)
+matrix_have_want_admired = over_responses(profiles.matrix_have_want_admired)
+missingness_profile = over_responses(profiles.missingness_profile)
+breakoff_points = over_responses(profiles.breakoff_points)
+token_hygiene_report = over_responses(profiles.token_hygiene_report)
+label_case_variants = over_responses(profiles.label_case_variants)
+selection_count_distribution = over_responses(profiles.selection_count_distribution)
+daily_submissions = over_responses(profiles.daily_submissions)
+late_arrivals = over_responses(profiles.late_arrivals)
+resubmitted_ids = over_responses(profiles.resubmitted_ids)
+
+# Pay and experience.
+pay_by_country_usd = over_responses(pay.pay_by_country_usd)
+pay_by_years_pro = over_responses(pay.pay_by_years_pro)
+currency_pay_summary = over_responses(pay.currency_pay_summary)
+pay_quantiles_approx = over_responses(pay.pay_quantiles_approx)
+experience_by_role = over_responses(pay.experience_by_role)
+jobsat_by_remote_work = over_responses(pay.jobsat_by_remote_work)
+country_profile = over_responses(pay.country_profile)
+
+# Segments.
+ai_adoption_by_age = over_responses(segments.ai_adoption_by_age)
+ai_sentiment_by_role = over_responses(segments.ai_sentiment_by_role)
+remote_work_by_org_size = over_responses(segments.remote_work_by_org_size)
+segment_language_gap = over_responses(segments.segment_language_gap)
+top_languages_by_country = over_responses(segments.top_languages_by_country)
+respondents_per_language_approx = over_responses(segments.respondents_per_language_approx)
+
+# Technologies used together.
+language_cooccurrence = over_responses(baskets.language_cooccurrence)
+frequent_language_sets = over_responses(baskets.frequent_language_sets)
+language_association_rules = over_responses(baskets.language_association_rules)
+technology_clusters = over_responses(baskets.technology_clusters)
+
+
+def codebook_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codebook metadata attached to every answer column of the response table."""
+    answer_columns = [c for c in tables.responses(spark, data_dir).columns if c in ANSWER_COLUMNS]
+    return profiles.codebook_column_map(tables.codebook(spark, data_dir), answer_columns)
+
+
+def choice_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the long token table (one row per selected label) and return it."""
+    out = output_folder(spark, "choice_tokens", data_dir) + "/tokens"
+    tables.write_table(profiles.choice_tokens(tables.responses(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def attention_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside rows failing the attention item: failing rows go to a
+    quarantine table, the others to the clean table; returns the per-country
+    failure counts."""
+    responses = tables.responses(spark, data_dir)
+    folder = output_folder(spark, "attention_check", data_dir)
+    failed = profiles.attention_failed(responses)
+    tables.write_table(responses.filter(failed), folder + "/quarantine")
+    tables.write_table(responses.filter(~failed | failed.isNull()), folder + "/clean")
+    return profiles.attention_check_failures(responses)
+
+
+def country_pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rows whose dollar pay is far from their country's median to a
+    review table and return them."""
+    out = output_folder(spark, "country_pay_outliers", data_dir) + "/review"
+    tables.write_table(pay.country_pay_outliers(tables.responses(spark, data_dir)), out)
+    return spark.read.parquet(out)

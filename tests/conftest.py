@@ -6,6 +6,8 @@ from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -56,6 +58,10 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -69,6 +75,10 @@ def rows_of_spark(df, places=6):
     return [tuple(_norm(v, places) for v in r) for r in df.collect()]
 
 
+def rows_of_duck(result, places=6):
+    return [tuple(_norm(v, places) for v in r) for r in result.fetchall()]
+
+
 def _row_key(row):
     # Floats are left out of the sort key: two engines may round them apart.
     return tuple((x is None, str(x)) for x in row if not isinstance(x, float))

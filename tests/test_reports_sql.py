@@ -9,7 +9,7 @@ import pytest
 
 from canvass import jobs
 from canvass.plans import sql
-from tests.conftest import assert_same_rows, data_dir, data_root, duck_over, rows_of_spark
+from tests.conftest import assert_same_rows, data_dir, data_root, duck_over, rows_of_duck, rows_of_spark
 
 SCALES = ["sf0.01", "odd"]
 
@@ -29,7 +29,7 @@ def test_report_matches_sql(spark, name, scale):
     got = job(spark, folder)
     con = duck_over(folder)
     res = con.execute(sql.statement(name))
-    expected = [tuple(r) for r in res.fetchall()]
     columns = [d[0] for d in res.description]
+    expected = rows_of_duck(res)
     assert got.columns == columns
-    assert_same_rows(rows_of_spark(got), [tuple(float(x) if hasattr(x, "as_tuple") else x for x in r) for r in expected])
+    assert_same_rows(rows_of_spark(got), expected)
