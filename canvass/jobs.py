@@ -12,8 +12,9 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from canvass.plans import baskets, pay, profiles, reports, segments
+from canvass.plans import baskets, pay, profiles, reports, segments, tables_jobs
 from canvass import session
 from canvass.sources import tables
 from canvass.sources.schema import ANSWER_COLUMNS
@@ -138,3 +139,56 @@ def country_pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "country_pay_outliers", data_dir) + "/review"
     tables.write_table(pay.country_pay_outliers(tables.responses(spark, data_dir)), out)
     return spark.read.parquet(out)
+
+
+def load_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw upload files into typed response rows (written as a
+    response table, refused records and files quarantined) and return the rows."""
+    folder = output_folder(spark, "load_response_files", data_dir)
+    paths = tables_jobs.load_uploads(spark, tables.upload_lines(spark, data_dir), folder)
+    return spark.read.parquet(paths["responses"])
+
+
+def upload_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload record the load refuses, with its reason, from the
+    quarantine table the load writes."""
+    folder = output_folder(spark, "load_response_files", data_dir)
+    paths = tables_jobs.load_uploads(spark, tables.upload_lines(spark, data_dir), folder)
+    return spark.read.parquet(paths["rejects"]).select("file_name", "line_no", "reason", "fields")
+
+
+def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current one-row-per-respondent table (and the counts of
+    dropped repeats, superseded versions and NULL-id rows) and return it."""
+    folder = output_folder(spark, "dedupe_responses", data_dir)
+    paths = tables_jobs.write_current(tables.responses(spark, data_dir), folder)
+    return spark.read.parquet(paths["current"])
+
+
+def upsert_current_responses(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Build the current table from rows loaded before ``cutoff``, merge the
+    rows loaded at or after it as one batch, and return the merged table.
+
+    Without ``cutoff`` the midpoint of the load times is used.
+    """
+    responses = tables.responses(spark, data_dir)
+    if cutoff is None:
+        bounds = responses.agg(
+            F.min(F.unix_micros("loaded_at")).alias("lo"), F.max(F.unix_micros("loaded_at")).alias("hi")
+        ).first()
+        mid = (bounds["lo"] + bounds["hi"]) // 2 if bounds["lo"] is not None else 0
+        cutoff_col = F.timestamp_micros(F.lit(mid))
+    else:
+        cutoff_col = F.lit(cutoff).cast("timestamp")
+    folder = output_folder(spark, "upsert_current_responses", data_dir)
+    stored = tables_jobs.write_current(responses.filter(F.col("loaded_at") < cutoff_col), folder + "/v0")
+    batch = responses.filter(F.col("loaded_at") >= cutoff_col)
+    merged = tables_jobs.upsert(spark, stored["current"], batch, folder + "/v1")
+    return spark.read.parquet(merged["current"])
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the 24 standard reports over one snapshot of the response table,
+    writing each result; returns the row count of every report."""
+    folder = output_folder(spark, "run_all_reports", data_dir)
+    return tables_jobs.run_reports(spark, tables.responses(spark, data_dir), folder)
