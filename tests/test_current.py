@@ -66,6 +66,6 @@ def test_merge_equals_dedupe_for_any_cutoff(spark, cut_day):
     df = tables.responses(spark, data_dir("sf0.01"))
     cut = F.lit(dt.datetime(2026, 5, cut_day))
     merged, _ = merge_current(current_rows(df.filter(F.col("loaded_at") < cut)), df.filter(F.col("loaded_at") >= cut))
-    a = merged.select(F.xxhash64(*df.columns).alias("h")).groupBy().agg(F.sum("h"), F.count("h")).first()
-    b = current_rows(df).select(F.xxhash64(*df.columns).alias("h")).groupBy().agg(F.sum("h"), F.count("h")).first()
+    a = merged.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).groupBy().agg(F.sum("h"), F.count("h")).first()
+    b = current_rows(df).select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).groupBy().agg(F.sum("h"), F.count("h")).first()
     assert tuple(a) == tuple(b)
