@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import answered, tokens
+from canvass.operators.layout import spread_rows
 
 MAX_FREQUENT_ITEMS = 100_000
 
@@ -33,30 +34,89 @@ def row_items(cells: Sequence[str]) -> Column:
     return F.array_sort(F.filter(F.array_distinct(merged), lambda x: x != F.lit("")))
 
 
-def pairs_of(items: Column) -> Column:
-    """All pairs ``(a, b)`` with ``a`` before ``b`` in a sorted item array."""
+def baskets(df: DataFrame, cells: Sequence[str], population: Column) -> DataFrame:
+    """One ``items`` array per population row (rows with no items stay, so
+    they count towards the population size)."""
+    return spread_rows(df.filter(population).select(*cells)).select(row_items(cells).alias("items"))
+
+
+def set_counts(baskets_df: DataFrame, max_size: int = 2, allowed: Sequence[str] | None = None) -> DataFrame:
+    """Rows holding each item set of 1..``max_size`` items.
+
+    Returns ``itemset`` (sorted array), ``size`` and ``rows``, plus one row
+    with an empty ``itemset`` whose ``rows`` is the number of baskets.  With
+    ``allowed``, sets of two or more items are built from those items only.
+
+    Items of larger sets are coded as their index in the sorted ``allowed``
+    list and a set as one 64-bit number, so the aggregate hashes longs
+    rather than arrays of strings; codes are decoded after aggregation.
+    """
+    items = F.col("items")
+    singles = baskets_df.select(
+        F.explode(F.concat(F.array(F.array().cast("array<string>")), F.transform(items, lambda x: F.array(x)))).alias(
+            "itemset"
+        )
+    )
+    counts = singles.groupBy("itemset").agg(F.count(F.lit(1)).alias("rows"))
+    if max_size >= 2:
+        if allowed is None:
+            raise ValueError("sets of two or more items need the list of allowed items")
+        vocab = sorted(set(allowed))
+        k = len(vocab) + 1
+        if k ** max_size >= 2 ** 53:
+            raise ValueError("too many items to code the item sets")
+        index = F.create_map(*[x for i, item in enumerate(vocab) for x in (F.lit(item), F.lit(i))])
+        names = F.array(*[F.lit(item) for item in vocab]).cast("array<string>")
+        codes = F.array_sort(
+            F.filter(F.transform(items, lambda x: F.element_at(index, x)), lambda c: c.isNotNull())
+        )
+        coded = baskets_df.select(codes.alias("_c"))
+        parts = [_pair_codes(F.col("_c"), k)]
+        if max_size >= 3:
+            parts.append(_triple_codes(F.col("_c"), k))
+        sets = coded.select(F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("_code"))
+        agg = sets.groupBy("_code").agg(F.count(F.lit(1)).alias("rows"))
+        kk = F.lit(k).cast("long")
+        a = (F.col("_code") / (kk * kk)).cast("long")
+        b = F.pmod((F.col("_code") / kk).cast("long"), kk)
+        c = F.pmod(F.col("_code"), kk)
+        # Code digits are index + 1, so a 0 digit marks a shorter set.
+        decoded = F.filter(
+            F.array(
+                F.when(a > 0, F.element_at(names, a.cast("int"))),
+                F.when(b > 0, F.element_at(names, b.cast("int"))),
+                F.element_at(names, c.cast("int")),
+            ),
+            lambda x: x.isNotNull(),
+        )
+        counts = counts.unionByName(agg.select(decoded.alias("itemset"), "rows"))
+    return counts.select("itemset", F.size("itemset").cast("int").alias("size"), "rows")
+
+
+def _pair_codes(codes: Column, k: int) -> Column:
+    kk = F.lit(k).cast("long")
     return F.flatten(
         F.transform(
-            items,
+            codes,
             lambda x, i: F.transform(
-                F.slice(items, i + 2, F.greatest(F.size(items), F.lit(1))),
-                lambda y: F.array(x, y),
+                F.slice(codes, i + 2, F.greatest(F.size(codes), F.lit(1))),
+                lambda y: (x + 1).cast("long") * kk + (y + 1),
             ),
         )
     )
 
 
-def triples_of(items: Column) -> Column:
-    """All triples in a sorted item array, each as a sorted array."""
+def _triple_codes(codes: Column, k: int) -> Column:
+    kk = F.lit(k).cast("long")
     return F.flatten(
         F.flatten(
             F.transform(
-                items,
+                codes,
                 lambda x, i: F.transform(
-                    F.slice(items, i + 2, F.greatest(F.size(items), F.lit(1))),
+                    F.slice(codes, i + 2, F.greatest(F.size(codes), F.lit(1))),
                     lambda y, j: F.transform(
-                        F.slice(items, i + j + 3, F.greatest(F.size(items), F.lit(1))),
-                        lambda z: F.array(x, y, z),
+                        F.slice(codes, i + j + 3, F.greatest(F.size(codes), F.lit(1))),
+                        lambda z: ((x + 1).cast("long") * kk + (y + 1)) * kk + (z + 1),
                     ),
                 ),
             )
@@ -64,35 +124,6 @@ def triples_of(items: Column) -> Column:
     )
 
 
-def baskets(df: DataFrame, cells: Sequence[str], population: Column) -> DataFrame:
-    """One ``items`` array per population row (rows with no items stay, so
-    they count towards the population size)."""
-    return df.filter(population).select(row_items(cells).alias("items"))
-
-
-def set_counts(baskets_df: DataFrame, max_size: int = 2, allowed: Sequence[str] | None = None) -> DataFrame:
-    """Rows holding each item set of 1..``max_size`` items.
-
-    Returns ``itemset`` (sorted array), ``size`` and ``rows``, plus one row
-    with an empty ``itemset`` whose ``rows`` is the number of baskets.  With
-    ``allowed``, sets of two or more items are built from those items only.
-    """
-    items = F.col("items")
-    big = items
-    if allowed is not None:
-        allowed_arr = F.array(*[F.lit(x) for x in sorted(allowed)]).cast("array<string>")
-        big = F.array_intersect(items, allowed_arr)
-    parts = [F.array(F.array().cast("array<string>")), F.transform(items, lambda x: F.array(x))]
-    if max_size >= 2:
-        parts.append(pairs_of(big))
-    if max_size >= 3:
-        parts.append(triples_of(big))
-    sets = baskets_df.select(F.explode(F.concat(*parts)).alias("itemset"))
-    return sets.groupBy("itemset").agg(F.count(F.lit(1)).alias("rows")).select(
-        "itemset", F.size("itemset").cast("int").alias("size"), "rows"
-    )
-
-
 def frequent_items(baskets_df: DataFrame, min_rows_fraction: float) -> list[str]:
     """Items held by at least ``min_rows_fraction`` of the baskets.
 

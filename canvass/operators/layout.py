@@ -1,0 +1,21 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned input before heavy per-row work.
+
+    A scan of a few large files can come back as fewer partitions than the
+    cluster has cores; per-row generators (token splitting, item-set
+    enumeration) would then run on a handful of cores.  When the input has
+    fewer than ``min_partitions`` (default: the default parallelism)
+    partitions it is redistributed round-robin; otherwise it is returned
+    unchanged, so a large, well-split input is never shuffled here.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -27,7 +27,8 @@ def _language_baskets(responses: DataFrame) -> DataFrame:
 def language_cooccurrence(responses: DataFrame) -> DataFrame:
     """Every pair of languages named in the same answer: rows holding both,
     support and lift."""
-    p = pair_table(set_counts(_language_baskets(responses), max_size=2))
+    b = _language_baskets(responses)
+    p = pair_table(set_counts(b, max_size=2, allowed=frequent_items(b, 0.0)))
     return p.select(
         "label_a",
         "label_b",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canvass.functions import answered, distinct_tokens, percent, tokens
 from canvass.functions.answers import MISSING_TEXT
 from canvass.operators.choices import label_counts, unpivot_columns
+from canvass.operators.layout import spread_rows
 from canvass.sources.schema import ANSWER_COLUMNS, MATRIX_FAMILIES, MULTI_SELECT_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -34,7 +35,8 @@ def utc_hour_start(ts: str) -> F.Column:
 
 def multi_select_long(responses: DataFrame, keep=("response_id",)) -> DataFrame:
     """``keep..., question, cell`` for every multi-select column, answered cells only."""
-    long = unpivot_columns(responses, MULTI_SELECT_COLUMNS, keep=keep)
+    narrow = spread_rows(responses.select(*keep, *MULTI_SELECT_COLUMNS))
+    long = unpivot_columns(narrow, MULTI_SELECT_COLUMNS, keep=keep)
     return long.filter(answered("cell"))
 
 
