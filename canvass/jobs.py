@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.plans import baskets, pay, profiles, reports, segments, tables_jobs
+from canvass.plans import baskets, models, pay, profiles, reports, segments, tables_jobs
 from canvass import session
 from canvass.sources import tables
 from canvass.sources.schema import ANSWER_COLUMNS
@@ -192,3 +192,33 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     writing each result; returns the row count of every report."""
     folder = output_folder(spark, "run_all_reports", data_dir)
     return tables_jobs.run_reports(spark, tables.responses(spark, data_dir), folder)
+
+
+def jobsat_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the job-satisfaction classifier, save it and its held-out area under
+    the ROC curve, and return a score for every current respondent."""
+    folder = output_folder(spark, "jobsat_classifier", data_dir)
+    scores, auc, _ = models.train_jobsat_classifier(tables.responses(spark, data_dir), folder + "/model")
+    spark.createDataFrame([(float(auc),)], "held_out_auc double").write.mode("overwrite").parquet(folder + "/quality")
+    tables.write_table(scores, folder + "/scores")
+    return spark.read.parquet(folder + "/scores")
+
+
+def pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the dollar-pay model, save it and its held-out R-squared of log pay,
+    and return a predicted pay for every current respondent."""
+    folder = output_folder(spark, "pay_model", data_dir)
+    pred, r2, _ = models.train_pay_model(tables.responses(spark, data_dir), folder + "/model")
+    spark.createDataFrame([(float(r2),)], "held_out_r2 double").write.mode("overwrite").parquet(folder + "/quality")
+    tables.write_table(pred, folder + "/predictions")
+    return spark.read.parquet(folder + "/predictions")
+
+
+def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster current respondents by the technologies they use; save the
+    model and memberships and return one descriptive row per segment."""
+    folder = output_folder(spark, "respondent_segments", data_dir)
+    members, profile, _ = models.segment_respondents(tables.responses(spark, data_dir), model_path=folder + "/model")
+    tables.write_table(members, folder + "/members")
+    tables.write_table(profile, folder + "/profile")
+    return spark.read.parquet(folder + "/profile")
