@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions import answered, leading_integer, leading_number, tokens, whole_number
 from canvass.operators.current import current_rows
+from canvass.session import cut_lineage
 from canvass.sources.schema import HAVE_WORKED_WITH_COLUMNS
 
 SINGLE_CHOICE = [
@@ -95,7 +96,7 @@ def train_jobsat_classifier(responses: DataFrame, model_path: str | None = None)
     """Fit a classifier of high job satisfaction (8 or more) on the current
     rows outside the held-out set.  Returns ``(scores, held_out_auc, model)``
     where ``scores`` has ``response_id, score`` for every current row."""
-    cur = current_rows(responses)
+    cur = cut_lineage(current_rows(responses))
     js = whole_number("job_sat", 0, 10)
     data = answer_features(cur.withColumn("label", F.when(js.isNotNull(), (js >= 8).cast("double"))))
     train = data.filter(F.col("label").isNotNull() & ~held_out())
@@ -113,7 +114,7 @@ def train_pay_model(responses: DataFrame, model_path: str | None = None):
     """Fit a model of log dollar pay on the current rows outside the held-out
     set.  Returns ``(predictions, held_out_r2, model)`` where ``predictions``
     has ``response_id, predicted_usd`` for every current row."""
-    cur = current_rows(responses)
+    cur = cut_lineage(current_rows(responses))
     usd = leading_number("converted_comp_yearly")
     labelled = F.when(answered("converted_comp_yearly") & (usd > 0), F.log(usd))
     data = answer_features(cur.withColumn("label", labelled))
@@ -139,7 +140,7 @@ def segment_respondents(responses: DataFrame, k: int = 6, model_path: str | None
     (k-means over binary technology vectors).  Returns ``(members, profile,
     model)``: each respondent's segment, and per segment its size, share and
     the technologies most over-represented in it."""
-    cur = current_rows(responses)
+    cur = cut_lineage(current_rows(responses))
     empty = F.array().cast("array<string>")
     items = F.array_distinct(
         F.filter(
