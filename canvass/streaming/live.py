@@ -16,15 +16,14 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canvass.functions import answered, percent, tokens
 from canvass.plans.profiles import utc_hour_start
-from canvass.sources.schema import ANSWER_COLUMNS, RESPONSE_COLUMNS, RESPONSES_SCHEMA
+from canvass.operators.current import rank_key
+from canvass.sources.schema import RESPONSE_COLUMNS, RESPONSES_SCHEMA
 
 
 def read_response_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -126,60 +125,28 @@ def hourly_result(spark: SparkSession, output: str) -> DataFrame:
 
 # --- one row per respondent ------------------------------------------------
 
-_STATE_SCHEMA = RESPONSES_SCHEMA
-
-
-def _preferred(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The preferred version among rows of one respondent (latest submission,
-    then latest load, then smallest answers with missing first)."""
-    if len(pdf) == 1:
-        return pdf
-    ranked = pdf.copy()
-    keys = [-ranked["submitted_at"].astype("int64"), -ranked["loaded_at"].astype("int64")]
-    order = pd.DataFrame({"_s": keys[0], "_l": keys[1]})
-    for i, c in enumerate(ANSWER_COLUMNS):
-        order[f"_n{i}"] = ranked[c].notna()
-        order[f"_v{i}"] = ranked[c].fillna("").map(lambda s: s.encode("utf-8"))
-    by = ["_s", "_l"] + [x for i in range(len(ANSWER_COLUMNS)) for x in (f"_n{i}", f"_v{i}")]
-    idx = order.sort_values(by, kind="stable").index[0]
-    return ranked.loc[[idx]]
-
 
 def dedupe_by_id_stream(
-    stream: DataFrame, output: str, checkpoint: str, delay: str = "7 days", trigger: dict | None = None
+    stream: DataFrame, output: str, checkpoint: str, gap: str = "7 days", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Emit each respondent once: rows of an id are held until the watermark on
-    submission time passes their latest submission plus ``delay``; repeats
-    and older resubmissions seen by then are dropped and the preferred row is
-    appended to ``output``.
-
-    State is kept per respondent id, so it is spread over the cluster by id
-    and only holds the current best row of each open id.
+    """Emit each respondent once per burst of submissions.
+
+    Rows of an id whose submission times lie within ``gap`` of each other
+    form one session; when the watermark on submission time (``gap`` behind
+    the latest submission seen) passes the session's end, the session's
+    preferred row -- latest submission, then latest load, then smallest
+    answers -- is appended to ``output``.  Repeats and older resubmissions
+    inside the session are dropped.  State is one aggregation buffer per open
+    (id, session), spread over the cluster by id.
     """
-    delay_micros = int(pd.Timedelta(delay).value // 1000)
-
-    def step(key, batches, state: GroupState):
-        if state.hasTimedOut:
-            best = pd.DataFrame([state.get], columns=RESPONSE_COLUMNS)
-            state.remove()
-            yield best
-            return
-        parts = [b for b in batches]
-        if state.exists:
-            parts.append(pd.DataFrame([state.get], columns=RESPONSE_COLUMNS))
-        best = _preferred(pd.concat(parts, ignore_index=True)[RESPONSE_COLUMNS])
-        row = best.iloc[0]
-        state.update(tuple(None if pd.isna(v) else v for v in row.tolist()))
-        due = int(pd.Timestamp(row["submitted_at"]).value // 1_000_000) + delay_micros // 1000
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(columns=RESPONSE_COLUMNS)
-
-    keyed = stream.filter(F.col("response_id").isNotNull()).withWatermark("submitted_at", delay)
-    emitted = keyed.groupBy("response_id").applyInPandasWithState(
-        step, RESPONSES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    cols = [c for c in RESPONSE_COLUMNS if c in stream.columns]
+    keyed = stream.filter(F.col("response_id").isNotNull()).withWatermark("submitted_at", gap)
+    best = keyed.groupBy(F.session_window("submitted_at", gap), "response_id").agg(
+        F.min(F.struct(rank_key(cols).alias("key"), F.struct(*cols).alias("row"))).alias("_k")
     )
     writer = (
-        emitted.writeStream.outputMode("append")
+        best.select("_k.row.*")
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .format("parquet")
         .option("path", output)
