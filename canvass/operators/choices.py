@@ -219,10 +219,13 @@ def top_combinations(
     stacks = df.filter(any_answered(*columns)).select(*by, stack_of(columns, joiner).alias(name))
     counts = stacks.groupBy(*by, name).agg(F.count(F.lit(1)).alias("rows"))
     if not by:
-        ranked = counts.withColumn(
-            "rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc(name)))
+        # A sorted limit keeps k rows per task before one small final merge;
+        # distinct stacks can be as many as rows, so they are never ranked in
+        # one window.
+        top = counts.orderBy(F.desc("rows"), F.asc(name)).limit(k)
+        return top.select(
+            F.row_number().over(Window.orderBy(F.desc("rows"), F.asc(name))).alias("rank"), name, "rows"
         )
-        return ranked.filter(F.col("rank") <= k).select("rank", name, "rows")
     return top_per_group(counts, by, [F.desc("rows"), F.asc(name)], k=k).select(
         *by, "rank", name, "rows"
     )

@@ -50,13 +50,16 @@ def exact_median(
     value: Callable[[Column], Column] | None = None,
     bucket: Callable[[Column], Column] = numeric_bucket,
     name: str = "median",
+    with_summary: bool = False,
 ) -> DataFrame:
     """Exact median per group: the middle row, or the mean of the two middle rows.
 
     Rows are ranked by ``order`` (NULL ``order`` rows are ignored); ``value``
     maps an ``order`` value to the number averaged (default: the order value
     itself), which lets the median rank rows by their text but report the
-    number they hold.  Returns ``by..., n, name``.
+    number they hold.  Returns ``by..., n, name``; with ``with_summary`` also
+    ``mean``, ``min`` and ``max`` of the values, taken from the same histogram
+    so no second pass over the input is needed.
     """
     by = list(by)
     value = value or (lambda c: c)
@@ -66,27 +69,37 @@ def exact_median(
         .groupBy(*by, "_o")
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", bucket(F.col("_o")))
+        .withColumn("_v", value(F.col("_o")).cast("double"))
+    )
+    buckets = hist.groupBy(*by, "_b").agg(
+        F.sum("_c").alias("_bc"),
+        F.sum(F.col("_v") * F.col("_c")).alias("_bs"),
+        F.min("_v").alias("_bmin"),
+        F.max("_v").alias("_bmax"),
     )
-    buckets = hist.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
     g = Window.partitionBy(*[F.col(c) for c in by])
     running = g.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (
         buckets.withColumn("_hi", F.sum("_bc").over(running))
         .withColumn("_n", F.sum("_bc").over(g))
+        .withColumn("_sum", F.sum("_bs").over(g))
+        .withColumn("_min", F.min("_bmin").over(g))
+        .withColumn("_max", F.max("_bmax").over(g))
         .withColumn("_lo", F.col("_hi") - F.col("_bc"))
         .withColumn("_r1", F.floor((F.col("_n") + 1) / 2))
         .withColumn("_r2", F.floor(F.col("_n") / 2) + 1)
     )
     targets = buckets.filter((F.col("_lo") < F.col("_r2")) & (F.col("_hi") >= F.col("_r1")))
     targets = targets.select(
-        *[F.col(c).alias(f"_t_{c}") for c in by], F.col("_b").alias("_tb"), "_lo", "_n", "_r1", "_r2"
+        *[F.col(c).alias(f"_t_{c}") for c in by], F.col("_b").alias("_tb"), "_lo", "_n", "_r1", "_r2",
+        "_sum", "_min", "_max",
     )
     on = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in by] + [F.col("_b") == F.col("_tb")],
     )
     cand = hist.join(targets, on, "inner").select(
-        *by, "_o", "_c", "_b", "_lo", "_n", "_r1", "_r2"
+        *by, "_o", "_v", "_c", "_b", "_lo", "_n", "_r1", "_r2", "_sum", "_min", "_max"
     )
     inside = Window.partitionBy(*[F.col(c) for c in by], F.col("_b")).orderBy("_o").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -94,15 +107,24 @@ def exact_median(
     cand = cand.withColumn("_cum", F.col("_lo") + F.sum("_c").over(inside)).withColumn(
         "_prev", F.col("_cum") - F.col("_c")
     )
-    v = value(F.col("_o")).cast("double")
+    v = F.col("_v")
     hit1 = (F.col("_prev") < F.col("_r1")) & (F.col("_cum") >= F.col("_r1"))
     hit2 = (F.col("_prev") < F.col("_r2")) & (F.col("_cum") >= F.col("_r2"))
     picked = cand.groupBy(*by).agg(
         F.max("_n").alias("n"),
         F.max(F.when(hit1, v)).alias("_v1"),
         F.max(F.when(hit2, v)).alias("_v2"),
+        F.max("_sum").alias("_sum"),
+        F.max("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+    )
+    out = picked.select(*by, "n", ((F.col("_v1") + F.col("_v2")) / 2).alias(name), "_sum", "_min", "_max")
+    if not with_summary:
+        return out.drop("_sum", "_min", "_max")
+    return out.select(
+        *by, "n", name, (F.col("_sum") / F.col("n")).alias("mean"),
+        F.col("_min").alias("min"), F.col("_max").alias("max"),
     )
-    return picked.select(*by, "n", ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
 
 
 def value_summary(df: DataFrame, by: Sequence[str], v: Column) -> DataFrame:

@@ -23,7 +23,7 @@ from canvass.functions import (
     whole_number,
 )
 from canvass.operators.choices import top_choice
-from canvass.operators.stats import exact_median, join_on_groups, value_summary
+from canvass.operators.stats import exact_median, join_on_groups
 
 
 def usd_population(responses: DataFrame, keep=("country",), group="country") -> DataFrame:
@@ -37,9 +37,7 @@ def usd_population(responses: DataFrame, keep=("country",), group="country") ->
 
 
 def _median_and_summary(pop: DataFrame, by, v: str) -> DataFrame:
-    med = exact_median(pop, by, F.col(v))
-    summ = value_summary(pop, by, F.col(v))
-    return join_on_groups(summ, med.drop("n"), by)
+    return exact_median(pop, by, F.col(v), with_summary=True)
 
 
 def pay_by_country_usd(responses: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from canvass.operators.choices import (
     top_choice,
     top_combinations,
 )
-from canvass.operators.stats import exact_median, join_on_groups, text_bucket, value_summary
+from canvass.operators.stats import exact_median, text_bucket
 from canvass.sources.schema import STACK_COLUMNS
 
 PROFESSIONAL = "developer by profession"
@@ -205,9 +205,7 @@ def salary_by_country(responses: DataFrame) -> DataFrame:
     """Mean and exact median (numeric order) of positive reported pay per
     country, no currency conversion."""
     pop = _pay_population(responses)
-    med = exact_median(pop, ["country"], F.col("value"))
-    mean = value_summary(pop, ["country"], F.col("value"))
-    out = join_on_groups(mean, med.drop("n"), ["country"])
+    out = exact_median(pop, ["country"], F.col("value"), with_summary=True)
     return out.select(
         "country",
         round_half_up("mean").alias("Average_Salary"),
@@ -219,11 +217,9 @@ def salary_by_country_text_order(responses: DataFrame) -> DataFrame:
     """Like :func:`salary_by_country`, but the median picks the middle rows
     after ordering the pay answers as text (binary order)."""
     pop = _pay_population(responses)
-    med = exact_median(
-        pop, ["country"], F.col("comp_total"), value=leading_number, bucket=text_bucket
+    out = exact_median(
+        pop, ["country"], F.col("comp_total"), value=leading_number, bucket=text_bucket, with_summary=True
     )
-    mean = value_summary(pop, ["country"], F.col("value"))
-    out = join_on_groups(mean, med.drop("n"), ["country"])
     return out.select(
         "country",
         round_half_up("mean").alias("Average_Salary"),
