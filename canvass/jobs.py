@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from canvass.plans import baskets, models, pay, profiles, reports, segments, tables_jobs
 from canvass import session
-from canvass.sources import tables
-from canvass.sources.schema import ANSWER_COLUMNS
+from canvass.sources import csv_files, tables
+from canvass.sources.schema import ANSWER_COLUMNS, ANSWERS_SCHEMA
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -222,3 +222,30 @@ def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.write_table(members, folder + "/members")
     tables.write_table(profile, folder + "/profile")
     return spark.read.parquet(folder + "/profile")
+
+
+normalized_responses = over_responses(profiles.normalized_responses)
+
+
+def top_countries_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most responses."""
+    return reports.top_countries(tables.responses(spark, data_dir), k=10)
+
+
+def response_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the answers as CSV, load the export back with the declared
+    schema and store it; returns the stored rows, equal to the answers."""
+    folder = output_folder(spark, "response_csv_round_trip", data_dir)
+    answers = tables.responses(spark, data_dir).select(*ANSWERS_SCHEMA.names)
+    csv_files.write_csv_export(answers, folder + "/export")
+    stored = csv_files.save_responses(
+        csv_files.read_response_csv(spark, folder + "/export"), folder + "/stored", mode="overwrite"
+    )
+    return spark.read.parquet(stored)
+
+
+def codebook_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the codebook as CSV and read it back with its declared schema."""
+    folder = output_folder(spark, "codebook_csv_round_trip", data_dir)
+    csv_files.write_csv_export(tables.codebook(spark, data_dir), folder + "/export")
+    return csv_files.read_codebook_csv(spark, folder + "/export")

@@ -16,6 +16,7 @@ from canvass.functions import answered, distinct_tokens, percent, tokens
 from canvass.functions.answers import MISSING_TEXT
 from canvass.operators.choices import label_counts, unpivot_columns
 from canvass.operators.layout import spread_rows
+from canvass.operators.normalize import normalize_answers
 from canvass.sources.schema import ANSWER_COLUMNS, MATRIX_FAMILIES, MULTI_SELECT_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -291,3 +292,19 @@ def codebook_column_map(codebook: DataFrame, answer_columns=ANSWER_COLUMNS) -> D
     chosen = matches.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1)
     out = cols.join(chosen.drop("folded"), "column", "left")
     return out.select("column", "qid", "qname", "question", "type", "selector", "matched_by")
+
+
+# Answer columns read as numbers by the cleaned table.
+INTEGER_ANSWERS = ("years_code", "years_code_pro", "work_exp")
+NUMBER_ANSWERS = ("comp_total", "converted_comp_yearly")
+SCORE_ANSWERS = {"job_sat": (0, 10)}
+
+
+def normalized_responses(responses: DataFrame) -> DataFrame:
+    """The response table with ``NA`` turned into NULL in every text answer,
+    years as integers, pay as numbers and job satisfaction as a 0-10 score."""
+    numeric = set(INTEGER_ANSWERS) | set(NUMBER_ANSWERS) | set(SCORE_ANSWERS)
+    text = [c for c in ANSWER_COLUMNS if c not in numeric]
+    return normalize_answers(
+        responses, nullify=text, integers=INTEGER_ANSWERS, numbers=NUMBER_ANSWERS, scores=SCORE_ANSWERS
+    )
