@@ -75,6 +75,7 @@ javascript_rate_by_country = over_responses(reports.javascript_rate_by_country)
 # Data quality, token tables and time profiles.
 choice_counts_all_columns = over_responses(profiles.choice_counts_all_columns)
 matrix_have_want_admired = over_responses(profiles.matrix_have_want_admired)
+admired_retention_by_family = over_responses(profiles.admired_retention_by_family)
 missingness_profile = over_responses(profiles.missingness_profile)
 breakoff_points = over_responses(profiles.breakoff_points)
 token_hygiene_report = over_responses(profiles.token_hygiene_report)
@@ -82,11 +83,13 @@ label_case_variants = over_responses(profiles.label_case_variants)
 selection_count_distribution = over_responses(profiles.selection_count_distribution)
 daily_submissions = over_responses(profiles.daily_submissions)
 late_arrivals = over_responses(profiles.late_arrivals)
+answer_drift_by_week = over_responses(profiles.answer_drift_by_week)
 resubmitted_ids = over_responses(profiles.resubmitted_ids)
 
 # Pay and experience.
 pay_by_country_usd = over_responses(pay.pay_by_country_usd)
 pay_by_years_pro = over_responses(pay.pay_by_years_pro)
+pay_by_org_size = over_responses(pay.pay_by_org_size)
 currency_pay_summary = over_responses(pay.currency_pay_summary)
 pay_quantiles_approx = over_responses(pay.pay_quantiles_approx)
 experience_by_role = over_responses(pay.experience_by_role)

@@ -54,6 +54,25 @@ def pay_by_country_usd(responses: DataFrame) -> DataFrame:
     ).orderBy(F.desc("median_usd"), "country")
 
 
+def pay_by_org_size(responses: DataFrame) -> DataFrame:
+    """Count, mean and exact median of dollar pay per organisation size and
+    work arrangement; both answers must be given and the pay positive."""
+    usd = leading_number("converted_comp_yearly")
+    pop = (
+        responses.filter(answered("org_size") & answered("remote_work") & answered("converted_comp_yearly"))
+        .select("org_size", "remote_work", usd.alias("usd"))
+        .filter(F.col("usd") > 0)
+    )
+    s = _median_and_summary(pop, ["org_size", "remote_work"], "usd")
+    return s.select(
+        "org_size",
+        "remote_work",
+        F.col("n").alias("respondents"),
+        round_half_up("mean").alias("mean_usd"),
+        round_half_up("median").alias("median_usd"),
+    ).orderBy("org_size", "remote_work")
+
+
 def pay_by_years_pro(responses: DataFrame) -> DataFrame:
     """Mean and median dollar pay per answer to years of professional coding,
     numbered in the natural order of the answers."""

@@ -62,9 +62,8 @@ def choice_counts_all_columns(responses: DataFrame) -> DataFrame:
     ).orderBy("question", F.desc("respondents"), "label")
 
 
-def matrix_have_want_admired(responses: DataFrame) -> DataFrame:
-    """Per technology of each matrix question: rows that used it, want it,
-    admire it, and users who also want to keep using it."""
+def _matrix_counts(responses: DataFrame) -> DataFrame:
+    """``family, label, have, want, admired, kept`` over every matrix family."""
     empty = F.array().cast("array<string>")
     fam = F.array(
         *[
@@ -104,12 +103,45 @@ def matrix_have_want_admired(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("f.a")).alias("admired"),
         F.count_if(F.col("f.h") & F.col("f.w")).alias("kept"),
     )
-    return counts.select(
+    return counts
+
+
+def matrix_have_want_admired(responses: DataFrame) -> DataFrame:
+    """Per technology of each matrix question: rows that used it, want it,
+    admire it, and users who also want to keep using it."""
+    return _matrix_counts(responses).select(
         "family", "label", "have", "want", "admired", "kept",
         percent("kept", "have").alias("retention_percent"),
     ).orderBy("family", F.desc("have"), "label")
 
 
+def admired_retention_by_family(responses: DataFrame) -> DataFrame:
+    """Retention per technology and per matrix family, technologies ranked.
+
+    Retention is the share of a technology's users (rows that worked with it)
+    who also want to keep working with it.  The family figure pools every
+    technology of the family, so each (row, technology) use counts once.
+    Technologies nobody used are left out.  ``rank`` orders a family's
+    technologies by retention, then by users, then by name.
+    """
+    used = _matrix_counts(responses).filter(F.col("have") > 0)
+    family = Window.partitionBy("family")
+    ranked = used.select(
+        "family", "label", "have", "kept",
+        percent("kept", "have").alias("retention_percent"),
+        F.sum("have").over(family).alias("family_have"),
+        F.sum("kept").over(family).alias("family_kept"),
+    )
+    order = family.orderBy(F.desc("retention_percent"), F.desc("have"), F.asc("label"))
+    return ranked.select(
+        "family",
+        F.row_number().over(order).alias("rank"),
+        "label", "have", "kept", "retention_percent",
+        "family_have", "family_kept",
+        percent("family_kept", "family_have").alias("family_retention_percent"),
+    ).orderBy("family", "rank")
+
+
 def missingness_profile(responses: DataFrame) -> DataFrame:
     """NULL, ``NA`` and answered cells of every answer column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -232,6 +264,30 @@ def daily_submissions(responses: DataFrame) -> DataFrame:
     return days.select("day", "rows", F.sum("rows").over(running).alias("cumulative_rows"))
 
 
+def utc_week_start(ts: str) -> F.Column:
+    """Monday of the UTC week holding a timestamp."""
+    days = F.unix_date(utc_day(ts))
+    # Day 4 of the Unix calendar, 1970-01-05, was a Monday.
+    return F.date_from_unix_date(days - F.pmod(days - F.lit(4), F.lit(7)))
+
+
+def answer_drift_by_week(responses: DataFrame) -> DataFrame:
+    """Label shares of every multi-select question per UTC submission week.
+
+    ``rows`` counts the rows answering the question in the week and
+    ``respondents`` those holding the label; ``percent`` is their share, so a
+    label's rows over consecutive weeks show how answers drift while the
+    survey is open.
+    """
+    weeks = responses.select(utc_week_start("submitted_at").alias("week_start"), *MULTI_SELECT_COLUMNS)
+    long = unpivot_columns(spread_rows(weeks), MULTI_SELECT_COLUMNS, keep=["week_start"]).filter(answered("cell"))
+    c = label_counts(long, "cell", by=["question", "week_start"])
+    return c.select(
+        "question", "week_start", "label", "respondents", "rows",
+        percent("respondents", "rows").alias("percent"),
+    ).orderBy("question", "week_start", F.desc("respondents"), "label")
+
+
 def late_arrivals(responses: DataFrame) -> DataFrame:
     """Rows loaded more than a day after submission, per submission day."""
     delay = (F.unix_micros("loaded_at") - F.unix_micros("submitted_at")) / F.lit(float(MICROS_PER_HOUR))
