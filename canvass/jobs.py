@@ -227,6 +227,19 @@ def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder + "/profile")
 
 
+def segment_profiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster current respondents into technology segments, save the model
+    and memberships, and return each segment's share within every country."""
+    folder = output_folder(spark, "segment_profiles_by_country", data_dir)
+    members, _, _ = models.segment_respondents(
+        tables.responses(spark, data_dir), model_path=folder + "/model", keep=("country",)
+    )
+    tables.write_table(members, folder + "/members")
+    mix = models.segment_mix_by_country(spark.read.parquet(folder + "/members"))
+    tables.write_table(mix, folder + "/mix")
+    return spark.read.parquet(folder + "/mix")
+
+
 normalized_responses = over_responses(profiles.normalized_responses)
 
 

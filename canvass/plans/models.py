@@ -22,7 +22,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions import answered, leading_integer, leading_number, tokens, whole_number
+from canvass.functions import answered, leading_integer, leading_number, percent, tokens, whole_number
 from canvass.operators.current import current_rows
 from canvass.session import cut_lineage
 from canvass.sources.schema import HAVE_WORKED_WITH_COLUMNS
@@ -135,11 +135,13 @@ def train_pay_model(responses: DataFrame, model_path: str | None = None):
     return pred.select("response_id", F.exp("prediction").alias("predicted_usd")), r2, model
 
 
-def segment_respondents(responses: DataFrame, k: int = 6, model_path: str | None = None, seed: int = 7):
+def segment_respondents(
+    responses: DataFrame, k: int = 6, model_path: str | None = None, seed: int = 7, keep: tuple[str, ...] = ()
+):
     """Cluster current respondents by the technologies they used last year
     (k-means over binary technology vectors).  Returns ``(members, profile,
-    model)``: each respondent's segment, and per segment its size, share and
-    the technologies most over-represented in it."""
+    model)``: each respondent's segment with the ``keep`` columns, and per
+    segment its size, share and the technologies most over-represented in it."""
     cur = cut_lineage(current_rows(responses))
     empty = F.array().cast("array<string>")
     items = F.array_distinct(
@@ -148,7 +150,7 @@ def segment_respondents(responses: DataFrame, k: int = 6, model_path: str | None
             lambda x: x != F.lit(""),
         )
     )
-    data = cur.select("response_id", items.alias("items"))
+    data = cur.select("response_id", *keep, items.alias("items"))
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="items", outputCol="features", binary=True, vocabSize=1024, minDF=5.0),
@@ -156,10 +158,28 @@ def segment_respondents(responses: DataFrame, k: int = 6, model_path: str | None
         ]
     )
     model = pipeline.fit(data)
-    members = model.transform(data).select("response_id", F.col("segment").cast("int").alias("segment"), "items")
+    members = model.transform(data).select(
+        "response_id", *keep, F.col("segment").cast("int").alias("segment"), "items"
+    )
     if model_path:
         model.write().overwrite().save(model_path)
-    return members.select("response_id", "segment"), describe_segments(members), model
+    return members.select("response_id", *keep, "segment"), describe_segments(members), model
+
+
+def segment_mix_by_country(members: DataFrame) -> DataFrame:
+    """Per country, each segment's respondents and share of the country's
+    segmented respondents; rows without an answered country are left out."""
+    counts = members.filter(answered("country")).groupBy("country", "segment").agg(
+        F.count(F.lit(1)).alias("respondents")
+    )
+    total = F.sum("respondents").over(Window.partitionBy("country"))
+    return counts.select(
+        "country",
+        "segment",
+        "respondents",
+        total.alias("country_respondents"),
+        percent(F.col("respondents"), total).alias("percent"),
+    ).orderBy("country", "segment")
 
 
 def describe_segments(members: DataFrame, top: int = 5) -> DataFrame:

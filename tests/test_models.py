@@ -44,3 +44,29 @@ def test_segments_cover_every_current_respondent(spark):
     assert members.count() == current_rows(df).count()
     assert profile.agg(F.sum("respondents")).first()[0] == members.count()
     assert profile.count() == 4
+
+
+def test_segment_mix_by_country_matches_member_counts(spark):
+    df = _responses(spark)
+    members, _, _ = models.segment_respondents(df, k=4, keep=("country",))
+    mix = models.segment_mix_by_country(members).toPandas()
+    rows = members.toPandas()
+    rows = rows[rows["country"].notna() & (rows["country"] != "NA")]
+    expected = rows.groupby(["country", "segment"]).size()
+    got = mix.set_index(["country", "segment"])["respondents"]
+    assert got.sort_index().to_dict() == expected.sort_index().to_dict()
+    per_country = rows.groupby("country").size()
+    assert (mix["country_respondents"] == mix["country"].map(per_country)).all()
+    sums = mix.groupby("country")["percent"].sum()
+    assert ((sums - 100).abs() <= 0.01 * mix.groupby("country").size()).all()
+
+
+def test_segment_mix_by_country_on_made_up_members(spark):
+    # Made-up memberships: a missing country, the NA text and one country
+    # holding most rows.
+    members = spark.createDataFrame(
+        [(1, "A", 0), (2, "A", 0), (3, "A", 1), (4, "B", 1), (5, None, 0), (6, "NA", 1), (7, "A", 0)],
+        "response_id long, country string, segment int",
+    )
+    got = [tuple(r) for r in models.segment_mix_by_country(members).collect()]
+    assert got == [("A", 0, 3, 4, 75.0), ("A", 1, 1, 4, 25.0), ("B", 1, 1, 1, 100.0)]
