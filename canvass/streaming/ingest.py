@@ -3,16 +3,21 @@
 Lines arrive as a file stream.  Each micro-batch
 
 1. stages its lines under ``target/staged/batch_id=N``;
-2. finds the files that are ready: lines 1..max all present, no quote left
+2. adds them to the in-flight lines left by the previous batch (lines of
+   files not loaded yet, kept under ``target/pending/batch_id=M``), so a
+   batch reads only open files and new lines, never the whole history;
+3. finds the files that are ready: lines 1..max all present, no quote left
    open at the end, and no new lines in this batch (at :func:`finish`, when
    the input has ended, the last condition is dropped);
-3. loads the ready files that no earlier batch loaded, with the same parser
+4. loads the ready files that no other batch loaded, with the same parser
    as the batch load, appending rows, rejects and the list of loaded files
-   under ``batch_id=N`` folders.
+   under ``batch_id=N`` folders, and keeps the rest as the new in-flight
+   lines.
 
 Every folder a batch writes is named by its batch id and replaced when the
-batch is replayed, and files loaded by earlier batches are skipped, so
-after a stop and restart no file is loaded twice and none is lost.
+batch is replayed; a replay starts from the same in-flight lines, and files
+loaded by other batches are skipped, so after a stop and restart no file is
+loaded twice and none is lost.
 """
 
 from __future__ import annotations
@@ -34,24 +39,69 @@ def read_upload_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return spark.readStream.schema(UPLOAD_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the ``batch_id=N`` sub-folders of ``folder``."""
+    p, fs = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name[len("batch_id="):]))
+    return ids
 
 
 def _write(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
+def _in_flight(spark: SparkSession, target: str, batch_id: int, final: bool) -> DataFrame:
+    """Lines of files not loaded before ``batch_id``, with the batch each
+    line arrived in: the previous batch's in-flight lines plus this batch's."""
+    parts = []
+    earlier = [i for i in _batch_ids(spark, os.path.join(target, "pending")) if i < batch_id]
+    if earlier:
+        parts.append(spark.read.parquet(os.path.join(target, "pending", f"batch_id={max(earlier)}")))
+    elif not final:
+        # Before the first in-flight table exists, every staged batch is new.
+        parts.append(
+            spark.read.parquet(os.path.join(target, "staged"))
+            .filter(F.col("batch_id") < batch_id)
+            .select("file_name", "line_no", "line", F.col("batch_id").alias("arrived"))
+        )
+    if not final:
+        arrived = spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(os.path.join(target, "staged", f"batch_id={batch_id}"))
+        parts.append(arrived.select("file_name", "line_no", "line", F.lit(batch_id).alias("arrived")))
+    if not parts:
+        empty = spark.createDataFrame([], UPLOAD_LINES_SCHEMA)
+        return empty.select("file_name", "line_no", "line", F.lit(batch_id).alias("arrived"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def load_ready_files(spark: SparkSession, target: str, batch_id: int, final: bool = False) -> None:
-    """Load every ready, not yet loaded file from the staged lines."""
-    staged = spark.read.parquet(os.path.join(target, "staged")).filter(F.col("batch_id") <= batch_id)
+    """Load every ready, not yet loaded file from the in-flight lines and
+    keep the others in flight."""
+    staged = _in_flight(spark, target, batch_id, final)
     processed_path = os.path.join(target, "processed")
     files = staged.groupBy("file_name").agg(
         F.max("line_no").alias("_max"),
         F.count_distinct("line_no").alias("_n"),
-        F.max("batch_id").alias("_last"),
+        F.max("arrived").alias("_last"),
         F.sum(F.length("line") - F.length(F.regexp_replace("line", '"', ""))).alias("_q"),
     )
     ready = files.filter(
@@ -60,16 +110,21 @@ def load_ready_files(spark: SparkSession, target: str, batch_id: int, final: boo
         & ((F.col("_last") < batch_id) | F.lit(final))
     ).select("file_name")
     if _exists(spark, processed_path):
-        done = spark.read.parquet(processed_path).filter(F.col("batch_id") < batch_id).select("file_name")
+        done = spark.read.parquet(processed_path).filter(F.col("batch_id") != batch_id).select("file_name")
         ready = ready.join(done, "file_name", "left_anti")
     ready_path = os.path.join(target, "processed", f"batch_id={batch_id}")
     ready.write.mode("overwrite").parquet(ready_path)
     ready = spark.read.parquet(ready_path)
     lines = staged.join(ready, "file_name", "left_semi").select("file_name", "line_no", "line")
-    parsed = uploads.parse_records(uploads.records(lines))
+    # Rows and rejects both come from the parsed records; writing them once
+    # keeps the parse from running twice and cuts the lineage of the batch.
+    _write(uploads.parse_records(uploads.records(lines)), os.path.join(target, "parsed"), batch_id)
+    parsed = spark.read.parquet(os.path.join(target, "parsed", f"batch_id={batch_id}"))
     rows = uploads.answer_rows(parsed).select(*[F.col(f.name).cast(f.dataType) for f in ANSWERS_SCHEMA.fields])
     _write(rows, os.path.join(target, "responses"), batch_id)
     _write(uploads.rejected_records(parsed), os.path.join(target, "rejects"), batch_id)
+    loaded = spark.read.parquet(processed_path).select("file_name")
+    _write(staged.join(loaded, "file_name", "left_anti"), os.path.join(target, "pending"), batch_id)
 
 
 def ingest_uploads(
