@@ -90,6 +90,8 @@ resubmitted_ids = over_responses(profiles.resubmitted_ids)
 pay_by_country_usd = over_responses(pay.pay_by_country_usd)
 pay_by_years_pro = over_responses(pay.pay_by_years_pro)
 pay_by_org_size = over_responses(pay.pay_by_org_size)
+pay_by_ed_level = over_responses(pay.pay_by_ed_level)
+pay_by_industry = over_responses(pay.pay_by_industry)
 currency_pay_summary = over_responses(pay.currency_pay_summary)
 pay_quantiles_approx = over_responses(pay.pay_quantiles_approx)
 experience_by_role = over_responses(pay.experience_by_role)
@@ -100,6 +102,7 @@ country_profile = over_responses(pay.country_profile)
 ai_adoption_by_age = over_responses(segments.ai_adoption_by_age)
 ai_sentiment_by_role = over_responses(segments.ai_sentiment_by_role)
 remote_work_by_org_size = over_responses(segments.remote_work_by_org_size)
+ai_threat_by_experience = over_responses(segments.ai_threat_by_experience)
 segment_language_gap = over_responses(segments.segment_language_gap)
 top_languages_by_country = over_responses(segments.top_languages_by_country)
 respondents_per_language_approx = over_responses(segments.respondents_per_language_approx)

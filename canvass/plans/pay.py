@@ -54,23 +54,37 @@ def pay_by_country_usd(responses: DataFrame) -> DataFrame:
     ).orderBy(F.desc("median_usd"), "country")
 
 
-def pay_by_org_size(responses: DataFrame) -> DataFrame:
-    """Count, mean and exact median of dollar pay per organisation size and
-    work arrangement; both answers must be given and the pay positive."""
+def pay_by(responses: DataFrame, keys) -> DataFrame:
+    """Count, mean and exact median of dollar pay per combination of ``keys``;
+    every key must be answered and the pay positive."""
+    keys = list(keys)
     usd = leading_number("converted_comp_yearly")
-    pop = (
-        responses.filter(answered("org_size") & answered("remote_work") & answered("converted_comp_yearly"))
-        .select("org_size", "remote_work", usd.alias("usd"))
-        .filter(F.col("usd") > 0)
-    )
-    s = _median_and_summary(pop, ["org_size", "remote_work"], "usd")
+    given = answered("converted_comp_yearly")
+    for k in keys:
+        given = given & answered(k)
+    pop = responses.filter(given).select(*keys, usd.alias("usd")).filter(F.col("usd") > 0)
+    s = _median_and_summary(pop, keys, "usd")
     return s.select(
-        "org_size",
-        "remote_work",
+        *keys,
         F.col("n").alias("respondents"),
         round_half_up("mean").alias("mean_usd"),
         round_half_up("median").alias("median_usd"),
-    ).orderBy("org_size", "remote_work")
+    )
+
+
+def pay_by_org_size(responses: DataFrame) -> DataFrame:
+    """Dollar pay per organisation size and work arrangement."""
+    return pay_by(responses, ["org_size", "remote_work"]).orderBy("org_size", "remote_work")
+
+
+def pay_by_ed_level(responses: DataFrame) -> DataFrame:
+    """Dollar pay per highest education level, best paid median first."""
+    return pay_by(responses, ["ed_level"]).orderBy(F.desc("median_usd"), "ed_level")
+
+
+def pay_by_industry(responses: DataFrame) -> DataFrame:
+    """Dollar pay per industry, best paid median first."""
+    return pay_by(responses, ["industry"]).orderBy(F.desc("median_usd"), "industry")
 
 
 def pay_by_years_pro(responses: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions import answered, mentions, mentions_any, percent, tokens
+from canvass.functions import answered, mentions, mentions_any, natural_order, percent, tokens
 from canvass.operators.choices import distribution, explode_choices, label_counts, top_choice
 
 
@@ -44,6 +44,16 @@ def remote_work_by_org_size(responses: DataFrame) -> DataFrame:
     ).orderBy("org_size", F.desc("respondents"), "remote_work")
 
 
+def ai_threat_by_experience(responses: DataFrame) -> DataFrame:
+    """Whether AI is seen as a threat to one's job, per answer to years of
+    professional coding, as shares within each answer; years in natural order."""
+    d = distribution(responses.filter(answered("years_code_pro")), "ai_threat", by=["years_code_pro"])
+    return d.select(
+        "years_code_pro", "ai_threat", F.col("rows").alias("respondents"),
+        percent("rows", "group_rows").alias("percent"),
+    ).orderBy(*natural_order("years_code_pro"), F.desc("respondents"), "ai_threat")
+
+
 PROFESSIONAL = "Professional"
 LEARNER = "Learner"
 
