@@ -94,9 +94,12 @@ def exact_median(
         *[F.col(c).alias(f"_t_{c}") for c in by], F.col("_b").alias("_tb"), "_lo", "_n", "_r1", "_r2",
         "_sum", "_min", "_max",
     )
+    # Null-safe on every key, so the join infers no extra filter on the
+    # histogram: both uses of it stay one plan and Spark reuses its shuffle
+    # instead of scanning the input twice.
     on = reduce(
         lambda a, b: a & b,
-        [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in by] + [F.col("_b") == F.col("_tb")],
+        [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in by] + [F.col("_b").eqNullSafe(F.col("_tb"))],
     )
     cand = hist.join(targets, on, "inner").select(
         *by, "_o", "_v", "_c", "_b", "_lo", "_n", "_r1", "_r2", "_sum", "_min", "_max"
