@@ -10,7 +10,9 @@ shuffle.
 Larger sets are only generated from items that are themselves frequent
 (Apriori pruning).  The frequent items are gathered on the driver; their
 number is bounded by ``max_items_per_row / min_support``, which is checked
-before they are used.
+before they are used.  Pruning only saves work: when the bound is passed,
+sets are built from all items of each row and callers keep the frequent
+ones after aggregation, with the same result.
 """
 
 from __future__ import annotations
@@ -45,11 +47,14 @@ def set_counts(baskets_df: DataFrame, max_size: int = 2, allowed: Sequence[str]
 
     Returns ``itemset`` (sorted array), ``size`` and ``rows``, plus one row
     with an empty ``itemset`` whose ``rows`` is the number of baskets.  With
-    ``allowed``, sets of two or more items are built from those items only.
+    ``allowed``, sets of two or more items are built from those items only;
+    without it, from every item of the row.
 
     Items of larger sets are coded as their index in the sorted ``allowed``
     list and a set as one 64-bit number, so the aggregate hashes longs
     rather than arrays of strings; codes are decoded after aggregation.
+    Without ``allowed``, or with too many items to code, sets are counted
+    as arrays of strings.
     """
     items = F.col("items")
     singles = baskets_df.select(
@@ -58,13 +63,16 @@ def set_counts(baskets_df: DataFrame, max_size: int = 2, allowed: Sequence[str]
         )
     )
     counts = singles.groupBy("itemset").agg(F.count(F.lit(1)).alias("rows"))
-    if max_size >= 2:
-        if allowed is None:
-            raise ValueError("sets of two or more items need the list of allowed items")
+    if max_size >= 2 and (allowed is None or (len(set(allowed)) + 1) ** max_size >= 2 ** 53):
+        if allowed is not None:
+            keep = F.array(*[F.lit(item) for item in sorted(set(allowed))]).cast("array<string>")
+            items = F.array_intersect(items, keep)
+        parts = [_item_sets(items, 2)] + ([_item_sets(items, 3)] if max_size >= 3 else [])
+        sets = baskets_df.select(F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("itemset"))
+        counts = counts.unionByName(sets.groupBy("itemset").agg(F.count(F.lit(1)).alias("rows")))
+    elif max_size >= 2:
         vocab = sorted(set(allowed))
         k = len(vocab) + 1
-        if k ** max_size >= 2 ** 53:
-            raise ValueError("too many items to code the item sets")
         index = F.create_map(*[x for i, item in enumerate(vocab) for x in (F.lit(item), F.lit(i))])
         names = F.array(*[F.lit(item) for item in vocab]).cast("array<string>")
         codes = F.array_sort(
@@ -93,6 +101,30 @@ def set_counts(baskets_df: DataFrame, max_size: int = 2, allowed: Sequence[str]
     return counts.select("itemset", F.size("itemset").cast("int").alias("size"), "rows")
 
 
+def _item_sets(items: Column, size: int) -> Column:
+    """Every set of ``size`` (2 or 3) items of a sorted distinct item array,
+    each as a sorted array."""
+    def rest(i):
+        return F.slice(items, i + 2, F.greatest(F.size(items), F.lit(1)))
+
+    if size == 2:
+        return F.flatten(F.transform(items, lambda x, i: F.transform(rest(i), lambda y: F.array(x, y))))
+    return F.flatten(
+        F.flatten(
+            F.transform(
+                items,
+                lambda x, i: F.transform(
+                    rest(i),
+                    lambda y, j: F.transform(
+                        F.slice(items, i + j + 3, F.greatest(F.size(items), F.lit(1))),
+                        lambda z: F.array(x, y, z),
+                    ),
+                ),
+            )
+        )
+    )
+
+
 def _pair_codes(codes: Column, k: int) -> Column:
     kk = F.lit(k).cast("long")
     return F.flatten(
@@ -124,11 +156,12 @@ def _triple_codes(codes: Column, k: int) -> Column:
     )
 
 
-def frequent_items(baskets_df: DataFrame, min_rows_fraction: float) -> list[str]:
+def frequent_items(baskets_df: DataFrame, min_rows_fraction: float) -> list[str] | None:
     """Items held by at least ``min_rows_fraction`` of the baskets.
 
-    Their count is at most ``max items per basket / min_rows_fraction``; the
-    list is refused beyond :data:`MAX_FREQUENT_ITEMS`.
+    Their count is at most ``max items per basket / min_rows_fraction``.  Past
+    :data:`MAX_FREQUENT_ITEMS` the list is not gathered and ``None`` is
+    returned: sets are then built from every item (see :func:`set_counts`).
     """
     singles = set_counts(baskets_df, max_size=1)
     n = F.max(F.when(F.col("size") == 0, F.col("rows"))).over(Window.partitionBy())
@@ -139,7 +172,7 @@ def frequent_items(baskets_df: DataFrame, min_rows_fraction: float) -> list[str]
     )
     found = [r.item for r in kept.limit(MAX_FREQUENT_ITEMS + 1).collect()]
     if len(found) > MAX_FREQUENT_ITEMS:
-        raise ValueError("too many frequent items; raise the minimum support")
+        return None
     return found
 
 
