@@ -23,6 +23,37 @@ def _group_window(by: Sequence[str]) -> Window:
     return Window.partitionBy(*[F.col(c) for c in by])
 
 
+def count_responses(df: DataFrame, id_column: str = "response_id", by: Sequence[str] = (), name: str = "responses") -> DataFrame:
+    """Rows carrying an id (NULL ids are not counted, repeats are), overall
+    or per group; NULL is a group of its own."""
+    return df.groupBy(*by).agg(F.count(id_column).alias(name))
+
+
+def segment_of(rules: Sequence[tuple[Column, str]], default: str) -> Column:
+    """The label of the first rule whose condition holds, else ``default``;
+    a condition that is NULL does not hold."""
+    out = None
+    for condition, label in rules:
+        cond = F.coalesce(condition, F.lit(False))
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return F.lit(default) if out is None else out.otherwise(F.lit(default))
+
+
+def choices_by_segment(
+    df: DataFrame,
+    column: str,
+    rules: Sequence[tuple[Column, str]],
+    default: str,
+    segment: str = "segment",
+    missing: str = "na",
+    sep: str = ";",
+) -> DataFrame:
+    """Label frequencies of ``column`` per cohort named by ``rules`` (see
+    :func:`segment_of`); the columns of :func:`label_counts` with ``segment``
+    as the group."""
+    return label_counts(df.withColumn(segment, segment_of(rules, default)), column, by=[segment], missing=missing, sep=sep)
+
+
 def explode_choices(
     df: DataFrame,
     column: str,

@@ -26,6 +26,8 @@ from canvass.functions import (
     round_half_up,
 )
 from canvass.operators.choices import (
+    choices_by_segment,
+    count_responses,
     cross_choices,
     distribution,
     explode_choices,
@@ -57,13 +59,13 @@ def _learners(df: DataFrame) -> DataFrame:
 
 def total_responses(responses: DataFrame) -> DataFrame:
     """Number of rows carrying a respondent id (repeats count)."""
-    return responses.agg(F.count("response_id").alias("responses"))
+    return count_responses(responses)
 
 
 def top_countries(responses: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` countries with the most respondent ids; NULL and ``NA`` are
     ordinary groups, ties by country ascending with NULL last."""
-    counts = responses.groupBy("country").agg(F.count("response_id").alias("responses"))
+    counts = count_responses(responses, by=["country"])
     return counts.orderBy(F.desc("responses"), F.asc_nulls_last("country")).limit(k).select(
         "responses", "country"
     )
@@ -150,17 +152,16 @@ def admired_vs_desired(responses: DataFrame, k: int = 10) -> DataFrame:
 def ai_tools_by_segment(responses: DataFrame) -> DataFrame:
     """Admired AI tools counted for professionals and for everyone else (NULL
     branch included among the learners)."""
-    seg = responses.withColumn(
-        "User_Type",
-        F.when(mentions("main_branch", PROFESSIONAL), F.lit("Professional")).otherwise(F.lit("Learners")),
-    )
-    tok = explode_choices(seg, "ai_search_dev_admired", keep=["User_Type"], label="AI_Tool")
-    return (
-        tok.groupBy("AI_Tool", "User_Type")
-        .agg(F.count(F.lit(1)).alias("Count"))
-        .select("AI_Tool", "User_Type", "Count")
-        .orderBy(F.desc("Count"), "AI_Tool", "User_Type")
+    counts = choices_by_segment(
+        responses,
+        "ai_search_dev_admired",
+        [(mentions("main_branch", PROFESSIONAL), "Professional")],
+        "Learners",
+        segment="User_Type",
     )
+    return counts.select(
+        F.col("label").alias("AI_Tool"), "User_Type", F.col("mentions").alias("Count")
+    ).orderBy(F.desc("Count"), "AI_Tool", "User_Type")
 
 
 def role_by_employment(responses: DataFrame) -> DataFrame:

@@ -181,3 +181,42 @@ def test_repartitioning_changes_nothing(golden):
     a = sorted(map(tuple, reports.database_usage(golden).collect()))
     b = sorted(map(tuple, reports.database_usage(golden.repartition(5)).collect()))
     assert a == b
+
+
+def test_count_responses_skips_null_ids_and_keeps_null_groups(spark):
+    # Made-up rows: a NULL id, a repeated id and a NULL group.
+    df = spark.createDataFrame(
+        [(1, "A"), (1, "A"), (None, "A"), (2, None), (3, "B")], "response_id long, country string"
+    )
+    from canvass.operators.choices import count_responses
+
+    assert count_responses(df).first()["responses"] == 4
+    got = {(r["country"], r["responses"]) for r in count_responses(df, by=["country"]).collect()}
+    assert got == {("A", 2), (None, 1), ("B", 1)}
+
+
+def test_choices_by_segment_first_rule_wins_and_null_takes_default(spark):
+    # Made-up rows: a NULL branch, a branch matching both rules, an NA cell.
+    from canvass.operators.choices import choices_by_segment
+
+    df = spark.createDataFrame(
+        [
+            ("pro and student", "x;y"),
+            ("pro", "x;x"),
+            ("student", "y"),
+            (None, "x"),
+            ("pro", "NA"),
+        ],
+        "branch string, tools string",
+    )
+    rules = [(F.col("branch").contains("pro"), "P"), (F.col("branch").contains("student"), "S")]
+    got = {
+        (r["segment"], r["label"]): (r["mentions"], r["respondents"], r["rows"])
+        for r in choices_by_segment(df, "tools", rules, "other").collect()
+    }
+    assert got == {
+        ("P", "x"): (3, 2, 2),
+        ("P", "y"): (1, 1, 2),
+        ("S", "y"): (1, 1, 1),
+        ("other", "x"): (1, 1, 1),
+    }
