@@ -90,22 +90,15 @@ def label_counts(
     and ``group_mentions`` all token occurrences of the group.
     """
     by = list(by)
-    cells = df.filter(keep_rows(column, missing)).select(*by, tokens(column, sep).alias("_t"))
-    per_label = cells.select(
-        *by,
-        F.posexplode(
-            F.transform(
-                F.array_distinct("_t"),
-                lambda x: F.struct(
-                    x.alias("label"), F.size(F.filter("_t", lambda y: y == x)).alias("n")
-                ),
-            )
-        ).alias("_pos", "_s"),
-    )
-    counts = per_label.groupBy(*by, F.col("_s.label").alias("label")).agg(
-        F.sum("_s.n").cast("long").alias("mentions"),
-        F.count(F.lit(1)).alias("respondents"),
-        F.sum(F.when(F.col("_pos") == 0, 1).otherwise(0)).cast("long").alias("_first"),
+    # Tokens are sorted so a repeat of a label sits right after it: a token
+    # starts a new label of its row when it differs from its predecessor.
+    cells = df.filter(keep_rows(column, missing)).select(*by, F.array_sort(tokens(column, sep)).alias("_s"))
+    per_label = cells.select(*by, "_s", F.posexplode("_s").alias("_pos", "label"))
+    previous = F.element_at(F.col("_s"), F.greatest(F.col("_pos"), F.lit(1)).cast("int"))
+    counts = per_label.groupBy(*by, "label").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if((F.col("_pos") == 0) | (previous != F.col("label"))).alias("respondents"),
+        F.count_if(F.col("_pos") == 0).alias("_first"),
     )
     w = _group_window(by)
     return counts.select(
