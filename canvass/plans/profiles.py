@@ -83,25 +83,21 @@ def _matrix_counts(responses: DataFrame) -> DataFrame:
     sets = responses.select(F.inline(fam)).select(
         "family", labels("h").alias("H"), labels("w").alias("W"), labels("a").alias("A")
     )
-    flags = sets.select(
+    # One array per row: used, wanted, admired, then used-and-wanted labels;
+    # a token's position tells which part it came from.
+    tagged = sets.select(
         "family",
-        F.explode(
-            F.transform(
-                F.array_distinct(F.concat("H", "W", "A")),
-                lambda x: F.struct(
-                    x.alias("label"),
-                    F.array_contains("H", x).alias("h"),
-                    F.array_contains("W", x).alias("w"),
-                    F.array_contains("A", x).alias("a"),
-                ),
-            )
-        ).alias("f"),
+        F.size("H").alias("_h"),
+        (F.size("H") + F.size("W")).alias("_w"),
+        (F.size("H") + F.size("W") + F.size("A")).alias("_a"),
+        F.posexplode(F.concat("H", "W", "A", F.array_intersect("H", "W"))).alias("_pos", "label"),
     )
-    counts = flags.groupBy("family", F.col("f.label").alias("label")).agg(
-        F.count_if(F.col("f.h")).alias("have"),
-        F.count_if(F.col("f.w")).alias("want"),
-        F.count_if(F.col("f.a")).alias("admired"),
-        F.count_if(F.col("f.h") & F.col("f.w")).alias("kept"),
+    p = F.col("_pos")
+    counts = tagged.groupBy("family", "label").agg(
+        F.count_if(p < F.col("_h")).alias("have"),
+        F.count_if((p >= F.col("_h")) & (p < F.col("_w"))).alias("want"),
+        F.count_if((p >= F.col("_w")) & (p < F.col("_a"))).alias("admired"),
+        F.count_if(p >= F.col("_a")).alias("kept"),
     )
     return counts
 
