@@ -103,6 +103,9 @@ ai_adoption_by_age = over_responses(segments.ai_adoption_by_age)
 ai_sentiment_by_role = over_responses(segments.ai_sentiment_by_role)
 remote_work_by_org_size = over_responses(segments.remote_work_by_org_size)
 ai_threat_by_experience = over_responses(segments.ai_threat_by_experience)
+purchase_influence_by_org_size = over_responses(segments.purchase_influence_by_org_size)
+so_visit_by_age = over_responses(segments.so_visit_by_age)
+tech_doc_by_role = over_responses(segments.tech_doc_by_role)
 segment_language_gap = over_responses(segments.segment_language_gap)
 top_languages_by_country = over_responses(segments.top_languages_by_country)
 respondents_per_language_approx = over_responses(segments.respondents_per_language_approx)

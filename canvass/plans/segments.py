@@ -54,6 +54,37 @@ def ai_threat_by_experience(responses: DataFrame) -> DataFrame:
     ).orderBy(*natural_order("years_code_pro"), F.desc("respondents"), "ai_threat")
 
 
+def purchase_influence_by_org_size(responses: DataFrame) -> DataFrame:
+    """Influence on technology purchases per organisation size, as shares
+    within each size: who decides what gets bought where."""
+    d = distribution(responses.filter(answered("org_size")), "purchase_influence", by=["org_size"])
+    return d.select(
+        "org_size", "purchase_influence", F.col("rows").alias("respondents"),
+        percent("rows", "group_rows").alias("percent"),
+    ).orderBy("org_size", F.desc("respondents"), "purchase_influence")
+
+
+def so_visit_by_age(responses: DataFrame) -> DataFrame:
+    """How often each age group visits Stack Overflow, as shares within the
+    age group."""
+    d = distribution(responses.filter(answered("age")), "so_visit_freq", by=["age"])
+    return d.select(
+        "age", "so_visit_freq", F.col("rows").alias("respondents"),
+        percent("rows", "group_rows").alias("percent"),
+    ).orderBy("age", F.desc("respondents"), "so_visit_freq")
+
+
+def tech_doc_by_role(responses: DataFrame) -> DataFrame:
+    """Where each developer role looks for technical documentation: per role
+    and documentation source, the respondents naming it (once per row, however
+    often the cell repeats it) and their share of the role's answering rows."""
+    c = label_counts(responses.filter(answered("dev_type")), "tech_doc", by=["dev_type"])
+    return c.select(
+        "dev_type", F.col("label").alias("tech_doc"), "respondents",
+        F.col("rows").alias("role_respondents"), percent("respondents", "rows").alias("percent"),
+    ).orderBy("dev_type", F.desc("respondents"), "tech_doc")
+
+
 PROFESSIONAL = "Professional"
 LEARNER = "Learner"
 
