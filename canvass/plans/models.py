@@ -35,6 +35,13 @@ MULTI_CHOICE = ["employment", "dev_type", "language_have_worked_with", "learn_co
 YEARS = ["years_code", "years_code_pro", "work_exp"]
 
 
+def model_inputs(responses: DataFrame, *extra: str) -> DataFrame:
+    """Current rows narrowed to the id, ``extra`` and the answers the features
+    read, written to the checkpoint folder: every fitting pass then reads these
+    columns only, not whole answer rows."""
+    return cut_lineage(current_rows(responses).select("response_id", *extra, *SINGLE_CHOICE, *MULTI_CHOICE, *YEARS))
+
+
 def held_out(col: str = "response_id") -> F.Column:
     """Rows kept out of training: ids that are multiples of five."""
     return F.pmod(F.col(col), F.lit(5)) == 0
@@ -53,6 +60,13 @@ def answer_features(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
                 f"_m_{c}",
                 F.when(answered(c), F.array_distinct(tokens(c))).otherwise(F.array().cast("array<string>")),
             )
+    multis = [c for c in MULTI_CHOICE if c not in exclude]
+    if multis:
+        # One array of question-tagged labels, so a single vocabulary pass
+        # covers every multi-select question.
+        out = out.withColumn(
+            "_m_all", F.concat(*[F.transform(f"_m_{c}", lambda x: F.concat(F.lit(f"{c}="), x)) for c in multis])
+        )
     for c in YEARS:
         if c not in exclude:
             years = F.when(F.lower(F.col(c)).contains("less than"), F.lit(0.5)).when(
@@ -72,14 +86,16 @@ def feature_stages(exclude: tuple[str, ...] = (), vocab_size: int = 512) -> list
         ),
         OneHotEncoder(inputCols=[f"_i_{c}" for c in singles], outputCols=[f"_o_{c}" for c in singles], handleInvalid="keep"),
     ]
-    stages += [
-        CountVectorizer(inputCol=f"_m_{c}", outputCol=f"_v_{c}", binary=True, vocabSize=vocab_size, minDF=1.0)
-        for c in multis
-    ]
+    if multis:
+        stages.append(
+            CountVectorizer(
+                inputCol="_m_all", outputCol="_v_all", binary=True, vocabSize=vocab_size * len(multis), minDF=1.0
+            )
+        )
     stages.append(Imputer(inputCols=[f"_y_{c}" for c in years], outputCols=[f"_z_{c}" for c in years], strategy="median"))
     stages.append(
         VectorAssembler(
-            inputCols=[f"_o_{c}" for c in singles] + [f"_v_{c}" for c in multis] + [f"_z_{c}" for c in years],
+            inputCols=[f"_o_{c}" for c in singles] + (["_v_all"] if multis else []) + [f"_z_{c}" for c in years],
             outputCol="features",
             handleInvalid="keep",
         )
@@ -96,7 +112,7 @@ def train_jobsat_classifier(responses: DataFrame, model_path: str | None = None)
     """Fit a classifier of high job satisfaction (8 or more) on the current
     rows outside the held-out set.  Returns ``(scores, held_out_auc, model)``
     where ``scores`` has ``response_id, score`` for every current row."""
-    cur = cut_lineage(current_rows(responses))
+    cur = model_inputs(responses, "job_sat")
     js = whole_number("job_sat", 0, 10)
     data = answer_features(cur.withColumn("label", F.when(js.isNotNull(), (js >= 8).cast("double"))))
     train = data.filter(F.col("label").isNotNull() & ~held_out())
@@ -114,7 +130,7 @@ def train_pay_model(responses: DataFrame, model_path: str | None = None):
     """Fit a model of log dollar pay on the current rows outside the held-out
     set.  Returns ``(predictions, held_out_r2, model)`` where ``predictions``
     has ``response_id, predicted_usd`` for every current row."""
-    cur = cut_lineage(current_rows(responses))
+    cur = model_inputs(responses, "converted_comp_yearly")
     usd = leading_number("converted_comp_yearly")
     labelled = F.when(answered("converted_comp_yearly") & (usd > 0), F.log(usd))
     data = answer_features(cur.withColumn("label", labelled))
@@ -142,7 +158,6 @@ def segment_respondents(
     (k-means over binary technology vectors).  Returns ``(members, profile,
     model)``: each respondent's segment with the ``keep`` columns, and per
     segment its size, share and the technologies most over-represented in it."""
-    cur = cut_lineage(current_rows(responses))
     empty = F.array().cast("array<string>")
     items = F.array_distinct(
         F.filter(
@@ -150,7 +165,8 @@ def segment_respondents(
             lambda x: x != F.lit(""),
         )
     )
-    data = cur.select("response_id", *keep, items.alias("items"))
+    # Each k-means pass reads the written item arrays, not whole answer rows.
+    data = cut_lineage(current_rows(responses).select("response_id", *keep, items.alias("items")))
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="items", outputCol="features", binary=True, vocabSize=1024, minDF=5.0),
