@@ -85,6 +85,7 @@ daily_submissions = over_responses(profiles.daily_submissions)
 late_arrivals = over_responses(profiles.late_arrivals)
 answer_drift_by_week = over_responses(profiles.answer_drift_by_week)
 resubmitted_ids = over_responses(profiles.resubmitted_ids)
+survey_ease_by_length = over_responses(profiles.survey_ease_by_length)
 
 # Pay and experience.
 pay_by_country_usd = over_responses(pay.pay_by_country_usd)

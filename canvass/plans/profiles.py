@@ -309,6 +309,18 @@ def resubmitted_ids(responses: DataFrame) -> DataFrame:
     return agg.filter(F.col("versions") >= 2).orderBy("response_id")
 
 
+def survey_ease_by_length(responses: DataFrame) -> DataFrame:
+    """How easy respondents found the questionnaire, per verdict on its
+    length, as shares within each length verdict: a check on whether length
+    is what makes the questionnaire feel hard."""
+    rows = responses.filter(answered("survey_length") & answered("survey_ease"))
+    counts = rows.groupBy("survey_length", "survey_ease").agg(F.count(F.lit(1)).alias("respondents"))
+    total = F.sum("respondents").over(Window.partitionBy("survey_length"))
+    return counts.select(
+        "survey_length", "survey_ease", "respondents", percent(F.col("respondents"), total).alias("percent")
+    ).orderBy("survey_length", F.desc("respondents"), "survey_ease")
+
+
 def _fold(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, "[_ ]", ""))
 
