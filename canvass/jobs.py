@@ -97,10 +97,13 @@ currency_pay_summary = over_responses(pay.currency_pay_summary)
 pay_quantiles_approx = over_responses(pay.pay_quantiles_approx)
 experience_by_role = over_responses(pay.experience_by_role)
 jobsat_by_remote_work = over_responses(pay.jobsat_by_remote_work)
+jobsat_by_org_size = over_responses(pay.jobsat_by_org_size)
+jobsat_by_years_pro = over_responses(pay.jobsat_by_years_pro)
 country_profile = over_responses(pay.country_profile)
 
 # Segments.
 ai_adoption_by_age = over_responses(segments.ai_adoption_by_age)
+ai_adoption_by_role = over_responses(segments.ai_adoption_by_role)
 ai_sentiment_by_role = over_responses(segments.ai_sentiment_by_role)
 remote_work_by_org_size = over_responses(segments.remote_work_by_org_size)
 ai_threat_by_experience = over_responses(segments.ai_threat_by_experience)

@@ -17,6 +17,7 @@ from canvass.functions import (
     leading_integer,
     leading_number,
     mentions,
+    natural_order,
     percent,
     round_half_up,
     tokens,
@@ -182,21 +183,41 @@ def experience_by_role(responses: DataFrame) -> DataFrame:
     ).orderBy(F.desc("respondents"), "dev_type")
 
 
-def jobsat_by_remote_work(responses: DataFrame) -> DataFrame:
-    """Job satisfaction per work arrangement: mean score and share scoring 8+."""
+def jobsat_by(responses: DataFrame, group: str) -> DataFrame:
+    """Job satisfaction per answer to ``group``: rows scoring a whole number
+    from 0 to 10, their mean score and the share scoring 8 or more.
+
+    Count, sum and conditional count are combined map-side, so one hot answer
+    shuffles one partial row per task, not its rows.
+    """
     js = whole_number("job_sat", 0, 10)
-    rows = responses.filter(answered("remote_work")).select("remote_work", js.alias("js")).filter(
-        F.col("js").isNotNull()
-    )
-    agg = rows.groupBy("remote_work").agg(
+    rows = responses.filter(answered(group)).select(group, js.alias("js")).filter(F.col("js").isNotNull())
+    agg = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("respondents"),
         F.avg("js").alias("mean"),
         F.count_if(F.col("js") >= 8).alias("high"),
     )
     return agg.select(
-        "remote_work", "respondents", round_half_up("mean").alias("mean_jobsat"),
+        group, "respondents", round_half_up("mean").alias("mean_jobsat"),
         percent("high", "respondents").alias("share_high"),
-    ).orderBy("remote_work")
+    )
+
+
+def jobsat_by_remote_work(responses: DataFrame) -> DataFrame:
+    """Job satisfaction per work arrangement: mean score and share scoring 8+."""
+    return jobsat_by(responses, "remote_work").orderBy("remote_work")
+
+
+def jobsat_by_org_size(responses: DataFrame) -> DataFrame:
+    """Job satisfaction per organisation size: whether people in small or
+    large organisations score their job higher."""
+    return jobsat_by(responses, "org_size").orderBy("org_size")
+
+
+def jobsat_by_years_pro(responses: DataFrame) -> DataFrame:
+    """Job satisfaction per answer to years of professional coding, in
+    natural order of the years."""
+    return jobsat_by(responses, "years_code_pro").orderBy(*natural_order("years_code_pro"))
 
 
 def country_profile(responses: DataFrame) -> DataFrame:

@@ -22,6 +22,21 @@ def ai_adoption_by_age(responses: DataFrame) -> DataFrame:
     )
 
 
+def ai_adoption_by_role(responses: DataFrame) -> DataFrame:
+    """Share of each developer role answering exactly ``Yes`` to using AI
+    tools; a row counts once for each distinct role it names."""
+    rows = responses.filter(answered("dev_type") & answered("ai_select")).select(
+        F.explode(F.array_distinct(tokens("dev_type"))).alias("dev_type"), "ai_select"
+    )
+    agg = rows.groupBy("dev_type").agg(
+        F.count_if(F.col("ai_select") == F.lit("Yes")).alias("users"),
+        F.count(F.lit(1)).alias("respondents"),
+    )
+    return agg.select(
+        "dev_type", "users", "respondents", percent("users", "respondents").alias("percentage")
+    ).orderBy(F.desc("respondents"), "dev_type")
+
+
 def ai_sentiment_by_role(responses: DataFrame) -> DataFrame:
     """Feeling about AI tools per developer role, as shares within the role
     (a row belongs to each distinct role it names)."""

@@ -220,3 +220,38 @@ def test_choices_by_segment_first_rule_wins_and_null_takes_default(spark):
         ("S", "y"): (1, 1, 1),
         ("other", "x"): (1, 1, 1),
     }
+
+
+def _responses(spark, fields, rows):
+    out = []
+    for r in rows:
+        values = {f.name: None for f in RESPONSES_SCHEMA.fields}
+        values.update(dict(zip(fields, r)))
+        out.append(tuple(values[f.name] for f in RESPONSES_SCHEMA.fields))
+    return spark.createDataFrame(out, RESPONSES_SCHEMA)
+
+
+def test_jobsat_keeps_whole_scores_in_range(spark):
+    from canvass.plans import pay
+
+    # Made-up rows: padded, fractional, out-of-range, NA and NULL scores, and NA and NULL groups.
+    df = _responses(spark, ["org_size", "job_sat"], [
+        ("Small", "8"), ("Small", " 10 "), ("Small", "3"), ("Small", "7.5"), ("Small", "11"),
+        ("Small", "NA"), ("Small", None), ("Large", "0"), ("Large", "-1"), ("NA", "9"), (None, "9"),
+    ])
+    got = {r["org_size"]: (r["respondents"], r["mean_jobsat"], r["share_high"])
+           for r in pay.jobsat_by_org_size(df).collect()}
+    assert got == {"Small": (3, 7.0, 66.67), "Large": (1, 0.0, 0.0)}
+
+
+def test_ai_adoption_by_role_counts_a_row_once_per_distinct_role(spark):
+    from canvass.plans import segments
+
+    # Made-up rows: a role repeated in one cell, a trailing separator, NA answers.
+    df = _responses(spark, ["dev_type", "ai_select"], [
+        ("Back;Back;Front", "Yes"), ("Back;", "No, and I don't plan to"), ("Front", "Yes"),
+        ("NA", "Yes"), ("Back", "NA"), ("Back", None),
+    ])
+    got = {r["dev_type"]: (r["users"], r["respondents"], r["percentage"])
+           for r in segments.ai_adoption_by_role(df).collect()}
+    assert got == {"Back": (1, 2, 50.0), "Front": (2, 2, 100.0)}
