@@ -110,7 +110,12 @@ def currency_code(c: str) -> F.Column:
 
 def currency_pay_summary(responses: DataFrame) -> DataFrame:
     """Per currency: median local pay, median dollar pay and the median ratio
-    of local to dollar pay."""
+    of local to dollar pay.
+
+    The three measures are stacked into one ``(code, measure)`` column so a
+    single histogram pass and shuffle yields all three medians, instead of
+    one scan and shuffle per measure.
+    """
     local = leading_number("comp_total")
     usd = leading_number("converted_comp_yearly")
     pop = responses.filter(answered("currency")).select(
@@ -119,10 +124,20 @@ def currency_pay_summary(responses: DataFrame) -> DataFrame:
     base = pop.groupBy("code").agg(F.count(F.lit(1)).alias("respondents"))
     pos_local = F.when(F.col("local") > 0, F.col("local"))
     pos_usd = F.when(F.col("usd") > 0, F.col("usd"))
-    m_local = exact_median(pop, ["code"], pos_local, name="median_local").withColumnRenamed("n", "local_n")
-    m_usd = exact_median(pop, ["code"], pos_usd, name="median_usd").withColumnRenamed("n", "usd_n")
-    m_ratio = exact_median(pop, ["code"], pos_local / pos_usd, name="median_ratio").drop("n")
-    out = join_on_groups(join_on_groups(join_on_groups(base, m_local, ["code"]), m_usd, ["code"]), m_ratio, ["code"])
+    measures = {"local": pos_local, "usd": pos_usd, "ratio": pos_local / pos_usd}
+    stacked = pop.select(
+        "code",
+        F.explode(F.array(*(F.struct(F.lit(m).alias("m"), v.alias("v")) for m, v in measures.items()))).alias("s"),
+    ).select("code", "s.m", "s.v")
+    med = exact_median(stacked, ["code", "m"], F.col("v"))
+    wide = med.groupBy("code").agg(
+        F.max(F.when(F.col("m") == "local", F.col("n"))).alias("local_n"),
+        F.max(F.when(F.col("m") == "local", F.col("median"))).alias("median_local"),
+        F.max(F.when(F.col("m") == "usd", F.col("n"))).alias("usd_n"),
+        F.max(F.when(F.col("m") == "usd", F.col("median"))).alias("median_usd"),
+        F.max(F.when(F.col("m") == "ratio", F.col("median"))).alias("median_ratio"),
+    )
+    out = join_on_groups(base, wide, ["code"])
     return out.select(
         "code",
         "respondents",
