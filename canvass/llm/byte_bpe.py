@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
@@ -108,13 +108,14 @@ def encode_and_decode(docs: DataFrame, ranks_file: str) -> DataFrame:
     return map_texts(docs, run, "ids binary, decoded binary")
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
+def token_digests(encoded: DataFrame, *more: Column) -> DataFrame:
     """Token count and SHA-256 digests of the ids and of the decoded bytes."""
     return encoded.select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
