@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from canvass.llm.graph import components
 from canvass.llm.tables import documents
-from canvass.llm.texts import map_texts
-from canvass.llm.words import mix, words
+from canvass.llm.texts import BATCH_BYTES, map_texts
+from canvass.llm.words import chunks, mix, pack, text_bytes, unpack, words
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
@@ -37,7 +37,7 @@ BAND_GROWTH, SPARE_SEGMENTS = 1.6, 0.25
 COMMON = 16
 
 #: Segment keys handled together, and sets compared in one piece.
-BUCKET_KEYS, BLOCK_SETS = 1_000_000, 512
+BUCKET_KEYS, BLOCK_SETS = 500_000, 512
 
 _ORDER = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(3, 3 + SHINGLE_WORDS)]
 
@@ -83,37 +83,45 @@ def segment_keys(own: np.ndarray, band: int, end: int) -> tuple[np.ndarray, int]
     return keys & ~np.uint64(63) | np.uint64(band), len(first) - most
 
 
+def band_keys(own: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """``segment_keys`` in a set's own band and, near that band's end, in the next
+    one, where similar larger sets may be."""
+    ends = band_ends(len(own))
+    yield segment_keys(own, len(ends) - 1, ends[-1])
+    if len(own) * 100 >= MIN_PERCENT * ends[-1]:
+        yield segment_keys(own, len(ends), int(np.ceil(ends[-1] * BAND_GROWTH)))
+
+
+def _packed(keys: np.ndarray, names: np.ndarray, agree: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row of each bucket's keys with the sets that have them."""
+    order = np.argsort(keys)
+    keys, names, agree = keys[order], names[order], agree[order]
+    low = np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets % (1 << 64))
+    cuts = np.r_[np.searchsorted(keys, low), len(keys)]
+    rows = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+    return pa.RecordBatch.from_pydict({
+        "bucket": [b for b, _ in rows],
+        "keys": [pack(keys[r], ascending=True) for _, r in rows],
+        "names": [pack(names[r]) for _, r in rows],
+        "agree": [pack(agree[r]) for _, r in rows],
+    })
+
+
 def _segments(docs: DataFrame, buckets: int) -> DataFrame:
     """Segment keys of all sets, packed by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            parts = []
-            for own in shingle_sets(batch["text"]):
-                if not len(own) or (name := fingerprint(own)) in seen:
-                    continue
-                seen.add(name)
-                ends = band_ends(len(own))
-                bands = [len(ends) - 1]
-                # A set near its band's end may be similar to a larger one in the next band.
-                if len(own) * 100 >= MIN_PERCENT * ends[-1]:
-                    bands.append(len(ends))
-                    ends.append(int(np.ceil(ends[-1] * BAND_GROWTH)))
-                for band in bands:
-                    keys, agree = segment_keys(own, band, ends[band])
-                    parts.append((keys, np.full(len(keys), name), np.full(len(keys), agree, np.int32)))
-            if not parts:
-                continue
-            keys, names, agree = map(np.concatenate, zip(*parts))
-            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(b, order[i:j]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-            yield pa.RecordBatch.from_pydict(
-                {"bucket": [b for b, _ in rows]}
-                | {k: [v[at].tobytes() for _, at in rows] for k, v in (("keys", keys), ("names", names), ("agree", agree))}
-            )
+            texts = batch["text"]
+            for first, last in chunks(text_bytes(texts)[1], BATCH_BYTES):
+                parts = []
+                for own in shingle_sets(texts.slice(first, last - first)):
+                    if len(own) and (name := fingerprint(own)) not in seen:
+                        seen.add(name)
+                        parts += [(keys, np.full(len(keys), name), np.full(len(keys), agree, np.int32)) for keys, agree in band_keys(own)]
+                if parts:
+                    yield _packed(*map(np.concatenate, zip(*parts)), buckets)
 
     return docs.select("text").mapInArrow(run, "bucket bigint, keys binary, names binary, agree binary")
 
@@ -122,7 +130,8 @@ def _agreements(table: pa.Table) -> pa.Table:
     """Of one bucket: pairs of sets (``a`` < ``b``) that share a segment, and sets
     with a common segment or too few segments (``b`` null)."""
     keys, names, agree = (
-        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("names", np.int64), ("agree", np.int32))
+        np.concatenate([unpack(packed.as_py(), kind, ascending=column == "keys") for packed in table[column]])
+        for column, kind in (("keys", np.uint64), ("names", np.int64), ("agree", np.int32))
     )
     order = np.lexsort((names, keys))
     keys, names, agree = keys[order], names[order], agree[order]
@@ -228,13 +237,13 @@ def _candidates(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFra
     texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
     sets = map_texts(texts, read, "name bigint, shingles binary").select("name", "shingles").checkpoint()
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, packed in zip(batch["name"], batch["shingles"]):
                 tokens = np.frombuffer(packed.as_py(), np.int64)
                 yield pa.RecordBatch.from_pydict({"name": [name], "size": [len(tokens)], "tokens": [tokens]})
 
-    lists = sets.join(hard, "name", "left_semi").mapInArrow(unpack, "name bigint, size bigint, tokens array<bigint>")
+    lists = sets.join(hard, "name", "left_semi").mapInArrow(listed, "name bigint, size bigint, tokens array<bigint>")
     return pairs.union(_rarest_in_common(lists)), sets
 
 

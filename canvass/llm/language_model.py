@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from canvass.llm.language_id import held_out
 from canvass.llm.tables import documents
-from canvass.llm.words import mix, words
+from canvass.llm.words import mix, pack, unpack, words
 
 #: UTF-8 bytes of text in a block. A longer text makes a larger block.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 
 #: How many words' worth of evidence the root has against what followed a word.
 BACKOFF_WEIGHT = 2.0
@@ -81,14 +81,14 @@ def _count(buckets: int):
     def run(table: pa.Table) -> pa.Table:
         """A block's n-grams and their counts, packed by bucket."""
         own = Ngrams.of(table["text"], table["training"].to_numpy())
-        low = np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
+        low = np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets % (1 << 64))
         cuts = np.r_[np.searchsorted(own.keys, low), len(own.keys)]
         rows = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
         return pa.table({
             "bucket": [b for b, _ in rows],
             "block": [table["block"][0].as_py()] * len(rows),
-            "keys": pa.array([own.keys[r].tobytes() for _, r in rows], pa.binary()),
-            "counts": pa.array([own.counts[r].astype(np.int64).tobytes() for _, r in rows], pa.binary()),
+            "keys": pa.array([pack(own.keys[r], ascending=True) for _, r in rows], pa.binary()),
+            "counts": pa.array([pack(own.counts[r]) for _, r in rows], pa.binary()),
         })
 
     return run
@@ -98,8 +98,8 @@ def _total(table: pa.Table) -> pa.Table:
     """Total counts of a bucket's n-grams, for every block that has not counted
     them all itself, and in a row with block -1 the bucket's numbers of training
     tokens, distinct words and words seen once."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    keys = [unpack(k.as_py(), np.uint64, ascending=True) for k in table["keys"]]
+    counts = np.concatenate([unpack(c.as_py(), np.int64) for c in table["counts"]])
     source = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
     keys = np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
@@ -114,8 +114,8 @@ def _total(table: pa.Table) -> pa.Table:
     n = table.num_rows
     return pa.table({
         "block": [*table["block"].to_pylist(), -1],
-        "keys": pa.array([*(keys[p].tobytes() for p in parts), None], pa.binary()),
-        "counts": pa.array([*(total[p].tobytes() for p in parts), None], pa.binary()),
+        "keys": pa.array([*(pack(keys[p], ascending=True) for p in parts), None], pa.binary()),
+        "counts": pa.array([*(pack(total[p]) for p in parts), None], pa.binary()),
         "tokens": pa.array([None] * n + [int(single.sum())], pa.int64()),
         "types": pa.array([None] * n + [int((single > 0).sum())], pa.int64()),
         "once": pa.array([None] * n + [int((single == 1).sum())], pa.int64()),
@@ -126,7 +126,7 @@ def _score(docs: pa.Table, totals: pa.Table) -> pa.Table:
     own = Ngrams.of(docs["text"], docs["training"].to_numpy())
     counts = own.counts.astype(np.float64)
     for keys, total in zip(totals["keys"], totals["counts"]):
-        counts[np.searchsorted(own.keys, np.frombuffer(keys.as_py(), np.uint64))] = np.frombuffer(total.as_py(), np.int64)
+        counts[np.searchsorted(own.keys, unpack(keys.as_py(), np.uint64, ascending=True))] = unpack(total.as_py(), np.int64)
     tokens, types, once = (docs[c][0].as_py() or 0 for c in ("tokens", "types", "once"))
 
     word, pair = counts[own.word], counts[own.pair]

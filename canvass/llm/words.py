@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; numpy needs about 60 times as much memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -28,6 +28,20 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pack(numbers: np.ndarray, ascending: bool = False) -> bytes:
+    """Numbers as bytes that compress well: first all their lowest bytes, then all
+    the next ones. ``ascending`` numbers are stored as the steps between them."""
+    stored = np.diff(numbers, prepend=numbers.dtype.type(0)) if ascending else np.ascontiguousarray(numbers)
+    return stored.view(np.uint8).reshape(-1, stored.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type, ascending: bool = False) -> np.ndarray:
+    """The numbers of type ``kind`` that ``pack`` was given."""
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    stored = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(stored, dtype=kind) if ascending else stored
+
+
 def _byte_values(punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
     codes = np.arange(256)
     if punctuation:
