@@ -71,8 +71,8 @@ def codewords(n: int) -> np.ndarray:
     """A codeword of -1 and 1 for each of n classes: every way to split up to six
     classes in two, random splits beyond, at least one between any two classes."""
     if n <= 6:
-        bits = [[1 if k >> c & 1 else -1 for c in range(n)] for k in range(1, 2 ** (n - 1))]
-        return np.array(bits, float).reshape(-1, n).T
+        bits = [[1 if k >> c & 1 else -1 for c in range(n)] for k in range(1, 2**n // 2)]
+        return np.array(bits, float).reshape(len(bits), n).T
     random = np.random.default_rng(n)
     width = 10 * int(np.ceil(np.log2(n)))
     while True:

@@ -134,13 +134,11 @@ class Restorer:
     def word(self, written: str) -> str:
         """A written word without signs at its edges; restored if it looks disguised."""
         bare = written.strip(_EDGE)
-        if bare.isalpha() and not _REPEATED.search(bare):
-            # A sign for a letter at the edge, as in "!diot", joins a bare word only there.
-            edge = written.lstrip(".,;:?\"'")[:1]
-            if edge not in LEET or written[:2] in ("$$", "!!", "@@") or len(bare) < 3:
-                return bare
-            return self.read(edge + bare)
-        if _LEET_WORD.fullmatch(bare) or _REPEATED.search(bare):
+        # A single sign before a word may be its first letter, as in "!diot".
+        before = written[: len(written) - len(written.lstrip(_EDGE))]
+        if before[-1:] in LEET and before[-2:-1] != before[-1:] and len(bare) > 2:
+            return self.read(before[-1] + bare)
+        if _REPEATED.search(bare) or not bare.isalpha() and _LEET_WORD.fullmatch(bare):
             return self.read(bare)
         return bare
 
