@@ -164,8 +164,8 @@ def load_response_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload record the load refuses, with its reason, from the
-    quarantine table the load writes."""
-    folder = output_folder(spark, "load_response_files", data_dir)
+    quarantine table of a load of its own."""
+    folder = output_folder(spark, "upload_record_rejects", data_dir)
     paths = tables_jobs.load_uploads(spark, tables.upload_lines(spark, data_dir), folder)
     return spark.read.parquet(paths["rejects"]).select("file_name", "line_no", "reason", "fields")
 

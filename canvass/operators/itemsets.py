@@ -197,12 +197,13 @@ def pair_table(counts: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``src, dst`` label
     pairs: ``node, component`` with the component named by its smallest node.
 
-    Minimum-label propagation; each round is checkpointed so the lineage
-    stays one round deep.
+    Each round takes the smallest label among a node's neighbours and then the
+    label of that label, so a long chain halves per round.  Rounds go on until
+    no label changes; each is checkpointed, so the lineage stays one round deep.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint(eager=True)
@@ -210,18 +211,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         F.least(F.min("dst"), F.first("src")).alias("component")
     )
     comp = comp.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = both.join(comp.withColumnRenamed("node", "src"), "src").groupBy(
+    while True:
+        near = both.join(comp.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
-        ).agg(F.min("component").alias("_c"))
-        nxt = comp.join(spread, "node", "left").select(
-            "node", F.least("component", F.coalesce("_c", "component")).alias("component")
+        ).agg(F.min("component").alias("_near"))
+        lower = comp.join(near, "node").select(
+            "node", F.col("component").alias("_old"), F.least("component", "_near").alias("component")
         )
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.join(comp.withColumnRenamed("component", "_old"), "node").filter(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        comp = nxt
-        if changed == 0:
-            break
-    return comp
+        further = comp.select(F.col("node").alias("component"), F.col("component").alias("_further"))
+        comp = lower.join(further, "component").select(
+            "node", "_old", F.least("component", "_further").alias("component")
+        ).checkpoint(eager=True)
+        if comp.filter(F.col("component") != F.col("_old")).isEmpty():
+            return comp.select("node", "component")
+        comp = comp.select("node", "component")

@@ -36,9 +36,12 @@ def utc_hour_start(ts: str) -> F.Column:
 
 def multi_select_long(responses: DataFrame, keep=("response_id",)) -> DataFrame:
     """``keep..., question, cell`` for every multi-select column, answered cells only."""
+    return _multi_select_cells(responses, keep).filter(answered("cell"))
+
+
+def _multi_select_cells(responses: DataFrame, keep) -> DataFrame:
     narrow = spread_rows(responses.select(*keep, *MULTI_SELECT_COLUMNS))
-    long = unpivot_columns(narrow, MULTI_SELECT_COLUMNS, keep=keep)
-    return long.filter(answered("cell"))
+    return unpivot_columns(narrow, MULTI_SELECT_COLUMNS, keep=keep)
 
 
 def choice_tokens(responses: DataFrame) -> DataFrame:
@@ -206,12 +209,15 @@ def attention_check_failures(responses: DataFrame) -> DataFrame:
 
 def token_hygiene_report(responses: DataFrame) -> DataFrame:
     """Malformed multi-select cells per question: stray delimiters, empty
-    tokens, padded tokens and repeated labels."""
-    long = multi_select_long(responses, keep=())
+    tokens, padded tokens and repeated labels.  A question that nobody answered
+    has a row of zeros."""
+    cell = F.when(answered("cell"), F.col("cell"))
+    long = _multi_select_cells(responses, keep=()).select("question", cell.alias("cell"))
     raw = F.split(F.regexp_replace("cell", r";\z", ""), ";", -1)
     t = tokens("cell")
     flags = long.select(
         "question",
+        "cell",
         F.col("cell").endswith(";").alias("trailing"),
         F.col("cell").startswith(";").alias("leading"),
         F.array_contains(t, "").alias("empty"),
@@ -219,7 +225,7 @@ def token_hygiene_report(responses: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(t)) < F.size(t)).alias("repeated"),
     )
     return flags.groupBy("question").agg(
-        F.count(F.lit(1)).alias("answered_cells"),
+        F.count("cell").alias("answered_cells"),
         F.count_if("trailing").alias("trailing_delimiter"),
         F.count_if("leading").alias("leading_delimiter"),
         F.count_if("empty").alias("empty_token"),

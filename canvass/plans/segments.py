@@ -92,8 +92,12 @@ def so_visit_by_age(responses: DataFrame) -> DataFrame:
 def tech_doc_by_role(responses: DataFrame) -> DataFrame:
     """Where each developer role looks for technical documentation: per role
     and documentation source, the respondents naming it (once per row, however
-    often the cell repeats it) and their share of the role's answering rows."""
-    c = label_counts(responses.filter(answered("dev_type")), "tech_doc", by=["dev_type"])
+    often the cell repeats it) and their share of the role's answering rows.  A
+    row belongs to each distinct role it names."""
+    roles = responses.filter(answered("dev_type")).select(
+        "tech_doc", F.explode(F.array_distinct(tokens("dev_type"))).alias("dev_type")
+    )
+    c = label_counts(roles, "tech_doc", by=["dev_type"])
     return c.select(
         "dev_type", F.col("label").alias("tech_doc"), "respondents",
         F.col("rows").alias("role_respondents"), percent("respondents", "rows").alias("percent"),

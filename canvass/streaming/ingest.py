@@ -31,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from canvass.sources import uploads
 from canvass.sources.schema import ANSWERS_SCHEMA, UPLOAD_LINES_SCHEMA
 
-FINAL_BATCH = 2**62
+# Batches of `finish` are numbered from here, after all of the stream's.
+FIRST_FINAL_BATCH = 2**62
 
 
 def read_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -71,7 +72,9 @@ def _in_flight(spark: SparkSession, target: str, batch_id: int, final: bool) ->
     """Lines of files not loaded before ``batch_id``, with the batch each
     line arrived in: the previous batch's in-flight lines plus this batch's."""
     parts = []
-    earlier = [i for i in _batch_ids(spark, os.path.join(target, "pending")) if i < batch_id]
+    # What a `finish` leaves also waits in the stream's own in-flight lines.
+    before = min(batch_id, FIRST_FINAL_BATCH)
+    earlier = [i for i in _batch_ids(spark, os.path.join(target, "pending")) if i < before]
     if earlier:
         parts.append(spark.read.parquet(os.path.join(target, "pending", f"batch_id={max(earlier)}")))
     elif not final:
@@ -147,7 +150,8 @@ def ingest_uploads(
 def finish(spark: SparkSession, target: str) -> None:
     """Once the input has ended, load the files still waiting."""
     if _exists(spark, os.path.join(target, "staged")):
-        load_ready_files(spark, target, FINAL_BATCH, final=True)
+        earlier = [i for i in _batch_ids(spark, os.path.join(target, "pending")) if i >= FIRST_FINAL_BATCH]
+        load_ready_files(spark, target, max(earlier, default=FIRST_FINAL_BATCH - 1) + 1, final=True)
 
 
 def loaded_rows(spark: SparkSession, target: str) -> DataFrame:

@@ -7,9 +7,10 @@ resumes where it left off without counting a row twice; results are written
 with ``foreachBatch``, replacing the output written for a batch id, so a
 replayed batch writes the same files again instead of adding to them.
 
-Late rows are never dropped: the aggregations keep no watermark, and their
-state is bounded by the label lists (database names, countries) or by the
-hours of the collection window.
+Late rows are never dropped: the aggregations keep no watermark.  Their state
+is bounded by the label lists (database names, countries) or by the hours of
+the collection window, but for the distinct ids per hour, which grow with the
+respondents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from canvass.functions import answered, percent, tokens
 from canvass.plans.profiles import utc_hour_start
-from canvass.operators.current import rank_key
+from canvass.operators.current import current_rows
 from canvass.sources.schema import RESPONSE_COLUMNS, RESPONSES_SCHEMA
 
 
@@ -127,28 +128,24 @@ def hourly_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def dedupe_by_id_stream(
-    stream: DataFrame, output: str, checkpoint: str, gap: str = "7 days", trigger: dict | None = None
+    stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Emit each respondent once per burst of submissions.
-
-    Rows of an id whose submission times lie within ``gap`` of each other
-    form one session; when the watermark on submission time (``gap`` behind
-    the latest submission seen) passes the session's end, the session's
-    preferred row -- latest submission, then latest load, then smallest
-    answers -- is appended to ``output``.  Repeats and older resubmissions
-    inside the session are dropped.  State is one aggregation buffer per open
-    (id, session), spread over the cluster by id.
+    """Write each respondent's preferred row as rows arrive.
+
+    A batch appends the preferred row -- latest submission, then latest load,
+    then smallest answers -- of every id it holds; repeats and older
+    resubmissions within the batch are dropped there, those of other batches
+    when :func:`deduped_rows` reads the result.  No row is too late to count,
+    and the query keeps no state.
     """
-    cols = [c for c in RESPONSE_COLUMNS if c in stream.columns]
-    keyed = stream.filter(F.col("response_id").isNotNull()).withWatermark("submitted_at", gap)
-    best = keyed.groupBy(F.session_window("submitted_at", gap), "response_id").agg(
-        F.min(F.struct(rank_key(cols).alias("key"), F.struct(*cols).alias("row"))).alias("_k")
-    )
-    writer = (
-        best.select("_k.row.*")
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .format("parquet")
-        .option("path", output)
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current_rows(batch).write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+
+    columns = [c for c in RESPONSE_COLUMNS if c in stream.columns]
+    return _start(stream.select(*columns), "append", checkpoint, write, trigger or {"availableNow": True})
+
+
+def deduped_rows(spark: SparkSession, output: str) -> DataFrame:
+    """One row per respondent of what :func:`dedupe_by_id_stream` wrote so far."""
+    return current_rows(spark.read.schema(RESPONSES_SCHEMA).parquet(os.path.join(output, "batch_id=*")))

@@ -16,6 +16,7 @@ from canvass.llm.jaccard_join import keep_one_of_each
 from canvass.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from canvass.llm.secret_scan import redact_secrets
 from canvass.llm.tables import tokenizer_path
+from canvass.session import work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the stored documents. Tables between the stages go to a new
     folder in the session's checkpoint folder."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = work_path(spark, f"corpus-{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
