@@ -1,23 +1,18 @@
 """Continuous load of upload files whose lines arrive over time.
 
-Lines arrive as a file stream.  Each micro-batch
-
-1. stages its lines under ``target/staged/batch_id=N``;
-2. adds them to the in-flight lines left by the previous batch (lines of
-   files not loaded yet, kept under ``target/pending/batch_id=M``), so a
-   batch reads only open files and new lines, never the whole history;
-3. finds the files that are ready: lines 1..max all present, no quote left
-   open at the end, and no new lines in this batch (at :func:`finish`, when
-   the input has ended, the last condition is dropped);
-4. loads the ready files that no other batch loaded, with the same parser
-   as the batch load, appending rows, rejects and the list of loaded files
-   under ``batch_id=N`` folders, and keeps the rest as the new in-flight
-   lines.
-
-Every folder a batch writes is named by its batch id and replaced when the
-batch is replayed; a replay starts from the same in-flight lines, and files
-loaded by other batches are skipped, so after a stop and restart no file is
-loaded twice and none is lost.
+Records are loaded as soon as all their lines are there, so nothing has to tell
+when a file has ended.  Each step
+
+1. adds the new lines to those that the step before could not parse yet;
+2. finds how far each file goes on without a gap to the end of a record;
+3. parses the lines up to there as the batch load does, and writes their rows
+   and rejects;
+4. keeps the other lines, and for each file its next line and whether its header
+   was good.
+
+What a step writes lies in folders with its number, which a replay replaces from
+the same state.  So no record is loaded twice or lost after a stop and restart,
+however long a file pauses.
 """
 
 from __future__ import annotations
@@ -31,8 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from canvass.sources import uploads
 from canvass.sources.schema import ANSWERS_SCHEMA, UPLOAD_LINES_SCHEMA
 
-# Batches of `finish` are numbered from here, after all of the stream's.
-FIRST_FINAL_BATCH = 2**62
+_STATE = "file_name string, next_line long, _has_header boolean"
 
 
 def read_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -46,11 +40,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the ``batch_id=N`` sub-folders of ``folder``."""
     p, fs = _fs_path(spark, folder)
@@ -68,66 +57,51 @@ def _write(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
-def _in_flight(spark: SparkSession, target: str, batch_id: int, final: bool) -> DataFrame:
-    """Lines of files not loaded before ``batch_id``, with the batch each
-    line arrived in: the previous batch's in-flight lines plus this batch's."""
-    parts = []
-    # What a `finish` leaves also waits in the stream's own in-flight lines.
-    before = min(batch_id, FIRST_FINAL_BATCH)
-    earlier = [i for i in _batch_ids(spark, os.path.join(target, "pending")) if i < before]
-    if earlier:
-        parts.append(spark.read.parquet(os.path.join(target, "pending", f"batch_id={max(earlier)}")))
-    elif not final:
-        # Before the first in-flight table exists, every staged batch is new.
-        parts.append(
-            spark.read.parquet(os.path.join(target, "staged"))
-            .filter(F.col("batch_id") < batch_id)
-            .select("file_name", "line_no", "line", F.col("batch_id").alias("arrived"))
-        )
-    if not final:
-        arrived = spark.read.schema(UPLOAD_LINES_SCHEMA).parquet(os.path.join(target, "staged", f"batch_id={batch_id}"))
-        parts.append(arrived.select("file_name", "line_no", "line", F.lit(batch_id).alias("arrived")))
-    if not parts:
-        empty = spark.createDataFrame([], UPLOAD_LINES_SCHEMA)
-        return empty.select("file_name", "line_no", "line", F.lit(batch_id).alias("arrived"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def load_ready_files(spark: SparkSession, target: str, batch_id: int, final: bool = False) -> None:
-    """Load every ready, not yet loaded file from the in-flight lines and
-    keep the others in flight."""
-    staged = _in_flight(spark, target, batch_id, final)
-    processed_path = os.path.join(target, "processed")
-    files = staged.groupBy("file_name").agg(
-        F.max("line_no").alias("_max"),
-        F.count_distinct("line_no").alias("_n"),
-        F.max("arrived").alias("_last"),
-        F.sum(F.length("line") - F.length(F.regexp_replace("line", '"', ""))).alias("_q"),
+def _before(spark: SparkSession, target: str, step: int, table: str, schema) -> DataFrame:
+    """What the last step before this one left in ``table``."""
+    earlier = [i for i in _batch_ids(spark, os.path.join(target, table)) if i < step]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(target, table, f"batch_id={max(earlier)}"))
+
+
+def load_records(spark: SparkSession, target: str, step: int, arrived: DataFrame | None = None) -> None:
+    """Load every record that ``arrived`` completes.  Without new lines the input
+    has ended, and the lines that wait are loaded as they are."""
+    files = _before(spark, target, step, "files", _STATE)
+    waiting = _before(spark, target, step, "pending", UPLOAD_LINES_SCHEMA)
+    lines = waiting if arrived is None else waiting.unionByName(arrived.select(*waiting.columns))
+    lines = (
+        lines.dropDuplicates(["file_name", "line_no"])
+        .join(files.select("file_name", "next_line"), "file_name", "left")
+        .withColumn("next_line", F.coalesce("next_line", F.lit(1)))
+        .filter(F.col("line_no") >= F.col("next_line"))
     )
-    ready = files.filter(
-        (F.col("_n") == F.col("_max"))
-        & ((F.pmod(F.col("_q"), F.lit(2)) == 0) | F.lit(final))
-        & ((F.col("_last") < batch_id) | F.lit(final))
-    ).select("file_name")
-    if _exists(spark, processed_path):
-        done = spark.read.parquet(processed_path).filter(F.col("batch_id") != batch_id).select("file_name")
-        ready = ready.join(done, "file_name", "left_anti")
-    ready_path = os.path.join(target, "processed", f"batch_id={batch_id}")
-    ready.write.mode("overwrite").parquet(ready_path)
-    ready = spark.read.parquet(ready_path)
-    lines = staged.join(ready, "file_name", "left_semi").select("file_name", "line_no", "line")
-    # Rows and rejects both come from the parsed records; writing them once
-    # keeps the parse from running twice and cuts the lineage of the batch.
-    _write(uploads.parse_records(uploads.records(lines)), os.path.join(target, "parsed"), batch_id)
-    parsed = spark.read.parquet(os.path.join(target, "parsed", f"batch_id={batch_id}"))
+    _write(lines, os.path.join(target, "lines"), step)
+    lines = spark.read.parquet(os.path.join(target, "lines", f"batch_id={step}"))
+    ends = lines.groupBy("file_name").agg(F.max("line_no").alias("end")) if arrived is None else uploads.closed_ends(lines)
+    _write(ends, os.path.join(target, "ends"), step)
+    ends = spark.read.parquet(os.path.join(target, "ends", f"batch_id={step}"))
+
+    placed = lines.join(ends, "file_name", "left")
+    ready = placed.filter(F.col("line_no") <= F.col("end")).select("file_name", "line_no", "line")
+    judged = files.filter("_has_header is not null").select("file_name", "_has_header")
+    # Rows, rejects and headers all come from the parsed records, written once.
+    _write(uploads.parse_records(uploads.records(ready), judged), os.path.join(target, "parsed"), step)
+    parsed = spark.read.parquet(os.path.join(target, "parsed", f"batch_id={step}"))
     rows = uploads.answer_rows(parsed).select(*[F.col(f.name).cast(f.dataType) for f in ANSWERS_SCHEMA.fields])
-    _write(rows, os.path.join(target, "responses"), batch_id)
-    _write(uploads.rejected_records(parsed), os.path.join(target, "rejects"), batch_id)
-    loaded = spark.read.parquet(processed_path).select("file_name")
-    _write(staged.join(loaded, "file_name", "left_anti"), os.path.join(target, "pending"), batch_id)
+    _write(rows, os.path.join(target, "responses"), step)
+    _write(uploads.rejected_records(parsed), os.path.join(target, "rejects"), step)
+
+    left = placed.filter(F.col("end").isNull() | (F.col("line_no") > F.col("end")))
+    _write(left.select("file_name", "line_no", "line"), os.path.join(target, "pending"), step)
+    headers = parsed.filter("line_no = 1").select("file_name", F.col("is_header").alias("_new"))
+    state = files.join(ends, "file_name", "full").join(headers, "file_name", "left").select(
+        "file_name",
+        F.coalesce(F.col("end") + 1, "next_line").alias("next_line"),
+        F.coalesce("_has_header", "_new").alias("_has_header"),
+    )
+    _write(state, os.path.join(target, "files"), step)
 
 
 def ingest_uploads(
@@ -136,8 +110,7 @@ def ingest_uploads(
     """Start the continuous load of ``stream`` into ``target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(batch, os.path.join(target, "staged"), batch_id)
-        load_ready_files(spark, target, batch_id)
+        load_records(spark, target, 2 * batch_id, batch)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint or os.path.join(target, "checkpoint"))
@@ -148,10 +121,13 @@ def ingest_uploads(
 
 
 def finish(spark: SparkSession, target: str) -> None:
-    """Once the input has ended, load the files still waiting."""
-    if _exists(spark, os.path.join(target, "staged")):
-        earlier = [i for i in _batch_ids(spark, os.path.join(target, "pending")) if i >= FIRST_FINAL_BATCH]
-        load_ready_files(spark, target, max(earlier, default=FIRST_FINAL_BATCH - 1) + 1, final=True)
+    """Once the input has ended, load the lines still waiting: records with a
+    quote left open and lines after a gap.  More input may follow; this is the
+    step between the stream's last one and its next, so calling it again without
+    new input changes nothing."""
+    steps = [i for i in _batch_ids(spark, os.path.join(target, "files")) if i % 2 == 0]
+    if steps:
+        load_records(spark, target, max(steps) + 1)
 
 
 def loaded_rows(spark: SparkSession, target: str) -> DataFrame:

@@ -44,6 +44,21 @@ def test_finishing_twice_keeps_what_the_first_finish_loaded(spark, tmp_path):
     assert sorted(r.response_id for r in ingest.loaded_rows(spark, target).collect()) == [1, 2, 10]
 
 
+def test_a_file_that_pauses_loses_no_record(spark, tmp_path):
+    arrivals, target = str(tmp_path / "arrivals"), str(tmp_path / "target")
+    rest = ",x" * (UPLOAD_FIELD_COUNT - 2)
+    file = [*_file("a", [1, 2]), ("a", 4, f'3,"left'), ("a", 5, f'open"{rest}'), ("a", 6, "bad"), ("a", 7, f"4,x{rest}")]
+    other = _file("b", [10])
+    parts = [file[:4], other[:1], other[1:], file[5:], file[4:5]]
+    for lines in parts:
+        spark.createDataFrame(lines, UPLOAD_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
+        ingest.ingest_uploads(spark, ingest.read_upload_stream(spark, arrivals), target).awaitTermination()
+    assert sorted(r.response_id for r in ingest.loaded_rows(spark, target).collect()) == [1, 2, 3, 4, 10]
+    batch = uploads.parse_records(uploads.records(spark.createDataFrame(file + other, UPLOAD_LINES_SCHEMA)))
+    rejects = ingest.loaded_rejects(spark, target).select("file_name", "line_no", "reason")
+    assert sorted(rejects.collect()) == sorted(uploads.rejected_records(batch).select(*rejects.columns).collect())
+
+
 def test_a_quoted_field_of_any_length_is_one_field(spark):
     text = "a,b " * 50_000
     lines = spark.createDataFrame([("f", 1, f'1,"{text}",""""')], UPLOAD_LINES_SCHEMA)
