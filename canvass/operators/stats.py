@@ -39,10 +39,6 @@ def text_bucket(v: Column, chars: int = 2) -> Column:
     return F.substring(v, 1, chars)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def exact_median(
     df: DataFrame,
     by: Sequence[str],
@@ -130,21 +126,6 @@ def exact_median(
     )
 
 
-def value_summary(df: DataFrame, by: Sequence[str], v: Column) -> DataFrame:
-    """Count, mean, minimum and maximum of ``v`` per group (NULLs ignored)."""
-    return (
-        df.select(*by, v.alias("_v"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy(*by)
-        .agg(
-            F.count("_v").alias("n"),
-            F.avg("_v").alias("mean"),
-            F.min("_v").alias("min"),
-            F.max("_v").alias("max"),
-        )
-    )
-
-
 def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join two per-group results on their (possibly NULL) group keys."""
     by = list(by)

@@ -3,8 +3,8 @@
 Features are built from the answers: single-choice answers are indexed and
 one-hot encoded, multi-select answers become binary label vectors
 (``CountVectorizer`` over the tokens), and year answers become numbers.
-Every stage is a distributed Spark ML estimator; vocabularies are capped by
-the estimators' size parameters.
+Every stage is a distributed Spark ML estimator; vocabularies hold every label
+that the answers name.
 
 Respondents whose id is a multiple of five are held out of training and
 used to report model quality.
@@ -76,7 +76,11 @@ def answer_features(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
-def feature_stages(exclude: tuple[str, ...] = (), vocab_size: int = 512) -> list:
+# No limit on the size of a vocabulary.
+ALL_LABELS = 2**31 - 1
+
+
+def feature_stages(exclude: tuple[str, ...] = ()) -> list:
     singles = [c for c in SINGLE_CHOICE if c not in exclude]
     multis = [c for c in MULTI_CHOICE if c not in exclude]
     years = [c for c in YEARS if c not in exclude]
@@ -89,7 +93,7 @@ def feature_stages(exclude: tuple[str, ...] = (), vocab_size: int = 512) -> list
     if multis:
         stages.append(
             CountVectorizer(
-                inputCol="_m_all", outputCol="_v_all", binary=True, vocabSize=vocab_size * len(multis), minDF=1.0
+                inputCol="_m_all", outputCol="_v_all", binary=True, vocabSize=ALL_LABELS, minDF=1.0
             )
         )
     stages.append(Imputer(inputCols=[f"_y_{c}" for c in years], outputCols=[f"_z_{c}" for c in years], strategy="median"))
@@ -169,7 +173,7 @@ def segment_respondents(
     data = cut_lineage(current_rows(responses).select("response_id", *keep, items.alias("items")))
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="items", outputCol="features", binary=True, vocabSize=1024, minDF=5.0),
+            CountVectorizer(inputCol="items", outputCol="features", binary=True, vocabSize=ALL_LABELS, minDF=1.0),
             KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="segment"),
         ]
     )
@@ -208,11 +212,11 @@ def describe_segments(members: DataFrame, top: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     overall = per_item.groupBy("item").agg(F.sum("n").alias("n_all"))
-    lifted = per_item.join(overall, "item").join(sizes, "segment").withColumn(
-        "lift", (F.col("n") / F.col("respondents")) / (F.col("n_all") / F.col("_all"))
-    ).filter(F.col("n") >= 5)
-    ranked = lifted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("lift"), "item"))
+    compared = per_item.join(overall, "item").join(sizes, "segment").withColumn(
+        "excess", F.col("n") / F.col("respondents") - F.col("n_all") / F.col("_all")
+    )
+    ranked = compared.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("excess"), "item"))
     ).filter(F.col("_r") <= top)
     tops = ranked.groupBy("segment").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_r", "item"))), lambda s: s["item"]).alias(

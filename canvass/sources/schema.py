@@ -67,23 +67,6 @@ STACK_COLUMNS = [
     "misc_tech_have_worked_with", "ai_search_dev_have_worked_with",
 ]
 
-# Questionnaire names of the 52 answer columns, as they appear in upload headers.
-QUESTIONNAIRE_NAMES = [
-    "MainBranch", "Age", "Employment", "RemoteWork", "Check", "CodingActivities",
-    "EdLevel", "LearnCode", "LearnCodeOnline", "TechDoc", "YearsCode", "YearsCodePro",
-    "DevType", "OrgSize", "PurchaseInfluence", "Country", "Currency", "CompTotal",
-    "LanguageHaveWorkedWith", "LanguageWantToWorkWith", "LanguageAdmired",
-    "DatabaseHaveWorkedWith", "DatabaseWantToWorkWith", "DatabaseAdmired",
-    "PlatformHaveWorkedWith", "PlatformWantToWorkWith", "PlatformAdmired",
-    "WebframeHaveWorkedWith", "WebframeWantToWorkWith", "WebframeAdmired",
-    "EmbeddedHaveWorkedWith", "MiscTechHaveWorkedWith", "ToolsTechHaveWorkedWith",
-    "NEWCollabToolsHaveWorkedWith", "NEWCollabToolsWantToWorkWith", "NEWCollabToolsAdmired",
-    "OpSysPersonal use", "OpSysProfessional use",
-    "AISearchDevHaveWorkedWith", "AISearchDevWantToWorkWith", "AISearchDevAdmired",
-    "SOVisitFreq", "SOAccount", "AISelect", "AISent", "AIThreat", "WorkExp",
-    "Industry", "SurveyLength", "SurveyEase", "ConvertedCompYearly", "JobSat",
-]
-
 UPLOAD_FIELD_COUNT = 1 + len(ANSWER_COLUMNS)
 
 ANSWERS_SCHEMA = T.StructType(

@@ -31,11 +31,9 @@ def test_pay_model_quality_and_coverage(spark):
     assert pred.filter(~(F.col("predicted_usd") > 0)).count() == 0
 
 
-def test_held_out_rows_are_not_trained_on(spark):
-    df = _responses(spark)
-    cur = current_rows(df)
-    feats = models.answer_features(cur).filter(~models.held_out())
-    assert feats.filter(F.pmod("response_id", F.lit(5)) == 0).count() == 0
+def test_every_fifth_id_is_held_out(spark):
+    ids = spark.range(1, 21).withColumnRenamed("id", "response_id").filter(models.held_out())
+    assert sorted(r.response_id for r in ids.collect()) == [5, 10, 15, 20]
 
 
 def test_segments_cover_every_current_respondent(spark):
