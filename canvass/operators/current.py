@@ -15,36 +15,58 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from canvass.sources.schema import ANSWER_COLUMNS
+from canvass.sources.schema import ANSWER_COLUMNS, TIME_COLUMNS
 
 
-def rank_key(columns: list[str]) -> Column:
-    """Struct that sorts the preferred version of a respondent first."""
-    answers = [c for c in ANSWER_COLUMNS if c in columns]
+def ranked(columns: list[str]) -> Column:
+    """All columns but the id as a struct that sorts the preferred version of a
+    respondent first; :func:`unranked` turns it back into columns."""
+    first = [c for c in ANSWER_COLUMNS if c in columns]
+    rest = [c for c in columns if c not in {"response_id", "submitted_at", "loaded_at", *first}]
     return F.struct(
-        (-F.unix_micros("submitted_at")).alias("_sub"),
-        (-F.unix_micros("loaded_at")).alias("_load"),
-        *[F.col(c).alias(f"_a_{i}") for i, c in enumerate(answers)],
+        (-F.unix_micros("submitted_at")).alias("submitted_at"),
+        (-F.unix_micros("loaded_at")).alias("loaded_at"),
+        *first,
+        *rest,
     )
 
 
+def unranked(columns: list[str], row: str) -> list[Column]:
+    """The original ``columns`` from ``response_id`` and the struct ``row``."""
+    def value(c: str) -> Column:
+        if c == "response_id":
+            return F.col(c)
+        return F.timestamp_micros(-F.col(f"{row}.{c}")) if c in TIME_COLUMNS else F.col(f"{row}.{c}")
+
+    return [value(c).alias(c) for c in columns]
+
+
 def current_rows(responses: DataFrame) -> DataFrame:
     """The preferred row of every non-NULL ``response_id``, all columns unchanged."""
-    cols = responses.columns
-    keyed = responses.filter(F.col("response_id").isNotNull()).select(
-        "response_id",
-        F.struct(rank_key(cols).alias("key"), F.struct(*cols).alias("row")).alias("_k"),
-    )
-    best = keyed.groupBy("response_id").agg(F.min("_k").alias("_k"))
-    return best.select("_k.row.*")
+    columns = responses.columns
+    rows = responses.filter(F.col("response_id").isNotNull()).select("response_id", ranked(columns).alias("_row"))
+    return rows.groupBy("response_id").agg(F.min("_row").alias("_row")).select(*unranked(columns, "_row"))
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row.  Every value is written with its length before it,
+    so different rows are never written alike."""
+    def written(field: T.StructField) -> Column:
+        value = F.unix_micros(field.name) if isinstance(field.dataType, T.TimestampType) else F.col(field.name)
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*map(written, df.schema)), 256))
 
 
 def dedupe_counts(responses: DataFrame) -> DataFrame:
     """One row: ``rows``, ``null_ids`` (rows without an id), ``repeats``
     (exact repeats dropped), ``superseded`` (older versions dropped) and
     ``current`` (rows kept)."""
-    distinct = responses.groupBy(*responses.columns).agg(F.count(F.lit(1)).alias("_c"))
+    versions = responses.select("response_id", row_digest(responses).alias("_digest"))
+    distinct = versions.groupBy("response_id", "_digest").agg(F.count(F.lit(1)).alias("_c"))
     per_id = distinct.groupBy("response_id").agg(
         F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
@@ -65,42 +87,25 @@ def dedupe_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of rows into a one-row-per-respondent table.
 
     NULL ids in the batch are skipped; an id not stored yet is inserted; a
     stored row is replaced when the batch's preferred row for the id ranks
-    ahead of it; otherwise the stored row stays.  Returns the merged table
-    and one row of counts ``inserted, updated, skipped`` (skipped counts
-    batch rows that changed nothing, NULL ids included).  Merging the same
-    batch twice changes nothing the second time.
+    ahead of it; otherwise the stored row stays.  ``merge_action`` tells which:
+    ``inserted``, ``updated`` or ``kept``.  Merging the same batch twice changes
+    nothing the second time.
     """
-    cols = stored.columns
-    incoming = current_rows(batch.select(*cols))
-    s = stored.select("response_id", F.struct(rank_key(cols).alias("key"), F.struct(*cols).alias("row")).alias("_s"))
-    b = incoming.select(
-        F.col("response_id").alias("_bid"),
-        F.struct(rank_key(cols).alias("key"), F.struct(*cols).alias("row")).alias("_b"),
-    )
-    j = s.join(b, s["response_id"] == b["_bid"], "full_outer")
+    columns = stored.columns
+    s = stored.select("response_id", ranked(columns).alias("_stored"))
+    b = current_rows(batch.select(*columns)).select("response_id", ranked(columns).alias("_new"))
     action = (
-        F.when(F.col("_s").isNull(), F.lit("inserted"))
-        .when(F.col("_b").isNull(), F.lit("kept"))
-        .when(F.col("_b.key") < F.col("_s.key"), F.lit("updated"))
-        .otherwise(F.lit("same"))
-    )
-    chosen = j.select(
-        action.alias("_action"),
-        F.when(action.isin("inserted", "updated"), F.col("_b.row")).otherwise(F.col("_s.row")).alias("_row"),
-    )
-    merged = chosen.select("_row.*")
-    events = batch.select(F.lit("batch").alias("_e")).unionByName(chosen.select(F.col("_action").alias("_e")))
-    tally = events.agg(
-        F.count_if(F.col("_e") == "batch").alias("_batch"),
-        F.count_if(F.col("_e") == "inserted").alias("inserted"),
-        F.count_if(F.col("_e") == "updated").alias("updated"),
+        F.when(F.col("_stored").isNull(), F.lit("inserted"))
+        .when(F.col("_new") < F.col("_stored"), F.lit("updated"))
+        .otherwise(F.lit("kept"))
     )
-    counts = tally.select(
-        "inserted", "updated", (F.col("_batch") - F.col("inserted") - F.col("updated")).alias("skipped")
+    joined = s.join(b, "response_id", "full_outer").select("response_id", "_stored", "_new", action.alias("merge_action"))
+    chosen = F.when(F.col("merge_action") == "kept", F.col("_stored")).otherwise(F.col("_new"))
+    return joined.select("response_id", "merge_action", chosen.alias("_row")).select(
+        *unranked(columns, "_row"), "merge_action"
     )
-    return merged, counts

@@ -1,31 +1,21 @@
 """Item-set counting over multi-select answers.
 
 A row's *items* are the distinct non-empty labels of one or more cells.  Sets
-are counted by generating, inside each row, its singles, pairs and (when
-asked) triples of items in one ``Generate`` and aggregating them with a
-partial + final hash aggregate.  The work per row is bounded by the number
-of items in that row, and popular sets are combined map-side before the
-shuffle.
-
-Larger sets are only generated from items that are themselves frequent
-(Apriori pruning).  The frequent items are gathered on the driver; their
-number is bounded by ``max_items_per_row / min_support``, which is checked
-before they are used.  Pruning only saves work: when the bound is passed,
-sets are built from all items of each row and callers keep the frequent
-ones after aggregation, with the same result.
+of a size are generated one item at a time, each item followed only by those
+after it, and counted by one hash aggregate on plain text columns.  The work
+per row is bounded by the row's own items, popular sets are combined before
+the shuffle, and no list of items is gathered anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions import answered, tokens
-from canvass.operators.layout import spread_rows
-
-MAX_FREQUENT_ITEMS = 100_000
 
 
 def row_items(cells: Sequence[str]) -> Column:
@@ -39,160 +29,50 @@ def row_items(cells: Sequence[str]) -> Column:
 def baskets(df: DataFrame, cells: Sequence[str], population: Column) -> DataFrame:
     """One ``items`` array per population row (rows with no items stay, so
     they count towards the population size)."""
-    return spread_rows(df.filter(population).select(*cells)).select(row_items(cells).alias("items"))
-
-
-def set_counts(baskets_df: DataFrame, max_size: int = 2, allowed: Sequence[str] | None = None) -> DataFrame:
-    """Rows holding each item set of 1..``max_size`` items.
-
-    Returns ``itemset`` (sorted array), ``size`` and ``rows``, plus one row
-    with an empty ``itemset`` whose ``rows`` is the number of baskets.  With
-    ``allowed``, sets of two or more items are built from those items only;
-    without it, from every item of the row.
-
-    Items of larger sets are coded as their index in the sorted ``allowed``
-    list and a set as one 64-bit number, so the aggregate hashes longs
-    rather than arrays of strings; codes are decoded after aggregation.
-    Without ``allowed``, or with too many items to code, sets are counted
-    as arrays of strings.
-    """
-    items = F.col("items")
-    singles = baskets_df.select(
-        F.explode(F.concat(F.array(F.array().cast("array<string>")), F.transform(items, lambda x: F.array(x)))).alias(
-            "itemset"
+    return df.filter(population).select(row_items(cells).alias("items"))
+
+
+def sets_of_size(baskets_df: DataFrame, size: int) -> DataFrame:
+    """Rows holding each set of ``size`` items: ``item_1``, ``item_2``, ... in
+    sorted order and ``rows``."""
+    chosen: list[str] = []
+    left = baskets_df.select(F.col("items").alias("_left"))
+    for k in range(1, size + 1):
+        item = f"item_{k}"
+        left = left.select(*chosen, "_left", F.posexplode("_left").alias("_at", item)).select(
+            *chosen, item, F.slice("_left", F.col("_at") + 2, F.size("_left")).alias("_left")
         )
-    )
-    counts = singles.groupBy("itemset").agg(F.count(F.lit(1)).alias("rows"))
-    if max_size >= 2 and (allowed is None or (len(set(allowed)) + 1) ** max_size >= 2 ** 53):
-        if allowed is not None:
-            keep = F.array(*[F.lit(item) for item in sorted(set(allowed))]).cast("array<string>")
-            items = F.array_intersect(items, keep)
-        parts = [_item_sets(items, 2)] + ([_item_sets(items, 3)] if max_size >= 3 else [])
-        sets = baskets_df.select(F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("itemset"))
-        counts = counts.unionByName(sets.groupBy("itemset").agg(F.count(F.lit(1)).alias("rows")))
-    elif max_size >= 2:
-        vocab = sorted(set(allowed))
-        k = len(vocab) + 1
-        index = F.create_map(*[x for i, item in enumerate(vocab) for x in (F.lit(item), F.lit(i))])
-        names = F.array(*[F.lit(item) for item in vocab]).cast("array<string>")
-        codes = F.array_sort(
-            F.filter(F.transform(items, lambda x: F.element_at(index, x)), lambda c: c.isNotNull())
-        )
-        coded = baskets_df.select(codes.alias("_c"))
-        parts = [_pair_codes(F.col("_c"), k)]
-        if max_size >= 3:
-            parts.append(_triple_codes(F.col("_c"), k))
-        sets = coded.select(F.explode(F.concat(*parts) if len(parts) > 1 else parts[0]).alias("_code"))
-        agg = sets.groupBy("_code").agg(F.count(F.lit(1)).alias("rows"))
-        kk = F.lit(k).cast("long")
-        a = (F.col("_code") / (kk * kk)).cast("long")
-        b = F.pmod((F.col("_code") / kk).cast("long"), kk)
-        c = F.pmod(F.col("_code"), kk)
-        # Code digits are index + 1, so a 0 digit marks a shorter set.
-        decoded = F.filter(
-            F.array(
-                F.when(a > 0, F.element_at(names, a.cast("int"))),
-                F.when(b > 0, F.element_at(names, b.cast("int"))),
-                F.element_at(names, c.cast("int")),
-            ),
-            lambda x: x.isNotNull(),
-        )
-        counts = counts.unionByName(agg.select(decoded.alias("itemset"), "rows"))
-    return counts.select("itemset", F.size("itemset").cast("int").alias("size"), "rows")
-
-
-def _item_sets(items: Column, size: int) -> Column:
-    """Every set of ``size`` (2 or 3) items of a sorted distinct item array,
-    each as a sorted array."""
-    def rest(i):
-        return F.slice(items, i + 2, F.greatest(F.size(items), F.lit(1)))
-
-    if size == 2:
-        return F.flatten(F.transform(items, lambda x, i: F.transform(rest(i), lambda y: F.array(x, y))))
-    return F.flatten(
-        F.flatten(
-            F.transform(
-                items,
-                lambda x, i: F.transform(
-                    rest(i),
-                    lambda y, j: F.transform(
-                        F.slice(items, i + j + 3, F.greatest(F.size(items), F.lit(1))),
-                        lambda z: F.array(x, y, z),
-                    ),
-                ),
-            )
-        )
-    )
+        chosen.append(item)
+    return left.groupBy(*chosen).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _pair_codes(codes: Column, k: int) -> Column:
-    kk = F.lit(k).cast("long")
-    return F.flatten(
-        F.transform(
-            codes,
-            lambda x, i: F.transform(
-                F.slice(codes, i + 2, F.greatest(F.size(codes), F.lit(1))),
-                lambda y: (x + 1).cast("long") * kk + (y + 1),
-            ),
-        )
-    )
+def with_population(counts: DataFrame, baskets_df: DataFrame) -> DataFrame:
+    """Attach ``n``, the number of baskets, to every count.  It is a single row,
+    so it is sent to every task."""
+    n = baskets_df.agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(F.broadcast(n))
 
 
-def _triple_codes(codes: Column, k: int) -> Column:
-    kk = F.lit(k).cast("long")
-    return F.flatten(
-        F.flatten(
-            F.transform(
-                codes,
-                lambda x, i: F.transform(
-                    F.slice(codes, i + 2, F.greatest(F.size(codes), F.lit(1))),
-                    lambda y, j: F.transform(
-                        F.slice(codes, i + j + 3, F.greatest(F.size(codes), F.lit(1))),
-                        lambda z: ((x + 1).cast("long") * kk + (y + 1)) * kk + (z + 1),
-                    ),
-                ),
-            )
+def set_counts(baskets_df: DataFrame, max_size: int = 2) -> DataFrame:
+    """Rows holding each item set of 1..``max_size`` items: ``itemset`` (sorted
+    array), ``size``, ``rows`` and ``n``, the number of baskets."""
+    sizes = [
+        sets_of_size(baskets_df, size).select(
+            F.array(*(f"item_{k}" for k in range(1, size + 1))).alias("itemset"), F.lit(size).alias("size"), "rows"
         )
-    )
-
-
-def frequent_items(baskets_df: DataFrame, min_rows_fraction: float) -> list[str] | None:
-    """Items held by at least ``min_rows_fraction`` of the baskets.
-
-    Their count is at most ``max items per basket / min_rows_fraction``.  Past
-    :data:`MAX_FREQUENT_ITEMS` the list is not gathered and ``None`` is
-    returned: sets are then built from every item (see :func:`set_counts`).
-    """
-    singles = set_counts(baskets_df, max_size=1)
-    n = F.max(F.when(F.col("size") == 0, F.col("rows"))).over(Window.partitionBy())
-    kept = (
-        singles.withColumn("_n", n)
-        .filter((F.col("size") == 1) & (F.col("rows") >= F.col("_n") * F.lit(min_rows_fraction)))
-        .select(F.col("itemset")[0].alias("item"))
-    )
-    found = [r.item for r in kept.limit(MAX_FREQUENT_ITEMS + 1).collect()]
-    if len(found) > MAX_FREQUENT_ITEMS:
-        return None
-    return found
-
-
-def with_population(counts: DataFrame) -> DataFrame:
-    """Attach ``n``, the number of baskets, to every set count."""
-    n = F.max(F.when(F.col("size") == 0, F.col("rows"))).over(Window.partitionBy())
-    return counts.withColumn("n", n)
-
-
-def pair_table(counts: DataFrame) -> DataFrame:
-    """``label_a, label_b, together, rows_a, rows_b, n`` from set counts."""
-    c = with_population(counts)
-    singles = c.filter(F.col("size") == 1).select(F.col("itemset")[0].alias("item"), F.col("rows").alias("r"))
-    pairs = c.filter(F.col("size") == 2).select(
-        F.col("itemset")[0].alias("label_a"), F.col("itemset")[1].alias("label_b"),
-        F.col("rows").alias("together"), "n",
-    )
-    a = singles.select(F.col("item").alias("label_a"), F.col("r").alias("rows_a"))
-    b = singles.select(F.col("item").alias("label_b"), F.col("r").alias("rows_b"))
-    return pairs.join(a, "label_a").join(b, "label_b").select(
+        for size in range(1, max_size + 1)
+    ]
+    return with_population(reduce(DataFrame.unionByName, sizes), baskets_df)
+
+
+def pair_table(baskets_df: DataFrame) -> DataFrame:
+    """``label_a, label_b, together, rows_a, rows_b, n`` for every two items
+    that a basket holds together."""
+    single = sets_of_size(baskets_df, 1)
+    a = single.select(F.col("item_1").alias("label_a"), F.col("rows").alias("rows_a"))
+    b = single.select(F.col("item_1").alias("label_b"), F.col("rows").alias("rows_b"))
+    pairs = sets_of_size(baskets_df, 2).toDF("label_a", "label_b", "together")
+    return with_population(pairs.join(a, "label_a").join(b, "label_b"), baskets_df).select(
         "label_a", "label_b", "together", "rows_a", "rows_b", "n"
     )
 

@@ -10,11 +10,10 @@ from canvass.functions import answered, any_answered
 from canvass.operators.itemsets import (
     baskets,
     connected_components,
-    frequent_items,
     pair_table,
     set_counts,
-    with_population,
 )
+from canvass.session import cut_lineage
 from canvass.sources.schema import HAVE_WORKED_WITH_COLUMNS
 
 LANGUAGE = "language_have_worked_with"
@@ -27,8 +26,7 @@ def _language_baskets(responses: DataFrame) -> DataFrame:
 def language_cooccurrence(responses: DataFrame) -> DataFrame:
     """Every pair of languages named in the same answer: rows holding both,
     support and lift."""
-    b = _language_baskets(responses)
-    p = pair_table(set_counts(b, max_size=2, allowed=frequent_items(b, 0.0)))
+    p = pair_table(_language_baskets(responses))
     return p.select(
         "label_a",
         "label_b",
@@ -43,10 +41,8 @@ def frequent_language_sets(
 ) -> DataFrame:
     """Sets of 1..``max_size`` languages held together by at least
     ``min_support`` of the answering rows."""
-    b = _language_baskets(responses)
-    allowed = frequent_items(b, min_support)
-    c = with_population(set_counts(b, max_size=max_size, allowed=allowed))
-    return c.filter((F.col("size") >= 1) & (F.col("rows") >= F.col("n") * F.lit(min_support))).select(
+    c = set_counts(_language_baskets(responses), max_size)
+    return c.filter(F.col("rows") >= F.col("n") * F.lit(min_support)).select(
         "itemset", "size", "rows", (F.col("rows") / F.col("n")).alias("support")
     ).orderBy("size", F.desc("rows"), "itemset")
 
@@ -55,10 +51,8 @@ def language_association_rules(
     responses: DataFrame, min_support: float = 0.05, min_confidence: float = 0.5
 ) -> DataFrame:
     """Rules 'users of X also use y' from frequent sets of two or three languages."""
-    b = _language_baskets(responses)
-    allowed = frequent_items(b, min_support)
-    c = with_population(set_counts(b, max_size=3, allowed=allowed))
-    frequent = c.filter((F.col("size") >= 1) & (F.col("rows") >= F.col("n") * F.lit(min_support)))
+    c = set_counts(_language_baskets(responses), max_size=3)
+    frequent = cut_lineage(c.filter(F.col("rows") >= F.col("n") * F.lit(min_support)))
     sets = frequent.filter(F.col("size") >= 2).select(
         "itemset", "rows", "n", F.explode("itemset").alias("consequent")
     ).withColumn(
@@ -86,8 +80,7 @@ def technology_clusters(
     """Clusters of technologies used together across all used-last-year
     questions: connected components of pairs with enough support and lift."""
     b = baskets(responses, HAVE_WORKED_WITH_COLUMNS, any_answered(*HAVE_WORKED_WITH_COLUMNS))
-    allowed = frequent_items(b, min_support)
-    p = pair_table(set_counts(b, max_size=2, allowed=allowed))
+    p = pair_table(b)
     links = p.filter(
         (F.col("together") >= F.col("n") * F.lit(min_support))
         & (F.col("together") * F.col("n") >= F.lit(min_lift) * F.col("rows_a") * F.col("rows_b"))

@@ -26,6 +26,9 @@ from canvass.functions import (
 from canvass.operators.choices import top_choice
 from canvass.operators.stats import exact_median, join_on_groups
 
+#: Slices of ids that the rows of one country are joined in.
+SPREAD = 32
+
 
 def usd_population(responses: DataFrame, keep=("country",), group="country") -> DataFrame:
     """Rows with ``group`` answered and a positive dollar-converted pay ``usd``."""
@@ -171,10 +174,16 @@ def pay_quantiles_approx(responses: DataFrame, accuracy: int = 10000) -> DataFra
 
 def country_pay_outliers(responses: DataFrame, factor: float = 10.0) -> DataFrame:
     """Rows whose dollar pay is above ``factor`` times or below one
-    ``factor``-th of their country's exact median."""
+    ``factor``-th of their country's exact median.
+
+    The medians are repeated for ``SPREAD`` slices of ids, so that the rows of a
+    large country are joined by many tasks.
+    """
     pop = usd_population(responses.filter(F.col("response_id").isNotNull()), keep=("response_id", "country"))
     med = exact_median(pop, ["country"], F.col("usd"), name="country_median").drop("n")
-    flagged = pop.join(med, "country").filter(
+    sliced = pop.withColumn("_slice", F.pmod(F.xxhash64("response_id"), F.lit(SPREAD)).cast("int"))
+    medians = med.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    flagged = sliced.join(medians, ["country", "_slice"]).filter(
         (F.col("usd") > F.col("country_median") * factor) | (F.col("usd") < F.col("country_median") / factor)
     )
     return flagged.select(
@@ -245,7 +254,7 @@ def country_profile(responses: DataFrame) -> DataFrame:
         F.count_if(mentions("main_branch", "developer by profession")).alias("_pro"),
     )
     med = exact_median(usd_population(rows), ["country"], F.col("usd"), name="median_usd").drop("n")
-    top = top_choice(rows, "language_have_worked_with", by=["country"], k=1, missing="keep").select(
+    top = top_choice(rows, "language_have_worked_with", by=["country"], k=1).select(
         "country", F.col("label").alias("top_language")
     )
     out = join_on_groups(join_on_groups(base, med, ["country"]), top, ["country"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from canvass.functions import answered, distinct_tokens, percent, tokens
 from canvass.functions.answers import MISSING_TEXT
 from canvass.operators.choices import label_counts, unpivot_columns
-from canvass.operators.layout import spread_rows
+from canvass.operators.current import row_digest
 from canvass.operators.normalize import normalize_answers
 from canvass.sources.schema import ANSWER_COLUMNS, MATRIX_FAMILIES, MULTI_SELECT_COLUMNS
 
@@ -40,7 +40,7 @@ def multi_select_long(responses: DataFrame, keep=("response_id",)) -> DataFrame:
 
 
 def _multi_select_cells(responses: DataFrame, keep) -> DataFrame:
-    narrow = spread_rows(responses.select(*keep, *MULTI_SELECT_COLUMNS))
+    narrow = responses.select(*keep, *MULTI_SELECT_COLUMNS)
     return unpivot_columns(narrow, MULTI_SELECT_COLUMNS, keep=keep)
 
 
@@ -282,7 +282,7 @@ def answer_drift_by_week(responses: DataFrame) -> DataFrame:
     survey is open.
     """
     weeks = responses.select(utc_week_start("submitted_at").alias("week_start"), *MULTI_SELECT_COLUMNS)
-    long = unpivot_columns(spread_rows(weeks), MULTI_SELECT_COLUMNS, keep=["week_start"]).filter(answered("cell"))
+    long = unpivot_columns(weeks, MULTI_SELECT_COLUMNS, keep=["week_start"]).filter(answered("cell"))
     c = label_counts(long, "cell", by=["question", "week_start"])
     return c.select(
         "question", "week_start", "label", "respondents", "rows",
@@ -306,7 +306,8 @@ def late_arrivals(responses: DataFrame) -> DataFrame:
 
 def resubmitted_ids(responses: DataFrame) -> DataFrame:
     """Respondent ids seen with more than one distinct row."""
-    versions = responses.filter(F.col("response_id").isNotNull()).dropDuplicates()
+    rows = responses.filter(F.col("response_id").isNotNull())
+    versions = rows.select("response_id", "submitted_at", row_digest(responses).alias("_digest")).dropDuplicates()
     agg = versions.groupBy("response_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("submitted_at").alias("first_submitted"),

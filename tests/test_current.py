@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from canvass.operators.current import current_rows, dedupe_counts, merge_current
+from canvass.plans.tables_jobs import upsert
 from canvass.sources import tables
 from canvass.sources.schema import RESPONSES_SCHEMA
+from canvass.sources.tables import write_table
 from tests.conftest import data_dir
 
 
@@ -52,20 +54,25 @@ def test_merge_inserts_updates_and_is_idempotent(spark, small):
     early = small.filter(F.col("submitted_at") < F.lit(dt.datetime(2026, 5, 7)))
     late = small.filter(F.col("submitted_at") >= F.lit(dt.datetime(2026, 5, 7)))
     stored = current_rows(early)
-    merged, counts = merge_current(stored, late)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_table(stored, f"{folder}/v0")
+    first = upsert(spark, f"{folder}/v0", late, f"{folder}/v1")
+    merged = spark.read.parquet(first["current"])
+    assert merged.columns == small.columns
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, current_rows(small).collect()))
-    c = counts.first().asDict()
+    c = spark.read.parquet(first["counts"]).first().asDict()
     assert c["inserted"] == 2 and c["updated"] == 1 and c["skipped"] == late.count() - 3
-    again, counts2 = merge_current(merged, late)
+    second = upsert(spark, first["current"], late, f"{folder}/v2")
+    again = spark.read.parquet(second["current"])
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
-    assert counts2.first().asDict()["inserted"] == 0 and counts2.first().asDict()["updated"] == 0
+    assert spark.read.parquet(second["counts"]).first().asDict() == {"inserted": 0, "updated": 0, "skipped": late.count()}
 
 
 @pytest.mark.parametrize("cut_day", [10, 25])
 def test_merge_equals_dedupe_for_any_cutoff(spark, cut_day):
     df = tables.responses(spark, data_dir("sf0.01"))
     cut = F.lit(dt.datetime(2026, 5, cut_day))
-    merged, _ = merge_current(current_rows(df.filter(F.col("loaded_at") < cut)), df.filter(F.col("loaded_at") >= cut))
+    merged = merge_current(current_rows(df.filter(F.col("loaded_at") < cut)), df.filter(F.col("loaded_at") >= cut))
     a = merged.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).groupBy().agg(F.sum("h"), F.count("h")).first()
     b = current_rows(df).select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).groupBy().agg(F.sum("h"), F.count("h")).first()
     assert tuple(a) == tuple(b)

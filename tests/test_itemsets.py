@@ -1,12 +1,12 @@
-"""Item-set counting: the string path used past the frequent-item bound gives
-the same counts as the coded path, and reports do not change when pruning is
-skipped."""
+"""Item-set counting against sets built in plain Python."""
 
 from __future__ import annotations
 
 import os
+from collections import Counter
+from itertools import combinations
 
-from pyspark.sql import functions as F
+import pytest
 
 from canvass.operators import itemsets
 from canvass.plans import baskets as basket_reports
@@ -15,20 +15,15 @@ from tests.conftest import data_dir, data_root
 
 
 def _rows(df):
-    return sorted((tuple(r["itemset"]), r["size"], r["rows"]) for r in df.collect())
+    return sorted((tuple(r["itemset"]), r["size"], r["rows"], r["n"]) for r in df.collect())
 
 
-def _language_baskets(spark, folder):
-    return basket_reports._language_baskets(tables.responses(spark, folder))
-
-
-def test_string_sets_equal_coded_sets(spark):
-    for folder in (data_dir("sf0.001"), os.path.join(data_root(), "odd")):
-        b = _language_baskets(spark, folder)
-        vocab = [r[0] for r in b.select(F.explode("items")).distinct().collect()]
-        coded = itemsets.set_counts(b, max_size=3, allowed=vocab)
-        plain = itemsets.set_counts(b, max_size=3, allowed=None)
-        assert _rows(coded) == _rows(plain)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sets_equal_those_built_row_by_row(spark, scale):
+    b = basket_reports._language_baskets(tables.responses(spark, os.path.join(data_root(), scale)))
+    held = [r["items"] for r in b.collect()]
+    expected = Counter(s for items in held for size in (1, 2, 3) for s in combinations(items, size))
+    assert _rows(itemsets.set_counts(b, max_size=3)) == sorted((s, len(s), n, len(held)) for s, n in expected.items())
 
 
 def test_made_up_baskets_count_every_subset(spark):
@@ -36,19 +31,16 @@ def test_made_up_baskets_count_every_subset(spark):
     b = spark.createDataFrame(
         [(["a", "b", "c"],), (["a", "c"],), ([],), (["a", "b", "c"],)], "items array<string>"
     )
-    got = {(tuple(r["itemset"]), r["rows"]) for r in itemsets.set_counts(b, max_size=3).collect()}
+    got = {(tuple(r["itemset"]), r["rows"], r["n"]) for r in itemsets.set_counts(b, max_size=3).collect()}
     assert got == {
-        ((), 4), (("a",), 3), (("b",), 2), (("c",), 3),
-        (("a", "b"), 2), (("a", "c"), 3), (("b", "c"), 2), (("a", "b", "c"), 2),
+        (("a",), 3, 4), (("b",), 2, 4), (("c",), 3, 4),
+        (("a", "b"), 2, 4), (("a", "c"), 3, 4), (("b", "c"), 2, 4), (("a", "b", "c"), 2, 4),
     }
 
 
-def test_reports_unchanged_without_pruning(spark, monkeypatch):
-    responses = tables.responses(spark, data_dir("sf0.01"))
-    pruned = [tuple(r) for r in basket_reports.frequent_language_sets(responses).collect()]
-    rules = [tuple(r) for r in basket_reports.language_association_rules(responses).collect()]
-    monkeypatch.setattr(itemsets, "MAX_FREQUENT_ITEMS", 1)
-    b = basket_reports._language_baskets(responses)
-    assert itemsets.frequent_items(b, 0.05) is None
-    assert [tuple(r) for r in basket_reports.frequent_language_sets(responses).collect()] == pruned
-    assert [tuple(r) for r in basket_reports.language_association_rules(responses).collect()] == rules
+def test_no_item_list_is_gathered_while_planning(spark):
+    responses = tables.responses(spark, data_dir("sf0.001"))
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(started())
+    basket_reports.language_cooccurrence(responses)
+    assert set(started()) <= before
