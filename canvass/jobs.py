@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.plans import baskets, models, pay, profiles, reports, segments, tables_jobs
+from canvass.plans import associations, baskets, job_points, models, pay, profiles, release, reports, segments, tables_jobs, waves
 from canvass import session
 from canvass.sources import csv_files, tables
-from canvass.sources.schema import ANSWER_COLUMNS, ANSWERS_SCHEMA
+from canvass.sources.schema import ANSWER_COLUMNS, ANSWERS_SCHEMA, EXPORT_SCHEMA
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -275,3 +276,91 @@ def codebook_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = output_folder(spark, "codebook_csv_round_trip", data_dir)
     csv_files.write_csv_export(tables.codebook(spark, data_dir), folder + "/export")
     return csv_files.read_codebook_csv(spark, folder + "/export")
+
+
+question_associations = over_responses(associations.question_associations)
+technology_migration = over_responses(associations.technology_migration)
+
+
+def _write_waves(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """All waves in one table, written to the folder of ``job``."""
+    combined = waves.combine_waves(
+        tables.read_table(spark, data_dir, "past_responses"),
+        tables.responses(spark, data_dir),
+        tables.read_table(spark, data_dir, "label_changes"),
+    )
+    return spark.read.parquet(tables.write_table(combined, output_folder(spark, job, data_dir) + "/waves"))
+
+
+def combine_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all waves' answers as one table under today's technology names and
+    return it."""
+    return _write_waves(spark, data_dir, "combine_waves")
+
+
+def technology_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of every technology, and the wish to use it, in each wave."""
+    return waves.technology_trends(_write_waves(spark, data_dir, "technology_trends"))
+
+
+def copied_questionnaires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all rows of respondents with nearly the same technology answers to a
+    review table and return the pairs."""
+    folder = output_folder(spark, "copied_questionnaires", data_dir)
+    combined = _write_waves(spark, data_dir, "copied_questionnaires")
+    pairs = spark.read.parquet(tables.write_table(waves.copied_questionnaires(combined), folder + "/pairs"))
+    tables.write_table(waves.rows_of_copies(combined, pairs), folder + "/review")
+    return pairs
+
+
+def wave_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the earlier waves' rows with weights that give each wave today's mix
+    of respondents; returns the weights."""
+    folder = output_folder(spark, "wave_weights", data_dir)
+    past = tables.read_table(spark, data_dir, "past_responses")
+    weights = waves.wave_weights(past, tables.responses(spark, data_dir))
+    weights = spark.read.parquet(tables.write_table(weights, folder + "/weights"))
+    tables.write_table(waves.weighted_rows(past, weights), folder + "/rows")
+    return weights
+
+
+def like_for_like_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of pay from wave to wave in each country, as it is and within roles."""
+    return waves.like_for_like_pay(tables.read_table(spark, data_dir, "past_responses"), tables.responses(spark, data_dir))
+
+
+def public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current responses for publication, and how many rows each stage
+    released or withheld; returns the published rows."""
+    folder = output_folder(spark, "public_release", data_dir)
+    released, report = release.public_release(tables.responses(spark, data_dir))
+    tables.write_table(report, folder + "/report")
+    return spark.read.parquet(tables.write_table(released, folder + "/answers"))
+
+
+def load_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the stored full-width export files into typed rows of all 114 columns,
+    written as a table; refused records go to a quarantine table beside it."""
+    folder = output_folder(spark, "load_full_export", data_dir)
+    lines = tables.read_table(spark, data_dir, "export_lines")
+    return spark.read.parquet(tables_jobs.load_uploads(spark, lines, folder, EXPORT_SCHEMA)["responses"])
+
+
+def job_attribute_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that each developer role gives to the attributes of a job; answers
+    that don't add up go to a review table."""
+    folder = output_folder(spark, "job_attribute_points", data_dir)
+    lines = tables.read_table(spark, data_dir, "export_lines")
+    export = spark.read.parquet(tables_jobs.load_uploads(spark, lines, folder, EXPORT_SCHEMA)["responses"])
+    tables.write_table(job_points.faulty_shares(export), folder + "/review")
+    return job_points.job_attribute_points(export, tables.codebook(spark, data_dir))
+
+
+def response_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the answers as a new table of the session catalog, with its files in
+    the shared work folder, and read it back by name."""
+    name = f"answers_{uuid.uuid4().hex}"
+    saved = csv_files.save_responses_table(
+        tables.responses(spark, data_dir), "canvass", name, path=output_folder(spark, "response_catalog_table", data_dir) + f"/{name}"
+    )
+    return spark.table(saved)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canvass.sources.schema import ANSWERS_SCHEMA, CODEBOOK_SCHEMA
+from canvass.sources.schema import ANSWERS_SCHEMA, CODEBOOK_SCHEMA, EXPORT_SCHEMA
 
 
 # Read in place of a quoted empty field, so that it can be told apart from an
@@ -58,6 +58,12 @@ def read_response_csv(spark: SparkSession, path: str, multi_line: bool = True) -
     return read_csv_export(spark, path, ANSWERS_SCHEMA, multi_line)
 
 
+def read_full_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Load the questionnaire's public export: ``response_id`` and all 113 answers,
+    those of :func:`read_response_csv` among them."""
+    return read_csv_export(spark, path, EXPORT_SCHEMA, multi_line)
+
+
 def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load the questionnaire's question list (six text columns)."""
     return read_csv_export(spark, path, CODEBOOK_SCHEMA, multi_line=True)
@@ -88,12 +94,20 @@ def save_responses(df: DataFrame, target: str, mode: str = "errorifexists", sche
 
 
 def save_responses_table(
-    df: DataFrame, database: str, table: str, mode: str = "errorifexists", schema: T.StructType = ANSWERS_SCHEMA
+    df: DataFrame,
+    database: str,
+    table: str,
+    mode: str = "errorifexists",
+    schema: T.StructType = ANSWERS_SCHEMA,
+    path: str | None = None,
 ) -> str:
     """Store a response table in the session catalog, creating the database
-    when needed."""
+    when needed.  Its files go to ``path``, or else to the catalog's warehouse."""
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    typed.write.mode(mode).format("parquet").saveAsTable(f"`{database}`.`{table}`")
+    writer = typed.write.mode(mode).format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(f"`{database}`.`{table}`")
     return f"{database}.{table}"

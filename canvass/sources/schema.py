@@ -27,6 +27,46 @@ ANSWER_COLUMNS = [
     "industry", "survey_length", "survey_ease", "converted_comp_yearly", "job_sat",
 ]
 
+#: The nine attributes of a job that share out 100 satisfaction points.
+JOB_POINT_ITEMS = [1, 4, 5, 6, 7, 8, 9, 10, 11]
+JOB_POINT_COLUMNS = [f"job_sat_points_{i}" for i in JOB_POINT_ITEMS]
+
+# All 113 answer columns of the questionnaire's public export, in file order
+# (after ResponseId).
+EXPORT_COLUMNS = [
+    "main_branch", "age", "employment", "remote_work", "attention_check",
+    "coding_activities", "ed_level", "learn_code", "learn_code_online", "tech_doc",
+    "years_code", "years_code_pro", "dev_type", "org_size", "purchase_influence",
+    "buy_new_tool", "build_vs_buy", "tech_endorse", "country", "currency", "comp_total",
+    "language_have_worked_with", "language_want_to_work_with", "language_admired",
+    "database_have_worked_with", "database_want_to_work_with", "database_admired",
+    "platform_have_worked_with", "platform_want_to_work_with", "platform_admired",
+    "webframe_have_worked_with", "webframe_want_to_work_with", "webframe_admired",
+    "embedded_have_worked_with", "embedded_want_to_work_with", "embedded_admired",
+    "misc_tech_have_worked_with", "misc_tech_want_to_work_with", "misc_tech_admired",
+    "tools_tech_have_worked_with", "tools_tech_want_to_work_with", "tools_tech_admired",
+    "new_collab_tools_have_worked_with", "new_collab_tools_want_to_work_with",
+    "new_collab_tools_admired",
+    "op_sys_personal_use", "op_sys_professional_use",
+    "office_stack_async_have_worked_with", "office_stack_async_want_to_work_with",
+    "office_stack_async_admired",
+    "office_stack_sync_have_worked_with", "office_stack_sync_want_to_work_with",
+    "office_stack_sync_admired",
+    "ai_search_dev_have_worked_with", "ai_search_dev_want_to_work_with", "ai_search_dev_admired",
+    "new_so_sites", "so_visit_freq", "so_account", "so_part_freq", "so_how", "so_comm",
+    "ai_select", "ai_sent", "ai_ben", "ai_acc", "ai_complex",
+    "ai_tool_currently_using", "ai_tool_interested_in_using", "ai_tool_not_interested_in_using",
+    "ai_next_much_more_integrated", "ai_next_no_change", "ai_next_more_integrated",
+    "ai_next_less_integrated", "ai_next_much_less_integrated",
+    "ai_threat", "ai_ethics", "ai_challenges", "t_branch", "ic_or_pm", "work_exp",
+    *(f"knowledge_{i}" for i in range(1, 10)),
+    *(f"frequency_{i}" for i in range(1, 4)),
+    "time_searching", "time_answering", "frustration",
+    "professional_tech", "professional_cloud", "professional_question", "industry",
+    *JOB_POINT_COLUMNS,
+    "survey_length", "survey_ease", "converted_comp_yearly", "job_sat",
+]
+
 TIME_COLUMNS = ["submitted_at", "loaded_at"]
 
 RESPONSE_COLUMNS = ["response_id", *ANSWER_COLUMNS, *TIME_COLUMNS]
@@ -67,13 +107,16 @@ STACK_COLUMNS = [
     "misc_tech_have_worked_with", "ai_search_dev_have_worked_with",
 ]
 
-UPLOAD_FIELD_COUNT = 1 + len(ANSWER_COLUMNS)
-
 ANSWERS_SCHEMA = T.StructType(
     [T.StructField("response_id", T.LongType(), True)]
     + [T.StructField(c, T.StringType(), True) for c in ANSWER_COLUMNS]
 )
 
+EXPORT_SCHEMA = T.StructType(
+    [T.StructField("response_id", T.LongType(), True)]
+    + [T.StructField(c, T.StringType(), True) for c in EXPORT_COLUMNS]
+)
+
 RESPONSES_SCHEMA = T.StructType(
     ANSWERS_SCHEMA.fields
     + [T.StructField(c, T.TimestampType(), True) for c in TIME_COLUMNS]
