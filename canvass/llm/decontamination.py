@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from canvass.llm.tables import documents
-from canvass.llm.texts import map_texts
+from canvass.llm.texts import map_rows, map_texts
 
 #: Edits that a copy may hold, as a share of the item's characters.
 ERROR_SHARE = 0.05
@@ -134,8 +134,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    return docs.join(find_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item, unchanged; null texts stay."""
+    at = docs.columns.index("text")
+    for items in _blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(items)
+
+        def clean(rows: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
+            if not shared.value:
+                return rows
+            find = _finder(shared.value).find
+            return rows.filter(pa.array([not find(text.as_py() or "") for text in rows.column(at)], pa.bool_()))
+
+        docs = map_rows(docs, clean)
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -303,9 +303,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id."""
-    kept = similar_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of similar ones, that with the smallest id.
+
+    Rows with one id stay or go together. Rows without an id stay, as nothing
+    tells them apart.
+    """
+    kept = similar_documents(docs).filter("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

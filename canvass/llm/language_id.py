@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from canvass.llm.tables import documents
-from canvass.llm.texts import map_texts
+from canvass.llm.texts import map_rows, map_texts
 from canvass.llm.words import chunks, text_bytes
 
 #: The model is fitted on at most so many labelled documents of each language,
@@ -177,6 +177,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, run, "lang_pred string, score double, ambiguous boolean")
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the texts that are in no language, as they are null or have
+    no letter. ``lang`` becomes the predicted language where it was null."""
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(rows: pa.RecordBatch) -> pa.RecordBatch:
+        names = pa.array(shared.value.predict(rows.column(text).fill_null(""))[0], pa.string())
+        filled = pc.coalesce(rows.column(lang), names.cast(rows.schema.field(lang).type))
+        return rows.set_column(lang, rows.schema.field(lang), filled).filter(pc.not_equal(names, UNKNOWN))
+
+    return map_rows(docs, keep)
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold kept out of learning."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

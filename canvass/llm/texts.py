@@ -41,20 +41,30 @@ def map_texts(
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def rewrite_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``docs`` with every text replaced by what ``function`` makes of it and,
-    where there is such a column, ``n_chars`` counted anew. Null texts stay null."""
+def map_rows(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """``docs`` with a bounded batch of rows at a time replaced by what ``function``
+    makes of it. Rows are taken as they come, also those whose id is null or repeated."""
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in chunks(text_bytes(batch.column(at))[1], BATCH_BYTES):
-                part = batch.slice(first, last - first)
-                texts = part.column(at)
-                new = pc.if_else(texts.is_valid(), function(texts.fill_null("")), None)
-                yield part.set_column(at, batch.schema.field(at), new)
+                yield function(batch.slice(first, last - first))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def rewrite_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``docs`` with every text replaced by what ``function`` makes of it and,
+    where there is such a column, ``n_chars`` counted anew. Null texts stay null."""
+    at = docs.columns.index("text")
+
+    def rewrite(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = rows.column(at)
+        new = pc.if_else(texts.is_valid(), function(texts.fill_null("")), None)
+        return rows.set_column(at, rows.schema.field(at), new)
 
-    made = docs.mapInArrow(run, docs.schema)
+    made = map_rows(docs, rewrite)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         made = made.withColumn("n_chars", F.length("text").cast(kind))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from canvass.llm.byte_bpe import encode_and_decode, token_digests
 from canvass.llm.decontamination import drop_contaminated
 from canvass.llm.jaccard_join import keep_one_of_each
-from canvass.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from canvass.llm.language_id import fit_languages, keep_known_languages
 from canvass.llm.secret_scan import redact_secrets
 from canvass.llm.tables import tokenizer_path
 from canvass.session import work_path
@@ -22,9 +22,7 @@ from canvass.session import work_path
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts that are in no language, as they are null or have no letter.
     ``lang`` becomes the predicted language where it was null."""
-    found = identify_languages(docs, fit_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    kept = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return keep_known_languages(docs, fit_languages(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
