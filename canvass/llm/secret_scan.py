@@ -1,20 +1,21 @@
 """Secrets in texts, also where they are hidden under layers of encoding.
 
 Every text is scanned as it stands. Then a worklist unwraps what it holds: URL
-escapes, Unicode escapes, base64 and compressed data inside base64. Each layer
-found is scanned and unwrapped in turn until nothing new appears. Findings in a
-layer are reported by the span of the original text they come from.
+escapes, Unicode escapes, base64, UTF-16 and compressed data. Each layer found is
+scanned and unwrapped in turn until nothing new appears. Secrets are plain ASCII,
+so a decoded layer has one character for each byte and need not be text as a
+whole. Findings in a layer are reported by the span of the original text they
+come from.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,17 +37,26 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_CONTROLS = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
-#: A compressed layer that unpacks to more bytes is not read; the document's
-#: ``n_oversized`` tells how many there were.
-MAX_LAYER_BYTES = 64 << 20
+#: The shortest secret has so many characters, in UTF-16 with a zero byte between them.
+_READABLE = re.compile(r"[\t-\r -~]{16}|(?:[\t-\r -~]\x00){15}[\t-\r -~]")
+_WIDE = re.compile(r"(?:[\t-\r -~]\x00){15,}[\t-\r -~]")
+_PACKED = re.compile(r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 
-SPAN = "struct<kind:string,start:int,end:int,depth:int>"
+#: What a compressed layer unpacks to is read in pieces of about so many bytes; the
+#: document's ``n_oversized`` tells how many layers took more than one.
+PIECE_BYTES = 64 << 20
+
+#: Bytes at the end of a piece that the next one starts with, at least.
+OVERLAP_BYTES = 64 << 10
 
+#: Bytes that a base64 run, also a wrapped one, is made of.
+_RUN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=\\\r\n"
 
-class Oversized(Exception):
-    """A compressed layer is larger than MAX_LAYER_BYTES."""
+#: Compressed bytes unpacked at once. If the data is damaged, what came before stays.
+STEP_BYTES = 1 << 10
+
+SPAN = "struct<kind:string,start:int,end:int,depth:int>"
 
 
 def matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -62,145 +72,189 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *m.span()
 
 
+def _nothing() -> Iterator[bytes]:
+    return iter(())
+
+
 @dataclass(frozen=True)
 class Layer:
-    """A text and, unless it is the original, where each character comes from."""
+    """A text and, unless it is the original, where each character comes from.
+
+    All of an unpacked layer comes from one span, ``whole``. Its text may be only a
+    piece of it, with a number from 0; ``later`` reads what follows the piece."""
 
     text: str
-    starts: tuple[int, ...] | None = None
-    ends: tuple[int, ...] | None = None
+    starts: Sequence[int] | None = None
+    ends: Sequence[int] | None = None
     depth: int = 0
+    whole: tuple[int, int] | None = None
+    piece: int = 0
+    later: Callable[[], Iterator[bytes]] = _nothing
 
     def span(self, start: int, end: int) -> tuple[int, int]:
+        if self.whole is not None:
+            return self.whole
         if self.starts is None:
             return start, end
         return self.starts[start], self.ends[end - 1]
 
-    def part(self, text: str, spans: list[tuple[int, int]]) -> Layer:
+    def part(self, text: str, spans: Iterable[tuple[int, int]]) -> Layer:
         """A layer below this one, from the span in this one of each character."""
+        if self.whole is not None:
+            return Layer(text, depth=self.depth + 1, whole=self.whole)
         spans = [self.span(*s) for s in spans]
-        return Layer(text, tuple(s for s, _ in spans), tuple(e for _, e in spans), self.depth + 1)
+        return Layer(text, [s for s, _ in spans], [e for _, e in spans], self.depth + 1)
 
 
 def _url_characters(run: str) -> list[tuple[str, int]]:
-    """Characters of an escaped run, each with the length of its escape."""
-    decoded = bytes.fromhex(run.replace("%", "")).decode()
-    return [(c, 3 * len(c.encode())) for c in decoded]
+    """A character for each byte of an escaped run, with the length of its escape."""
+    return [(chr(b), 3) for b in bytes.fromhex(run.replace("%", ""))]
 
 
 def _unicode_characters(run: str) -> list[tuple[str, int]]:
-    made: list[tuple[str, int]] = []
-    for escape in re.findall(r"\\u\w{4}|\\U\w{8}|\\x\w{2}", run):
-        code = int(escape[2:], 16)
-        before = ord(made[-1][0]) if made else 0
-        if 0xDC00 <= code < 0xE000 and 0xD800 <= before < 0xDC00:
-            made[-1] = chr(0x10000 + ((before - 0xD800) << 10) + code - 0xDC00), 12
-        else:
-            made.append((chr(code), len(escape)))
-    if any("\ud800" <= c <= "\udfff" for c, _ in made):
-        raise ValueError("half a surrogate pair")
-    return made
+    escapes = re.findall(r"\\u\w{4}|\\U\w{8}|\\x\w{2}", run)
+    return [(chr(min(int(e[2:], 16), 0x10FFFF)), len(e)) for e in escapes]
 
 
 def _unescaped(layer: Layer, escapes: re.Pattern, characters) -> Iterator[Layer]:
-    """The whole layer with its escapes decoded; runs that stand for nothing stay."""
-    text: list[str] = []
-    spans: list[tuple[int, int]] = []
-    done, changed = 0, False
-    for m in escapes.finditer(layer.text):
-        try:
-            decoded = characters(m[0])
-        except ValueError:
-            continue
-        text.append(layer.text[done : m.start()])
-        spans += [(i, i + 1) for i in range(done, m.start())]
-        at = m.start()
-        for c, length in decoded:
-            text.append(c)
-            spans.append((at, at + length))
-            at += length
-        done, changed = m.end(), True
-    if changed:
-        text.append(layer.text[done:])
-        spans += [(i, i + 1) for i in range(done, len(layer.text))]
-        yield layer.part("".join(text), spans)
-
-
-def decompressed(data: bytes) -> bytes | None:
-    """What zlib, gzip, bzip2 or xz data unpacks to; None for other data."""
-    if data[:2] in (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda", b"\x1f\x8b"):
-        reader = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        made = reader.decompress(data, MAX_LAYER_BYTES + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    if len(made) > MAX_LAYER_BYTES:
-        raise Oversized
-    return made
-
-
-def _from_base64(layer: Layer, m: re.Match) -> Iterator[Layer]:
-    """The text under a base64 run, if it is text once decoded and unpacked."""
-    digits = m[0].rstrip("=")
-    if len(digits) % 4 == 1:
-        return
-    try:
-        data = base64.b64decode(digits.translate({45: 43, 95: 47}) + "=" * (-len(digits) % 4), validate=True)
-    except binascii.Error:
-        return
-    packed, seen = False, set()
-    while data not in seen and (inner := decompressed(data)) is not None:
-        seen.add(data)
-        data, packed = inner, True
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return
-    if not text or _CONTROLS.search(text):
+    """The whole layer with its escapes decoded."""
+    if not escapes.search(layer.text):
         return
-    if packed:
-        spans = [m.span()] * len(text)
-    else:
-        spans, byte = [], 0
-        for c in text:
-            after = byte + len(c.encode())
-            spans.append((m.start() + byte * 4 // 3, m.start() - (-after * 4 // 3)))
-            byte = after
-    yield layer.part(text, spans)
+
+    def spans() -> Iterator[tuple[int, int]]:
+        done = 0
+        for m in escapes.finditer(layer.text):
+            yield from ((i, i + 1) for i in range(done, m.start()))
+            at = m.start()
+            for _, length in characters(m[0]):
+                yield at, at + length
+                at += length
+            done = m.end()
+        yield from ((i, i + 1) for i in range(done, len(layer.text)))
+
+    yield layer.part(escapes.sub(lambda m: "".join(c for c, _ in characters(m[0])), layer.text), spans())
+
+
+def _narrowed(layer: Layer) -> Iterator[Layer]:
+    """Stretches of UTF-16, of either byte order, without their zero bytes."""
+    for m in _WIDE.finditer(layer.text):
+        yield layer.part(m[0][::2], ((i, i + 1) for i in range(m.start(), m.end(), 2)))
+
+
+def _from_base64(layer: Layer) -> Iterator[Layer]:
+    """What is under each base64 run, if any of it is readable or compressed."""
+    for m in _BASE64.finditer(layer.text):
+        digits = m[0].rstrip("=").translate({45: 43, 95: 47})
+        digits = digits[: len(digits) - (len(digits) % 4 == 1)]
+        text = binascii.a2b_base64(digits + "=" * (-len(digits) % 4)).decode("latin-1")
+        if _READABLE.search(text) or _PACKED.search(text):
+            spans = [(m.start() + b * 4 // 3, m.start() - (-(b + 1) * 4 // 3)) for b in range(len(text))]
+            yield layer.part(text, [*spans, m.span()])  # the last one, for the run with its padding
+
+
+def unpacked(data: Iterable[bytes]) -> Iterator[bytes]:
+    """What zlib, gzip, bzip2 or xz data unpacks to, as far as it is intact."""
+    reader = None
+    for block in data:
+        for at in range(0, len(block), STEP_BYTES):
+            step = block[at : at + STEP_BYTES]
+            if reader is None:
+                kinds = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
+                reader = kinds.get(step[:1], lambda: zlib.decompressobj(wbits=47))()
+            while True:
+                try:
+                    made = reader.decompress(step, OVERLAP_BYTES)
+                except (zlib.error, OSError, lzma.LZMAError):
+                    return
+                if made:
+                    yield made
+                if reader.eof:
+                    return
+                step = getattr(reader, "unconsumed_tail", b"")
+                if not step and len(made) < OVERLAP_BYTES:
+                    break
+
+
+def pieces(data: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
+    """``data`` in overlapping pieces, each with the place where it ends. A base64 run
+    that reaches the end of a piece is whole in the next one, up to half a piece."""
+    held, end, new = bytearray(), 0, False
+    for block in data:
+        held += block
+        end += len(block)
+        new = True
+        if len(held) >= PIECE_BYTES:
+            yield bytes(held), end
+            half = held[-(PIECE_BYTES // 2) :]
+            run = len(half) - len(half.rstrip(_RUN_BYTES))
+            del held[: len(held) - max(run, min(OVERLAP_BYTES, len(half)))]
+            new = False
+    if new:
+        yield bytes(held), end
+
+
+def _after(data: Iterable[bytes], place: int) -> Iterator[bytes]:
+    """``data`` from a place on."""
+    for block in data:
+        if place < len(block):
+            yield block[max(place, 0) :]
+        place -= len(block)
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """What compressed data anywhere in a decoded layer unpacks to, piece by piece."""
+    for m in _PACKED.finditer(layer.text):
+
+        def stored(start: int = m.start()) -> Iterator[bytes]:
+            for at in range(start, len(layer.text), OVERLAP_BYTES):
+                yield layer.text[at : at + OVERLAP_BYTES].encode("latin-1", "replace")
+            yield from layer.later()
+
+        whole = layer.whole or (layer.starts[m.start()], layer.ends[-1])
+        for number, (data, end) in enumerate(pieces(unpacked(stored()))):
+
+            def later(stored=stored, end=end) -> Iterator[bytes]:
+                return _after(unpacked(stored()), end)
+
+            yield Layer(data.decode("latin-1"), None, None, layer.depth + 1, whole, number, later)
+
+
+def _below(layer: Layer) -> Iterator[Layer]:
+    """The layers that a layer holds."""
+    if "%" in layer.text:
+        yield from _unescaped(layer, _URL, _url_characters)
+    if "\\" in layer.text:
+        yield from _unescaped(layer, _UNICODE, _unicode_characters)
+    if "\0" in layer.text:
+        yield from _narrowed(layer)
+    yield from _from_base64(layer)
+    if layer.depth:
+        yield from _unpacked(layer)
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int, int]], int]:
     """Kind, start, end and depth of every finding, by start and kind, and the
-    number of oversized layers. Depth 0 is the text itself; a span that several
-    layers show is listed once, with the least depth. Positions are code points.
+    number of layers read in several pieces. Depth 0 is the text itself; a span that
+    several layers show is listed once, with the least depth. Positions are code points.
     """
     found: dict[tuple[str, int, int], int] = {}
+    seen: dict[tuple, int] = {}
     oversized = 0
-    work, seen = [Layer(text)], {(text, 0, len(text))}
-    for layer in work:  # grows while it is read
+    work = [iter([Layer(text)])]  # one layer of each depth at a time, as they may be large
+    while work:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = hash(layer.text), len(layer.text), layer.span(0, len(layer.text))
+        if seen.get(key, layer.depth + 1) <= layer.depth:
+            continue
+        oversized += layer.piece == 1 and key not in seen
+        seen[key] = layer.depth
         for kind, start, end in matches(layer.text):
-            found.setdefault((kind, *layer.span(start, end)), layer.depth)
-        below: list[Layer] = []
-        if "%" in layer.text:
-            below += _unescaped(layer, _URL, _url_characters)
-        if "\\" in layer.text:
-            below += _unescaped(layer, _UNICODE, _unicode_characters)
-        for m in _BASE64.finditer(layer.text):
-            try:
-                below += _from_base64(layer, m)
-            except Oversized:
-                oversized += 1
-        for new in below:
-            key = (new.text, new.starts[0], new.ends[-1])
-            if key not in seen:
-                seen.add(key)
-                work.append(new)
+            span = kind, *layer.span(start, end)
+            found[span] = min(found.get(span, layer.depth), layer.depth)
+        work.append(_below(layer))
     order = sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
     return [(*f, found[f]) for f in order], oversized
 

@@ -2,10 +2,14 @@
 
 import base64
 import gzip
+import io
+import random
+import tarfile
 from urllib.parse import quote
 
 import pytest
 
+from canvass.llm import secret_scan
 from canvass.llm.secret_scan import find_secrets, redact_secrets, scan, secret_report
 
 SECRET = "password = abcdefghijklmn"
@@ -26,6 +30,38 @@ def test_secrets_under_layers_are_found_where_they_hide(hidden):
     assert 2 <= start < end <= 2 + len(hidden)
 
 
+def _archive(data: bytes) -> bytes:
+    made = io.BytesIO()
+    with tarfile.open(fileobj=made, mode="w:gz") as archive:
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(data)
+        archive.addfile(entry, io.BytesIO(data))
+    return made.getvalue()
+
+
+@pytest.mark.parametrize("data", [
+    _archive(SECRET.encode()),
+    SECRET.encode("utf-16"),
+    SECRET.encode("utf-16-be"),
+    b"\xff\x00" + SECRET.encode() + b"\x07",
+    gzip.compress(b"\x00" + gzip.compress(SECRET.encode())),
+])
+def test_secrets_in_layers_that_are_not_plain_text(data):
+    hidden = base64.b64encode(data).decode()
+    (kind, start, end, depth), *_ = scan(f"see {hidden} end")[0]
+    assert kind == "assign" and depth > 0 and 4 <= start < end <= 4 + len(hidden)
+    assert scan("".join(f"%{b:02x}" for b in data))[0]
+
+
+def test_large_layers_are_read_in_pieces(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 200_000)
+    noise = random.Random(1).randbytes(300_000)
+    for inner in (SECRET.encode(), gzip.compress(noise + SECRET.encode())):
+        hidden = base64.b64encode(gzip.compress(b"-" * 190_000 + inner + b"-" * 500_000)).decode()
+        found, oversized = scan(hidden)
+        assert [f[:3] for f in found] == [("assign", 0, len(hidden))] and oversized >= 1
+
+
 def test_what_shows_follows_the_patterns():
     text = 'Token:"0123456789abcdef" AKIA' + "A" * 14 + " AKIASHORT secret=short api_key = abcdefghijkl"
     assert scan(text)[0] == [("assign", 0, 23, 0), ("hex", 7, 23, 0), ("access", 25, 43, 0), ("assign", 67, 89, 0)]
