@@ -36,7 +36,14 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_DIGITS = "[A-Za-z0-9+/_-]"
+_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
+#: Base64 with the lines that follow, parted by line breaks or by escapes for them. A
+#: line that goes on with other words is not part of it.
+_BASE64 = re.compile(rf"""{_DIGITS}{{16,}}+(?:{_BREAK}{_DIGITS}++(?![ \t]*+[^\s"'`=\\<,;)}}\]]))*+={{0,2}}""")
+#: A first line that is shorter, as something else stands before it.
+_SHORT_LINE = re.compile(rf"{_DIGITS}+{_BREAK}\Z")
+_LINE = re.compile(rf"(?:\A|(?<=\n)|(?<=\\n))[ \t]*({_DIGITS}+)")
 
 #: The shortest secret has so many characters, in UTF-16 with a zero byte between them.
 _READABLE = re.compile(r"[\t-\r -~]{16}|(?:[\t-\r -~]\x00){15}[\t-\r -~]")
@@ -142,14 +149,26 @@ def _narrowed(layer: Layer) -> Iterator[Layer]:
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
-    """What is under each base64 run, if any of it is readable or compressed."""
+    """What is under each base64 run, if any of it is readable or compressed. Other
+    characters may stand right before the run, so it is read from each of its first four."""
     for m in _BASE64.finditer(layer.text):
-        digits = m[0].rstrip("=").translate({45: 43, 95: 47})
-        digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-        text = binascii.a2b_base64(digits + "=" * (-len(digits) % 4)).decode("latin-1")
-        if _READABLE.search(text) or _PACKED.search(text):
-            spans = [(m.start() + b * 4 // 3, m.start() - (-(b + 1) * 4 // 3)) for b in range(len(text))]
-            yield layer.part(text, [*spans, m.span()])  # the last one, for the run with its padding
+        short = _SHORT_LINE.search(layer.text, max(0, m.start() - 64), m.start())
+        first = short.start() if short else m.start()
+        lines = [(first + k.start(1), k[1]) for k in _LINE.finditer(layer.text[first : m.end()])]
+        digits = "".join(line for _, line in lines).translate({45: 43, 95: 47})
+
+        def spans(skipped: int, n: int) -> Iterator[tuple[int, int]]:
+            places = [at + k for at, line in lines for k in range(len(line))]
+            for byte in range(n):
+                yield places[skipped + byte * 4 // 3], places[skipped - (-(byte + 1) * 4 // 3) - 1] + 1
+            yield first, m.end()  # one more, for the run with its padding
+
+        for skipped in range(4):
+            own = digits[skipped:]
+            own = own[: len(own) - (len(own) % 4 == 1)]
+            text = binascii.a2b_base64(own + "=" * (-len(own) % 4)).decode("latin-1")
+            if _READABLE.search(text) or _PACKED.search(text):
+                yield layer.part(text, spans(skipped, len(text)))
 
 
 def unpacked(data: Iterable[bytes]) -> Iterator[bytes]:

@@ -53,6 +53,21 @@ def test_secrets_in_layers_that_are_not_plain_text(data):
     assert scan("".join(f"%{b:02x}" for b in data))[0]
 
 
+@pytest.mark.parametrize("around", ["{}", "key:\n  {}", "/var/data/{}", "a/{}", "ab/{}", "\\n{}", "Hello\n{}\nand more words"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_wrapped_base64_and_what_stands_before_it(around, pack):
+    wrapped = base64.encodebytes(pack(b"some words before it, " * 2 + SECRET.encode() + b" and after")).decode().strip()
+    for coded in (wrapped, wrapped.replace("\n", "\r\n"), wrapped.replace("\n", "\\n"), wrapped.replace("\n", "")):
+        text = around.format(coded)
+        found = scan(text)[0]
+        assert [f[0] for f in found] == ["assign"]
+        (_, start, end, _), at = found[0], text.index(coded)
+        assert at - 3 <= start < end <= at + len(coded)
+        if pack is bytes:
+            digits = text[start:end].replace("\r", "").replace("\\n", "").replace("\n", "")
+            assert len(SECRET) * 4 / 3 <= len(digits) <= len(SECRET) * 4 / 3 + 2
+
+
 def test_large_layers_are_read_in_pieces(monkeypatch):
     monkeypatch.setattr(secret_scan, "PIECE_BYTES", 200_000)
     noise = random.Random(1).randbytes(300_000)
