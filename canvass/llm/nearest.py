@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 #: Vectors in a shard, queries in a block and vectors in a leaf of a tree.
 SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 16_384, 2_048, 256
 
-#: Different vectors kept beyond those asked for, as their products may tie.
-SPARE = 11
+#: Different vectors kept beyond those asked for, as their products may tie. If even
+#: more do, the tree is searched again for all of them, for so many queries at a time.
+SPARE, TIED_QUERIES = 11, 256
 
 
 def usable(vector: Column) -> Column:
@@ -85,11 +86,24 @@ class VantagePointTree:
         below = (inner, distance[0], distance[half - 1]), (outer, distance[half], distance[-1])
         return Part(first, last, vantage, below)
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
+    def _scaled(self, queries: np.ndarray) -> np.ndarray:
+        return queries * (self.length / np.sqrt((queries**2).sum(1)))[:, None]
+
+    def _distance(self, products: np.ndarray) -> np.ndarray:
+        """Of scaled queries to points with these inner products."""
+        return np.sqrt(np.maximum(2 * self.length**2 - 2 * products, 0))
+
+    def _least(self, part: Part, scaled: np.ndarray) -> np.ndarray:
+        """The least possible distance of each query to the two parts below."""
+        to_vantage = self._distance(scaled @ part.vantage[:-1])
+        return np.stack([np.maximum(np.maximum(low - to_vantage, to_vantage - high), 0) for _, low, high in part.below])
+
+    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` distinct vectors nearest to every query (-1 where there are
-        fewer). A part is left out if ``factor`` times its least possible distance
-        exceeds that of the k-th vector found; with 1 nothing is missed."""
-        scaled = queries * (self.length / np.sqrt((queries**2).sum(1)))[:, None]
+        fewer) and their products with the scaled query. A part is left out if
+        ``factor`` times its least possible distance exceeds that of the k-th vector
+        found; with 1 nothing is missed."""
+        scaled = self._scaled(queries)
         best = np.full((len(queries), k), -np.inf)
         where = np.full((len(queries), k), -1)
 
@@ -107,23 +121,53 @@ class VantagePointTree:
                 best[active] = np.take_along_axis(both, top, 1)
                 where[active] = np.take_along_axis(names, top, 1)
                 return
-            to_vantage = np.sqrt(np.maximum(2 * self.length**2 - 2 * scaled[active] @ part.vantage[:-1], 0))
-            least = np.stack([np.maximum(np.maximum(low - to_vantage, to_vantage - high), 0) for _, low, high in part.below])
+            least = self._least(part, scaled[active])
             inner_first = least[0] <= least[1]
             for turn in (True, False):
                 for side, first_here in ((0, inner_first), (1, ~inner_first)):
                     mine = first_here == turn
-                    reach = np.sqrt(np.maximum(2 * self.length**2 - 2 * best[active, -1], 0))
-                    near = least[side] * factor <= reach * (1 + 1e-9) + 1e-9
+                    near = least[side] * factor <= self._distance(best[active, -1]) * (1 + 1e-9) + 1e-9
                     visit(part.below[side][0], active[mine & near])
 
         visit(self.root, np.arange(len(queries)))
+        return where, best
+
+    def search_tied(self, queries: np.ndarray, floor: np.ndarray, k: int, factor: float) -> np.ndarray:
+        """Of all distinct vectors whose product with the scaled query reaches its
+        ``floor``, the ``k`` with the largest inner product, ties to the smaller id."""
+        scaled, reach = self._scaled(queries), self._distance(floor) * (1 + 1e-9) + 1e-9
+        query, group, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        parts = [(self.root, np.arange(len(queries)))]
+        while parts:
+            part, active = parts.pop()
+            if part.vantage is not None:
+                near = self._least(part, scaled[active]) * factor <= reach[active]
+                parts += [(below, active[n]) for (below, _, _), n in zip(part.below, near) if n.any()]
+                continue
+            own = self._order[part.first : part.last]
+            q, v = np.nonzero(scaled[active] @ self.vectors[own].T >= floor[active, None])
+            q, v = active[q], own[v]
+            query, group = np.concatenate([query, q]), np.concatenate([group, v])
+            score = np.concatenate([score, inner_products(queries[q], self.vectors[v])])
+            order = np.lexsort((self.ids[self.begins[group]], -score, query))
+            query, group, score = query[order], group[order], score[order]
+            top = np.arange(len(query)) - np.searchsorted(query, query) < k
+            query, group, score = query[top], group[top], score[top]
+        where = np.full((len(queries), k), -1)
+        where[query, np.arange(len(query)) - np.searchsorted(query, query)] = group
         return where
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, ...]:
         """Query, id and inner product of the ``k`` rows nearest to each query, ties
         to the smaller id, the query's own row left out."""
-        found = self.search(queries, k + 1 + SPARE, factor)
+        found, products = self.search(queries, k + 1 + SPARE, factor)
+        # Vectors beyond those found may tie with the last one that counts.
+        floor = products[:, k] - 8 * queries.shape[1] * np.finfo(float).eps * self.length**2
+        tied = np.flatnonzero((found[:, -1] >= 0) & (products[:, -1] >= floor))
+        for at in range(0, len(tied), TIED_QUERIES):
+            some = tied[at : at + TIED_QUERIES]
+            found[some] = -1
+            found[some, : k + 1] = self.search_tied(queries[some], floor[some], k + 1, factor)
         query, column = np.nonzero(found >= 0)
         group = found[query, column]
         n = self.begins[group + 1] - self.begins[group]

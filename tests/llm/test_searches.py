@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm import decontamination, jaccard_join, license_scan
 from canvass.llm.graph import components
-from canvass.llm.nearest import nearest_neighbours
+from canvass.llm.nearest import VantagePointTree, nearest_neighbours
 
 
 def _groups(rows):
@@ -65,6 +65,18 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).isEmpty()
 
 
+def test_many_tied_neighbours_go_by_id():
+    random_ = np.random.default_rng(2)
+    vectors = np.unique(random_.integers(0, 2, (3000, 14)), axis=0)[1:].astype(float)
+    ids = random_.permutation(len(vectors))
+    tree = VantagePointTree(ids, vectors, 8)
+    query, found, _ = tree.nearest(ids[:300], vectors[:300], 7, 1.0)
+    for i, v in zip(ids[:300], vectors[:300]):
+        scores = vectors @ v
+        order = [x for x in np.lexsort((ids, -scores)) if ids[x] != i]
+        assert found[query == i].tolist() == ids[order[:7]].tolist()
+
+
 def test_benchmark_items_with_edits_are_found(spark, documents):
     item = "The quick brown fox jumps over the lazy dog while the band plays on in the town square."
     edited = item.replace("quick", "quik").replace("lazy", "lasy").replace("\n", " ")
