@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from canvass.llm.language_id import held_out
@@ -52,7 +53,7 @@ LEET = {
 FILLERS = ".-_*'~,/\\"
 
 _EDGE = ".,;:?!\"'()[]{}<>#%&*$@+-_=|/\\~`^…“”„‘’«»"
-_LEET_WORD = re.compile(r"(?=.*[a-z].*[a-z]|.*[a-z].)[a-z0-9@$!|+(€.\-_*'~,/\\]{3,}")
+_LEET_WORD = regex.compile(r"(?=.*\p{L}.)[\p{L}0-9@$!|+(€.\-_*'~,/\\]{3,}")
 _REPEATED = re.compile(r"(.)\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[^\S\n]\S){2,}(?!\S)")
 
@@ -82,7 +83,8 @@ def character_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             raw, offsets = text_bytes(batch["text"])
             for first, last in chunks(offsets):
-                s = np.pad(_SYMBOLS[raw[offsets[first] : offsets[last]]], 2)
+                data = raw[offsets[first] : offsets[last]]
+                s = np.pad(_SYMBOLS[data[data & 0xC0 != 0x80]], 2)  # one symbol for each character
                 total += np.bincount((s[:-2] * _LETTERS + s[1:-1]) * _LETTERS + s[2:], minlength=_LETTERS**3)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"trigram": seen, "n": total[seen]})

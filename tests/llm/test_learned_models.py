@@ -53,6 +53,15 @@ def test_disguised_words_are_restored():
     assert model.found("you i d 1 o t !") == {"idiot"} and model.found("") == set()
 
 
+def test_disguised_words_with_accents_are_restored(documents):
+    """The sentences are made up to train the character model."""
+    counts = toxicity.character_counts(documents([(1, "du blödmann was für ein müll " * 9), (2, "eres un estúpido y un imbécil " * 9)]))
+    assert counts[2, 12, 27] == 9 and counts[12, 27, 4] == 9 and counts[27, 27].sum() == 0
+    restorer = toxicity.Restorer.from_counts(counts)
+    written = ["blödm4nn", "bl.ö.d.m.a.n.n", "estúp1do", "1mbéc1l", "mü11", "für"]
+    assert [restorer.word(w) for w in written] == ["blödmann", "blödmann", "estúpido", "imbécil", "müll", "für"]
+
+
 def test_language_model_counts_and_order(documents):
     rows = [(0, "A b a"), (1, "a  B\nc"), (2, None), (3, ""), (4, "new b"), (5, "a b " * 500)]
     found = {r.doc_id: r for r in language_model.score_texts(documents(rows), F.col("doc_id") == 4).collect()}
