@@ -3,7 +3,7 @@
 An item of m characters may differ in k of them. Cut into k + 1 pieces, at
 least one piece of any such copy is intact, so exact hits of pieces (found by one
 automaton for all items) point to every copy. Myers' bit-parallel edit distance
-then verifies the text around a hit.
+then verifies the text around a hit. Short items count only word for word.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from canvass.llm.tables import documents
@@ -21,8 +22,12 @@ from canvass.llm.texts import map_rows, map_texts
 #: Edits that a copy may hold, as a share of the item's characters.
 ERROR_SHARE = 0.05
 
-#: Shorter items are no evidence: their words turn up by chance.
-MIN_ITEM_CHARS = 40
+#: Shorter items may hold no edits and must begin and end where words do, as
+#: something like them turns up by chance.
+MIN_EDITED_CHARS = 40
+
+#: Characters of words that are parted by spaces or punctuation.
+_WORD = regex.compile(r"[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]", regex.V1)
 
 #: Items are searched for in blocks of so many characters, each in a pass of its own.
 BLOCK_CHARS = 4 << 20
@@ -35,6 +40,11 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on from the character before a place to the one after."""
+    return 0 < at < len(text) and bool(_WORD.match(text[at - 1]) and _WORD.match(text[at]))
+
+
 def edit_distance(pattern: str, text: str) -> tuple[int, int]:
     """The least edit distance of ``pattern`` to any part of ``text`` and the end
     of the first such part."""
@@ -75,7 +85,7 @@ class ItemFinder:
 
     @staticmethod
     def budget(text: str) -> int:
-        return int(len(text) * ERROR_SHARE)
+        return int(len(text) * ERROR_SHARE) if len(text) >= MIN_EDITED_CHARS else 0
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """Item id and least distance of every item that the text holds."""
@@ -88,6 +98,10 @@ class ItemFinder:
                 if found.get(item) == 0:
                     continue
                 k, start = self.budget(pattern), at + 1 - end  # where an unshifted copy begins
+                if len(pattern) < MIN_EDITED_CHARS:
+                    if not inside_word(text, start) and not inside_word(text, at + 1):
+                        found[item] = 0
+                    continue
                 if (number, start) in tried:
                     continue
                 tried.add((number, start))
@@ -106,7 +120,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
     block, size = [], 0
     for item, text in benchmark.select("item_id", "text").dropna().distinct().toLocalIterator():
         text = normalized(text)
-        if len(text) >= MIN_ITEM_CHARS:
+        if text:
             block.append((item, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -118,7 +132,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` (edits), a row for every benchmark
     item that a document holds. Clean documents have no row, and neither have
-    null texts or items under MIN_ITEM_CHARS characters."""
+    null texts or items without a character."""
     result = None
     for items in _blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)

@@ -88,6 +88,17 @@ def test_benchmark_items_with_edits_are_found(spark, documents):
     assert decontamination.find_items(docs, items.limit(0)).isEmpty()
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, documents):
+    docs = documents([
+        (1, "Q: Who wrote\nHamlet? A:"), (2, "who wrote hamlets"), (3, "who wrote hamlet"), (4, "who wrote hamlet?"),
+        (5, "so who wrote omlet? 他问法国的首都是哪里呢"), (6, "awho wrote hamlet?"),
+    ])
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "who wrote Hamlet"), (3, "法国的首都是哪里"), (4, " ")], "item_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.find_items(docs, items).collect())
+    assert found == [(1, 1, 0), (1, 2, 0), (3, 2, 0), (4, 1, 0), (4, 2, 0), (5, 3, 0)]
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 6}
+
+
 def test_licences_are_found_inside_texts(documents):
     mit = next(text for name, text in license_scan.TEMPLATES if name == "MIT" and text.startswith("Permission"))
     docs = documents([
