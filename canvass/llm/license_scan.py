@@ -65,17 +65,20 @@ class LicenseFinder:
         return made
 
     def _compare(self, at: np.ndarray, grams: np.ndarray) -> list[dict]:
-        """The best passage for each licence among the template bigrams' places;
-        of licences that claim the same words, the one most like them."""
-        best: dict[str, dict] = {}
+        """The best passage for each licence among the template bigrams' places. Of
+        templates that claim the same words, the one counts that explains most of
+        them: a part that two licences share does not decide between them."""
+        best: list[tuple[int, dict]] = []
         places, grams = at.tolist(), grams.tolist()
         for name, template in self._templates:
+            top = {"dice": 0.0}
             size = template.total()
             longest = size * (2 - self._min) / self._min
             own = [(p, g) for p, g in zip(places, grams) if g in template]
-            if len(own) < size * self._min / (2 - self._min):
-                continue
-            for k, (start, _) in enumerate(own):
+            least = math.ceil(size * self._min / (2 - self._min) - 1e-9)  # bigrams shared by any match
+            for k, (start, _) in enumerate(own[: max(0, len(own) - least + 1)]):
+                if own[k + least - 1][0] - start + 1 > longest:
+                    continue
                 left, shared = dict(template), 0
                 for end, gram in own[k:]:
                     length = end - start + 1
@@ -85,14 +88,18 @@ class LicenseFinder:
                         left[gram] -= 1
                         shared += 1
                     dice = 2 * shared / (size + length)
-                    if dice >= self._min and dice > best.get(name, {"dice": 0})["dice"]:
-                        best[name] = {"license": name, "dice": dice, "first_word": start, "n_words": length + 1}
+                    if dice >= self._min and dice > top["dice"]:
+                        top = {"license": name, "dice": dice, "first_word": start, "n_words": length + 1}
+                        explained = 3 * shared - size - length  # shared bigrams less those of one side only
+            if top["dice"]:
+                best.append((explained, top))
         kept: list[dict] = []
-        for b in sorted(best.values(), key=lambda b: (-b["dice"], -b["n_words"], b["license"])):
+        for _, b in sorted(best, key=lambda b: (-b[0], -b[1]["dice"], b[1]["license"])):
             end = b["first_word"] + b["n_words"]
             if all(end <= k["first_word"] or b["first_word"] >= k["first_word"] + k["n_words"] for k in kept):
                 kept.append(b)
-        return sorted(kept, key=lambda b: b["license"])
+        named = {b["license"]: b for b in sorted(kept, key=lambda b: (b["dice"], b["n_words"]))}
+        return [named[name] for name in sorted(named)]
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:

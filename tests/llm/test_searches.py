@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from canvass.llm import decontamination, jaccard_join, license_scan
@@ -107,3 +108,20 @@ def test_licences_are_found_inside_texts(documents):
     ])
     found = {(r.doc_id, r.license) for r in license_scan.find_licenses(docs).collect()}
     assert found == {(1, "MIT"), (2, "MIT"), (5, "Apache-2.0")}
+
+
+def test_similar_licences_are_told_apart():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = next(text for name, text in reversed(license_scan.TEMPLATES) if name == "BSD-3-Clause")
+    texts = {
+        gnu.format("program", "General Public", "2"): "GPL-2.0-or-later",
+        gnu.format("program", "General Public", "3"): "GPL-3.0-or-later",
+        gnu.format("program", "Affero General Public", "3"): "AGPL-3.0-or-later",
+        gnu.format("library", "Lesser General Public", "2.1"): "LGPL-2.1-or-later",
+        bsd.replace("the copyright holder nor", "Example Company nor"): "BSD-3-Clause",
+        bsd[: bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE") :]: "BSD-2-Clause",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/": "EPL-2.0",
+    }
+    texts |= {text: name for name, text in license_scan.TEMPLATES}
+    found = license_scan.LicenseFinder(license_scan.TEMPLATES).find(pa.array([f"Some words. {text} More words." for text in texts]))
+    assert [[f["license"] for f in each] for each in found] == [[name] for name in texts.values()]
