@@ -90,6 +90,7 @@ class LanguageModel:
     code: np.ndarray  # languages x bits
     weights: np.ndarray  # bits x features
     trust: np.ndarray  # of each bit, 1 on average
+    surprise: np.ndarray  # languages x features, minus the logarithm of each one's share
 
     @classmethod
     def fit(cls, languages: list[str], counts: np.ndarray) -> LanguageModel:
@@ -102,7 +103,7 @@ class LanguageModel:
         weights = np.log(one) - np.log(zero)
         apart = ((one - zero) * weights).sum(1)  # mean evidence that a trigram gives
         trust = apart / apart.mean() if len(apart) and apart.mean() > 0 else np.ones(len(apart))
-        return cls(languages, code, weights.astype(np.float32), trust)
+        return cls(languages, code, weights.astype(np.float32), trust, -np.log(shares).astype(np.float32))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, its probability and whether it is ambiguous, for each text."""
@@ -128,6 +129,21 @@ class LanguageModel:
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
         return names, np.where(known, score, 0.0), ambiguous | ~np.array(known, bool)
 
+    def foreign(self, texts: pa.Array, names: list[str]) -> np.ndarray:
+        """Whether each text is in none of the languages: it has EVIDENCE trigrams, and
+        in the predicted language they are rarer than if all trigrams were equally
+        frequent. The codewords cannot tell, as chance finds bring any long text near
+        one of them. Shorter texts are never foreign."""
+        made = np.zeros(len(texts), bool)
+        number = {name: k for k, name in enumerate(self.languages)}
+        language = np.array([number.get(name, 0) for name in names], int)
+        for first, features, at in trigrams(texts) if self.languages else ():
+            n = np.diff(at)
+            total = np.zeros(len(features) + 1)
+            np.cumsum(self.surprise[np.repeat(language[first : first + len(n)], n), features], out=total[1:])
+            made[first : first + len(n)] = (n >= EVIDENCE) & (total[at[1:]] - total[at[:-1]] > n * np.log(FEATURES))
+        return made
+
 
 def fit_languages(labelled: DataFrame, per_language: int = LABELLED_PER_LANGUAGE) -> LanguageModel:
     """A model of the languages in ``lang``, from ``text`` and ``lang`` alone.
@@ -178,15 +194,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts that are in no language, as they are null or have
-    no letter. ``lang`` becomes the predicted language where it was null."""
+    """``docs`` without the texts that are in no learned language: null, without a
+    letter or foreign (see ``LanguageModel.foreign``). Short ambiguous texts stay.
+    ``lang`` becomes the predicted language where it was null."""
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(rows: pa.RecordBatch) -> pa.RecordBatch:
-        names = pa.array(shared.value.predict(rows.column(text).fill_null(""))[0], pa.string())
+        texts = rows.column(text).fill_null("")
+        predicted = shared.value.predict(texts)[0]
+        names = pa.array(predicted, pa.string())
+        known = pc.and_(pc.not_equal(names, UNKNOWN), pa.array(~shared.value.foreign(texts, predicted)))
         filled = pc.coalesce(rows.column(lang), names.cast(rows.schema.field(lang).type))
-        return rows.set_column(lang, rows.schema.field(lang), filled).filter(pc.not_equal(names, UNKNOWN))
+        return rows.set_column(lang, rows.schema.field(lang), filled).filter(known)
 
     return map_rows(docs, keep)
 

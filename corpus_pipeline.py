@@ -20,7 +20,7 @@ from canvass.session import work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts that are in no language, as they are null or have no letter.
+    """Drops texts that are in no language of the table, are null or have no letter.
     ``lang`` becomes the predicted language where it was null."""
     return keep_known_languages(docs, fit_languages(docs))
 

@@ -1,5 +1,7 @@
 """Steps that keep or drop whole rows, also where ids are null or repeated."""
 
+import os
+
 from canvass.llm import decontamination, jaccard_join, language_id
 
 ITEM = "The quick brown fox jumps over the lazy dog while the band plays on in the town square."
@@ -18,6 +20,19 @@ def test_rows_in_a_language_stay_once(documents):
     assert language_id.keep_known_languages(docs.limit(0), model).isEmpty()
 
 
+def test_long_texts_in_no_learned_language_go(spark, documents):
+    stored = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = language_id.fit_languages(stored)
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. "
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. "
+    english = "All human beings are born free and equal in dignity and rights. "
+    french = "Tous les êtres humains naissent libres et égaux en dignité et en droits. "
+    docs = documents([(1, polish * 9), (2, russian * 9), (3, "人人生而自由,在尊严和权利上一律平等。" * 9), (4, english * 9), (5, french * 9), (6, polish)])
+    kept = language_id.keep_known_languages(docs, model)
+    assert {r.doc_id for r in kept.collect()} == {4, 5, 6}
+    assert language_id.keep_known_languages(stored, model).count() == stored.count()
+
+
 def test_only_rows_with_a_benchmark_item_go(spark, documents):
     items = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
     docs = documents([(1, "clean"), (1, ITEM), (None, f"x {ITEM}"), (None, "also clean"), (2, None)])
