@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 
-from canvass.llm import centroid_clusters
+from canvass.llm import centroid_clusters, vector_codes
 
 
 def _rows(n, length, seed):
@@ -85,3 +85,59 @@ def test_only_expired_vectors_are_compared(spark):
     assert before == 500 and 0 < len(rows) < 100
     heaps.assign(vectors, centroids, moved)
     assert (heaps.clusters() == centroid_clusters.squared_distances(vectors, centroids).argmin(1)).all()
+
+
+def _codes(rows, parts, entries, rounds):
+    length = -(-max(len(v) for _, v, *_ in rows) // parts)
+    cut = {}
+    for i, v, *_ in rows:
+        whole = _whole(v) + [0] * (parts * length - len(v))
+        cut[i] = [whole[p * length : (p + 1) * length] for p in range(parts)]
+    books = [[cut[i][p] for i in sorted(cut)[:entries]] for p in range(parts)]
+
+    def nearest(part, book):
+        return min(range(len(book)), key=lambda e: (_squared(part, book[e]), e))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            own = {i: nearest(cut[i][p], book) for i in cut}
+            for e in range(len(book)):
+                members = [cut[i][p] for i in cut if own[i] == e]
+                if members:
+                    book[e] = [sum(column) // len(members) for column in zip(*members)]
+    code = {i: [nearest(part, book) for part, book in zip(cut[i], books)] for i in cut}
+    error = {i: sum(_squared(part, book[e]) for part, book, e in zip(cut[i], books, code[i])) for i in cut}
+    label = {i: label for i, _, label, _ in rows}
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    return sorted(
+        (i, "".join(f"{e:02x}" for e in code[i]), error[i], sum(error[j] for j in error if label[j] == label[i]), digest)
+        for i in cut
+    )
+
+
+def _found_codes(table, *arguments):
+    codes = vector_codes.with_label_errors(vector_codes.encode_vectors(table, *arguments))
+    return sorted(map(tuple, codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256").collect()))
+
+
+def test_codes_equal_a_plain_calculation(spark):
+    for length, parts in ((12, 4), (10, 4), (8, 1)):
+        rows, unusable = _rows(300, length, length)
+        unusable = [row for row in unusable if row[1] != []]
+        assert _found_codes(_table(spark, rows + unusable, "code"), parts, 20, 3) == _codes(rows, parts, 20, 3)
+
+
+def test_codes_of_few_short_and_no_vectors(spark):
+    rows = [(1, [0.5, -0.5, 2.0], None, "x"), (2, [0.25], 1, "x"), (3, [], None, "x")]
+    assert _found_codes(_table(spark, rows, "code"), 2, 256, 4) == _codes(rows, 2, 256, 4)
+    assert _found_codes(_table(spark, [(1, None, 1, "x")], "code")) == []
+    assert len(_found_codes(_table(spark, [(None, [1.0], 1, "x")] * 3, "code"))) == 3
+
+
+def test_nearest_entries_equal_a_full_comparison():
+    random = np.random.default_rng(7)
+    for length in (1, 3, 16, 21):
+        parts, entries = random.integers(-3, 4, (500, length)), random.integers(-3, 4, (70, length))
+        distances = ((parts[:, None] - entries[None]) ** 2).sum(2)
+        entry, distance = vector_codes.nearest_entries(parts, entries)
+        assert (entry == distances.argmin(1)).all() and (distance == distances.min(1)).all()
