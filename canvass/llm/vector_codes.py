@@ -22,8 +22,9 @@ from canvass.llm.fixed_point import finite, whole_numbers
 #: Parts of a vector, entries in the codebook of a part, and rounds of fitting.
 PARTS, ENTRIES, ROUNDS = 4, 256, 4
 
-#: Vectors compared at once, and coefficients added between two looks at who is left.
-BATCH_ROWS, STEP = 2_048, 4
+#: Vectors compared at once, percentage of coefficients that are added for all entries,
+#: and number of further ones added between two looks at which entries are left.
+BATCH_ROWS, COARSE, STEP = 256, 75, 2
 
 
 def sequency_transform(size: int) -> np.ndarray:
@@ -39,29 +40,30 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
     """For each row of ``parts`` the nearest row of ``entries``, ties to the first, and
     the squared distance to it."""
     size = 1 << max(0, parts.shape[1] - 1).bit_length()
-    transform = sequency_transform(size)[:, : parts.shape[1]].T  # the missing columns meet zeros
-    x, c = parts @ transform, entries @ transform
-
-    def difference(rows: np.ndarray | slice, names: np.ndarray | slice, first: int, last: int) -> np.ndarray:
-        return sum((x[rows, k] - c[names, k]) ** 2 for k in range(first, last))
-
-    first = min(STEP, size)
-    scores = sum((x[:, None, k] - c[None, :, k]) ** 2 for k in range(first))
+    transform = sequency_transform(size)[:, : parts.shape[1]]  # the missing columns meet zeros
+    x, c = transform @ parts.T, transform @ entries.T  # a row for each coefficient
+    if ((np.abs(x).max(1) + np.abs(c).max(1)) ** 2).sum() < 1 << 31:
+        x, c = x.astype(np.int32), c.astype(np.int32)  # no sum can be larger than this one
+    coarse = -(-size * COARSE // 100)
+    scores = np.zeros((len(parts), len(entries)), x.dtype)
+    for k in range(coarse):
+        difference = x[k][:, None] - c[k]
+        difference *= difference
+        scores += difference
     # The whole distance to any entry bounds that to the nearest one.
-    everyone, likely = np.arange(len(x)), scores.argmin(1)
-    bound = scores[everyone, likely] + difference(everyone, likely, first, size)
-    row, entry = np.nonzero(scores <= bound[:, None])
-    score = scores[row, entry]
-    for k in range(first, size, STEP):
-        score = score + difference(row, entry, k, min(k + STEP, size))
-        near = score <= bound[row]
-        row, entry, score = row[near], entry[near], score[near]
-    # Rows come in order, and the entries of each row as well.
-    begins = np.searchsorted(row, everyone)
-    least = np.minimum.reduceat(score, begins)
-    best = np.flatnonzero(score == least[row])
-    best = best[np.searchsorted(row[best], everyone)]
-    return entry[best], least // size
+    everyone, likely = np.arange(len(parts)), scores.argmin(1)
+    bound = scores[everyone, likely] + ((x[coarse:] - c[coarse:, likely]) ** 2).sum(0)
+    left = np.flatnonzero(scores <= bound[:, None])
+    score, (part, entry) = scores.ravel()[left], np.divmod(left, len(entries))
+    for k in range(coarse, size):
+        score += (x[k][part] - c[k][entry]) ** 2
+        if k % STEP == 0 or k == size - 1:
+            near = score <= bound[part]
+            part, entry, score = part[near], entry[near], score[near]
+    # Parts come in order, and the entries left for each of them as well.
+    least = np.minimum.reduceat(score, np.searchsorted(part, everyone)).astype(np.int64)
+    best = np.flatnonzero(score == least[part])
+    return entry[best[np.searchsorted(part[best], everyone)]], least // size
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
