@@ -14,11 +14,12 @@ A set is known by a 64-bit fingerprint, so equal sets are one from the start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from canvass.llm.graph import components
 from canvass.llm.tables import documents
@@ -36,8 +37,13 @@ BAND_GROWTH, SPARE_SEGMENTS = 1.6, 0.25
 #: candidate pair; common segments only count against their sets.
 COMMON = 16
 
-#: Segment keys handled together, and sets compared in one piece.
-BUCKET_KEYS, BLOCK_SETS = 500_000, 512
+#: Segment keys handled together, sets compared in one piece, and shingles of all sets
+#: to a task that handles their names, links and candidates.
+BUCKET_KEYS, BLOCK_SETS, TASK_SHINGLES = 500_000, 512, 1_000_000
+
+#: In clusters of more than a block, sets are parted by size. Similar ones are in the
+#: same span or in the next, as spans grow by more than 100 / MIN_PERCENT.
+SPAN_GROWTH, WHOLE_CLUSTER = 1.3, -1
 
 _ORDER = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(3, 3 + SHINGLE_WORDS)]
 
@@ -207,15 +213,16 @@ def _rarest_in_common(sets: DataFrame) -> DataFrame:
     return rare.join(first, "token").filter("a < name").select("a", F.col("name").alias("b")).distinct()
 
 
-def _candidates(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links between sets that may be similar, and the shingles of those sets."""
-    total = classes.agg(F.sum("size")).first()[0] or 0
+def _candidates(docs: DataFrame, classes: DataFrame, total: int, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Links between sets that may be similar, and the shingles of those sets. All
+    sets together have ``total`` shingles."""
     found = (
         _segments(docs, max(1, int(total * 0.55 / BUCKET_KEYS)))
         .groupBy("bucket")
         .applyInArrow(_agreements, "a bigint, b bigint, band bigint, agree_a bigint, agree_b bigint")
         .groupBy("a", "b", "band")
         .agg(F.count("*").alias("n"), F.max("agree_a").alias("agree_a"), F.max("agree_b").alias("agree_b"))
+        .coalesce(tasks)
         .checkpoint()
     )
     common = found.filter("b is null").select(F.col("a").alias("name"), "band", F.col("n").alias("common"), F.col("agree_a").alias("agree"))
@@ -225,7 +232,7 @@ def _candidates(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFra
         own = common.select(F.col("name").alias(side), "band", F.col("common").alias(f"common_{side}"))
         pairs = pairs.join(own, [side, "band"], "left")
     enough = [F.col("n") >= F.col(f"agree_{s}") - F.coalesce(f"common_{s}", F.lit(0)) for s in "ab"]
-    pairs = pairs.filter(enough[0] & enough[1]).select("a", "b").distinct().checkpoint()
+    pairs = pairs.filter(enough[0] & enough[1]).select("a", "b").distinct().coalesce(tasks).checkpoint()
 
     wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).union(hard).distinct()
     chosen = classes.join(wanted, "name").select(F.col("first").alias("doc_id"))
@@ -235,7 +242,7 @@ def _candidates(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFra
         return [pa.array(map(fingerprint, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
-    sets = map_texts(texts, read, "name bigint, shingles binary").select("name", "shingles").checkpoint()
+    sets = map_texts(texts, read, "name bigint, shingles binary").select("name", "shingles").coalesce(tasks).checkpoint()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,30 +254,28 @@ def _candidates(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFra
     return pairs.union(_rarest_in_common(lists)), sets
 
 
-def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that connect exactly the similar sets. Every cluster of candidates is
-    compared in blocks of sets of like size, every two blocks together."""
-    clusters = components(candidates)
-    by_size = Window.partitionBy("cluster").orderBy("size", "name")
-    placed = (
-        clusters.select(F.col("node").alias("name"), F.col("component").alias("cluster"))
-        .join(sets.select("name", (F.length("shingles") / 8).cast("long").alias("size")), "name")
-        .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_SETS))
-    )
-    blocks = placed.groupBy("cluster", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    other = blocks.select("cluster", F.col("block").alias("upper"), F.col("least").alias("upper_least"))
-    pairs = (
-        blocks.join(other, "cluster")
-        .filter((F.col("upper") >= F.col("block")) & (F.col("upper_least") * MIN_PERCENT <= F.col("most") * 100))
-        .select("cluster", "block", "upper")
-    )
+def _compared(placed: DataFrame, sets: DataFrame, chosen: Column, tasks: int) -> DataFrame:
+    """Links between similar sets of ``placed`` (``name``, ``cluster``, ``span``,
+    ``apart``). Sets alike in all but their name form blocks, and those pairs of
+    blocks are compared for which ``chosen`` holds."""
+    kind = ["cluster", "span", "apart"]
+    pieces = placed.groupBy(kind).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("pieces"))
+    blocks = pieces.select("cluster", F.explode(F.expr("sequence(0, pieces - 1)")).alias("piece"), "span", "apart")
+    low, high = (blocks.select("cluster", F.struct("span", "apart", "piece").alias(side)) for side in ("low", "high"))
+    near = (F.col("low") <= F.col("high")) & (F.col("high.span") - F.col("low.span") <= 1)
     # A block's sets go to each of its pairs; small clusters share a task.
-    task = F.when(F.col("upper") + F.col("block") > 0, F.xxhash64("cluster", "block", "upper")).otherwise(
-        F.pmod(F.xxhash64("cluster"), F.lit(256))
+    alone = (F.col("low") == F.col("high")) & (F.col("low.span") == WHOLE_CLUSTER)
+    task = F.when(alone, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.xxhash64("cluster", "low", "high"))
+    members = (
+        low.join(high, "cluster")
+        .filter(near & chosen)
+        .select("cluster", task.alias("task"), F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+        .select("cluster", "task", "block.*")
     )
-    members = pairs.select("cluster", task.alias("task"), F.explode(F.array_distinct(F.array("block", "upper"))).alias("block"))
     return (
-        placed.join(members, ["cluster", "block"])
+        placed.join(pieces, kind)
+        .select("name", *kind, F.pmod(F.xxhash64("name"), "pieces").alias("piece"))
+        .join(members, [*kind, "piece"])
         .join(sets, "name")
         .select("task", "cluster", "name", "shingles")
         .groupBy("task")
@@ -278,6 +283,38 @@ def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _verified(candidates: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+    """Links that connect exactly the similar sets.
+
+    Clusters of up to BLOCK_SETS candidates are compared as a whole. In larger ones,
+    every block is first compared with itself and with the first block of like size.
+    That connects most sets of a large group of near copies. What is then still apart
+    from the largest connected part is compared with everything, so the work grows
+    with the square of a cluster only if its sets are not similar.
+    """
+    clusters = components(candidates).select(F.col("node").alias("name"), F.col("component").alias("cluster"))
+    large = clusters.groupBy("cluster").count().filter(F.col("count") > BLOCK_SETS).select("cluster", F.lit(True).alias("large"))
+    span = F.floor(F.log(F.length("shingles") / 8) / math.log(SPAN_GROWTH))
+    placed = (
+        clusters.join(large, "cluster", "left")
+        .join(sets, "name")
+        .select("name", "cluster", F.when(F.col("large"), span).otherwise(WHOLE_CLUSTER).alias("span"), F.lit(False).alias("apart"))
+        .coalesce(tasks)
+        .checkpoint()
+    )
+    first = (F.col("low") == F.col("high")) | (F.least("low.piece", "high.piece") == 0)
+    links = _compared(placed, sets, first, tasks).coalesce(tasks).checkpoint()
+
+    parts = (
+        placed.filter(F.col("span") != WHOLE_CLUSTER)
+        .join(components(links), F.col("name") == F.col("node"), "left")
+        .select("name", "cluster", "span", F.coalesce("component", "name").alias("part"))
+    )
+    largest = parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", "count").alias("largest"))
+    apart = parts.join(largest, "cluster").select("name", "cluster", "span", (F.col("part") != F.col("largest")).alias("apart"))
+    return links.union(_compared(apart, sets, F.col("low.apart") | F.col("high.apart"), tasks))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` (distinct) and ``component_id``, the smallest id
     that links reach, for every document.
@@ -291,7 +328,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     described = map_texts(docs, describe, "n_shingles bigint, name bigint").checkpoint()
     classes = described.filter("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("size"))
-    groups = components(_verified(*_candidates(docs, classes)))
+    total = classes.agg(F.sum("size")).first()[0] or 0
+    tasks = 1 + total // TASK_SHINGLES
+    groups = components(_verified(*_candidates(docs, classes, total, tasks), tasks))
     first = (
         classes.join(groups, F.col("node") == F.col("name"), "left")
         .select("name", "first", F.coalesce("component", "name").alias("group"))

@@ -46,9 +46,41 @@ def test_jaccard_join_of_an_empty_table(documents):
     assert jaccard_join.similar_documents(documents([])).isEmpty()
 
 
+def test_large_clusters_are_compared_in_blocks(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 5_000)
+    random.seed(8)
+    shared = [f"s{k}" for k in range(40)]
+    rows = []
+    for family in range(4):  # parts of one cluster of candidates, as all hold the shared words
+        base = [f"w{family}.{k}" for k in range(70 + 25 * family)]
+        for copy in range(45):
+            own = base[: len(base) - copy // 3]
+            for _ in range(random.randrange(3)):
+                own[random.randrange(len(own))] = f"e{random.randrange(9999)}"
+            rows.append((len(rows), " ".join(own + shared)))
+    found = jaccard_join.similar_documents(documents(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows)
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    assert {r.component for r in components(links).collect()} == {0}
+    for links_a_task in (1000, 50):
+        assert {r.component for r in components(links, links_a_task).collect()} == {0}
+
+
+def test_components_of_random_links(spark):
+    random.seed(6)
+    links = [(random.randrange(400), random.randrange(400)) for _ in range(230)]
+    lowest = {node: node for link in links for node in link}
+    for _ in lowest:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    table = spark.createDataFrame(links, "a long, b long").repartition(6)
+    for links_a_task in (1000, 40):
+        found = components(table, links_a_task).collect()
+        assert len(found) == len(lowest) and {r.node: r.component for r in found} == lowest
+    assert components(table.limit(0)).isEmpty()
 
 
 def test_nearest_neighbours_equal_brute_force(spark):
