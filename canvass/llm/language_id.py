@@ -145,18 +145,33 @@ class LanguageModel:
         return made
 
 
+def pick_labelled(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``lang`` and ``doc_id`` of the ``per_language`` rows of each language whose ids
+    have the smallest hashes. Rows are ranked only below a hash that somewhat more
+    than these reach, so a frequent language does not meet in one task."""
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5  # from 0 to 1
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    wanted, by_hash = 1.25 * per_language, Window.partitionBy("lang").orderBy("place", "doc_id")
+    while True:
+        picked = (
+            labelled.select("doc_id", "lang", place.alias("place"))
+            .join(F.broadcast(sizes), "lang")
+            .filter(F.col("place") * F.col("n") <= wanted)
+            .withColumn("rank", F.row_number().over(by_hash))
+            .filter(F.col("rank") <= per_language)
+            .select("lang", "doc_id")
+        )
+        found = picked.groupBy("lang").agg(F.count("*").alias("found"))
+        if sizes.join(found, "lang", "left").filter(F.coalesce("found", F.lit(0)) < F.least("n", F.lit(per_language))).isEmpty():
+            return picked
+        wanted *= 4
+
+
 def fit_languages(labelled: DataFrame, per_language: int = LABELLED_PER_LANGUAGE) -> LanguageModel:
     """A model of the languages in ``lang``, from ``text`` and ``lang`` alone.
     Rows without a language are left out; ``doc_id`` only picks the sample."""
     labelled = labelled.filter("lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        labelled.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= per_language)
-        .select("doc_id")
-        .distinct()
-    )
+    picked = pick_labelled(labelled, per_language).select("doc_id").distinct()
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

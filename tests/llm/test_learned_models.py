@@ -28,6 +28,14 @@ def test_languages_of_odd_rows(documents):
     assert {r.lang_pred for r in language_id.identify_languages(rows, unlearned).collect()} == {"und"}
 
 
+def test_labelled_documents_are_those_with_the_smallest_hashes(spark):
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, "rare").otherwise("frequent").alias("lang"))
+    for wanted in (7, 300):
+        found = {tuple(r) for r in language_id.pick_labelled(rows, wanted).collect()}
+        ranked = rows.orderBy(F.xxhash64("doc_id")).collect()
+        assert found == {(lang, i) for lang in ("rare", "frequent") for i in [r.doc_id for r in ranked if r.lang == lang][:wanted]}
+
+
 def test_codewords_differ():
     for n in (2, 3, 6, 7, 40):
         code = language_id.codewords(n)
