@@ -25,8 +25,9 @@ from canvass.llm.texts import map_texts
 #: How the byte-level vocabularies cut texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct text pieces whose tokens a task remembers before it starts anew.
-REMEMBERED_PIECES = 400_000
+#: Distinct text pieces whose tokens a task remembers before it starts anew, and bytes
+#: of text encoded at once.
+REMEMBERED_PIECES, BATCH_BYTES = 200_000, 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -105,7 +106,7 @@ def encode_and_decode(docs: DataFrame, ranks_file: str) -> DataFrame:
         ids = [codec.encode(text) for text in texts.to_pylist()]
         return [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())]
 
-    return map_texts(docs, run, "ids binary, decoded binary")
+    return map_texts(docs, run, "ids binary, decoded binary", BATCH_BYTES)
 
 
 def token_digests(encoded: DataFrame, *more: Column) -> DataFrame:

@@ -312,7 +312,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
     )
     largest = parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", "count").alias("largest"))
     apart = parts.join(largest, "cluster").select("name", "cluster", "span", (F.col("part") != F.col("largest")).alias("apart"))
-    return links.union(_compared(apart, sets, F.col("low.apart") | F.col("high.apart"), tasks))
+    return links.union(_compared(apart, sets, F.col("low.apart") | F.col("high.apart"), tasks).coalesce(tasks).checkpoint())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
