@@ -12,19 +12,21 @@ used to report model quality.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.functions import answered, leading_integer, leading_number, percent, tokens, whole_number
 from canvass.operators.current import current_rows
-from canvass.session import cut_lineage
+from canvass.session import cut_lineage, work_path
 from canvass.sources.schema import HAVE_WORKED_WITH_COLUMNS
 
 SINGLE_CHOICE = [
@@ -107,6 +109,15 @@ def feature_stages(exclude: tuple[str, ...] = ()) -> list:
     return stages
 
 
+def stored_model(model: PipelineModel, path: str | None, spark: SparkSession) -> PipelineModel:
+    """Save ``model`` to ``path``, or to a new folder under the checkpoint folder, and
+    load it again. A freshly fitted model holds its training summary and through it the
+    session, which Spark cannot send to tasks once anything observes a query."""
+    path = path or work_path(spark, f"model-{uuid.uuid4().hex}")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def _auc(scored: DataFrame) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
     return ev.evaluate(scored)
@@ -121,12 +132,10 @@ def train_jobsat_classifier(responses: DataFrame, model_path: str | None = None)
     data = answer_features(cur.withColumn("label", F.when(js.isNotNull(), (js >= 8).cast("double"))))
     train = data.filter(F.col("label").isNotNull() & ~held_out())
     pipeline = Pipeline(stages=feature_stages() + [LogisticRegression(regParam=0.01, maxIter=50)])
-    model = pipeline.fit(train)
+    model = stored_model(pipeline.fit(train), model_path, responses.sparkSession)
     scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
     test = scored.filter(F.col("label").isNotNull() & held_out())
     auc = _auc(test.select("score", "label"))
-    if model_path:
-        model.write().overwrite().save(model_path)
     return scored.select("response_id", "score"), auc, model
 
 
@@ -140,7 +149,7 @@ def train_pay_model(responses: DataFrame, model_path: str | None = None):
     data = answer_features(cur.withColumn("label", labelled))
     train = data.filter(F.col("label").isNotNull() & ~held_out())
     pipeline = Pipeline(stages=feature_stages() + [LinearRegression(regParam=0.05, elasticNetParam=0.0, maxIter=50)])
-    model = pipeline.fit(train)
+    model = stored_model(pipeline.fit(train), model_path, responses.sparkSession)
     pred = model.transform(data)
     test = pred.filter(F.col("label").isNotNull() & held_out())
     stats = test.agg(
@@ -150,8 +159,6 @@ def train_pay_model(responses: DataFrame, model_path: str | None = None):
     ).first()
     tot = test.agg(F.sum((F.col("label") - F.lit(stats["mean"])) ** 2).alias("tot")).first()["tot"]
     r2 = 1.0 - stats["res"] / tot if tot else float("nan")
-    if model_path:
-        model.write().overwrite().save(model_path)
     return pred.select("response_id", F.exp("prediction").alias("predicted_usd")), r2, model
 
 
@@ -177,12 +184,10 @@ def segment_respondents(
             KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(data)
+    model = stored_model(pipeline.fit(data), model_path, responses.sparkSession)
     members = model.transform(data).select(
         "response_id", *keep, F.col("segment").cast("int").alias("segment"), "items"
     )
-    if model_path:
-        model.write().overwrite().save(model_path)
     return members.select("response_id", *keep, "segment"), describe_segments(members), model
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from canvass.operators.current import current_rows
@@ -16,6 +17,9 @@ def _responses(spark):
 
 def test_jobsat_classifier_quality_and_coverage(spark):
     df = _responses(spark)
+    seen = Observation()  # an observed query earlier in the session must not matter
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).count()
+    assert seen.get["rows"] > 0
     scores, auc, _ = models.train_jobsat_classifier(df)
     assert auc >= 0.62
     assert scores.count() == current_rows(df).count()
