@@ -15,7 +15,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.plans import associations, baskets, job_points, models, pay, profiles, release, reports, segments, tables_jobs, waves
+from canvass.plans import (
+    associations,
+    baskets,
+    experience,
+    job_points,
+    models,
+    pay,
+    pay_ranges as usual_pay,
+    pay_ranking,
+    profiles,
+    recommendations,
+    release,
+    reports,
+    segments,
+    tables_jobs,
+    waves,
+)
 from canvass import session
 from canvass.sources import csv_files, tables
 from canvass.sources.schema import ANSWER_COLUMNS, ANSWERS_SCHEMA, EXPORT_SCHEMA
@@ -228,6 +244,40 @@ def pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder + "/predictions")
 
 
+def language_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend five languages to every current respondent; save the model's weights
+    and its held-out quality beside that of the languages most wanted."""
+    folder = output_folder(spark, "language_recommendations", data_dir)
+    found, model, quality = recommendations.recommend_languages(tables.responses(spark, data_dir))
+    tables.write_table(model.table(spark), folder + "/model")
+    tables.write_table(spark.createDataFrame([tuple(quality.values())], "held_out double, most_wanted double"), folder + "/quality")
+    tables.write_table(found, folder + "/recommendations")
+    return spark.read.parquet(folder + "/recommendations")
+
+
+def fill_in_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every current respondent's professional experience, answered or filled in,
+    and the held-out error beside that of the age medians; return the former."""
+    folder = output_folder(spark, "fill_in_experience", data_dir)
+    filled, quality = experience.fill_in_experience(tables.responses(spark, data_dir))
+    tables.write_table(quality, folder + "/quality")
+    tables.write_table(filled, folder + "/experience")
+    return spark.read.parquet(folder + "/experience")
+
+
+def pay_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the usual pay for every country, role and experience as a lookup table,
+    with the model and its held-out quality beside it; return the table."""
+    folder = output_folder(spark, "pay_ranges", data_dir)
+    ranges, quality = usual_pay.pay_ranges(tables.responses(spark, data_dir), folder + "/model")
+    tables.write_table(quality, folder + "/quality")
+    tables.write_table(ranges, folder + "/ranges")
+    return spark.read.parquet(folder + "/ranges")
+
+
+country_pay_ranking = over_responses(pay_ranking.country_pay_ranking)
+
+
 def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster current respondents by the technologies they use; save the
     model and memberships and return one descriptive row per segment."""

@@ -134,3 +134,41 @@ def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
     r = right.select(*[F.col(c).alias(f"_j_{c}") for c in by], *[c for c in right.columns if c not in by])
     on = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_j_{c}"]) for c in by])
     return left.join(r, on, how).drop(*[f"_j_{c}" for c in by])
+
+
+def values_at_places(df: DataFrame, by: Sequence[str], value: Column, places: Callable[[Column], Column]) -> DataFrame:
+    """Exact order statistics per group: ``by...``, ``n`` (rows with a value) and
+    ``values``, those at the given places of the group's values in ascending order.
+
+    ``places`` makes an array of places (from 1) of the group's ``n``. A place that is
+    NULL or that the group doesn't have gives NULL. Like :func:`exact_median`, this
+    sorts only the values of the buckets that hold the places.
+    """
+    by = list(by)
+    hist = (
+        df.select(*by, value.cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .groupBy(*by, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_b", numeric_bucket(F.col("_v")))
+    )
+    group = Window.partitionBy(*by)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    wanted = (
+        hist.groupBy(*by, "_b")
+        .agg(F.sum("_c").alias("_bc"))
+        .withColumn("n", F.sum("_bc").over(group))
+        .withColumn("_before", F.sum("_bc").over(group.orderBy("_b").rowsBetween(*so_far)) - F.col("_bc"))
+        .select(*by, "_b", "_bc", "n", "_before", F.posexplode(places(F.col("n"))).alias("_i", "_place"))
+    )
+    # A place that no bucket holds still needs its row, so each group's first bucket keeps it.
+    held = (F.col("_place") > F.col("_before")) & (F.col("_place") <= F.col("_before") + F.col("_bc"))
+    nowhere = (F.col("_before") == 0) & (F.col("_place").isNull() | ~F.col("_place").between(1, F.col("n")))
+    wanted = wanted.filter(held | nowhere).select(*by, "_b", "n", "_i", (F.col("_place") - F.col("_before")).alias("_place"))
+    # Several places may lie in one bucket; each ranks the bucket's values by itself.
+    inside = Window.partitionBy(*by, "_b", "_i").orderBy("_v").rowsBetween(*so_far)
+    ranked = join_on_groups(hist, wanted, [*by, "_b"], "inner").withColumn("_upto", F.sum("_c").over(inside))
+    hit = (F.col("_place") <= F.col("_upto")) & (F.col("_place") > F.col("_upto") - F.col("_c"))
+    found = ranked.groupBy(*by, "n", "_i").agg(F.max(F.when(hit, F.col("_v"))).alias("_v"))
+    in_order = F.array_sort(F.collect_list(F.struct("_i", "_v")))
+    return found.groupBy(*by, "n").agg(F.transform(in_order, lambda x: x["_v"]).alias("values"))
