@@ -33,6 +33,7 @@ from canvass.plans import (
     waves,
 )
 from canvass import session
+from canvass.operators import history
 from canvass.sources import csv_files, tables
 from canvass.sources.schema import ANSWER_COLUMNS, ANSWERS_SCHEMA, EXPORT_SCHEMA
 
@@ -255,6 +256,13 @@ def language_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder + "/recommendations")
 
 
+def respondent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every respondent's answers with the time they were valid, and return them."""
+    folder = output_folder(spark, "respondent_history", data_dir)
+    tables.write_table(history.respondent_history(tables.responses(spark, data_dir)), folder + "/history")
+    return spark.read.parquet(folder + "/history")
+
+
 def fill_in_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every current respondent's professional experience, answered or filled in,
     and the held-out error beside that of the age medians; return the former."""
