@@ -183,9 +183,9 @@ class VantagePointTree:
         return query_ids[query[top]], self.ids[row[top]], score[top]
 
 
-def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> np.ndarray:
     flat = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in getattr(vectors, "chunks", [vectors])])
-    return flat.reshape(len(vectors), -1).astype(np.float64)
+    return flat.reshape(len(vectors), -1).astype(kind)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, factor: float = 1.0) -> DataFrame:
@@ -202,33 +202,42 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, factor:
 
     def build(table: pa.Table) -> pa.Table:
         tree = VantagePointTree(table["vec_id"].to_numpy(), _matrix(table["embedding"]), k + 1)
-        return pa.table({"shard": [table["shard"][0].as_py()], "tree": [pickle.dumps(tree)]})
+        return pa.table({"shard": [table["shard"][0].as_py()], "packed": [pickle.dumps(tree)]})
 
     def pack(table: pa.Table) -> pa.Table:
-        packed = pickle.dumps((table["vec_id"].to_numpy(), _matrix(table["embedding"])))
-        return pa.table({"block": [table["block"][0].as_py()], "queries": [packed]})
+        queries = table["vec_id"].to_numpy(), _matrix(table["embedding"], table["embedding"].type.value_type.to_pandas_dtype())
+        return pa.table({"block": [table["block"][0].as_py()], "packed": [pickle.dumps(queries)]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each tree is followed by all blocks of queries for its shard."""
+        shard, tree = None, None
         for batch in batches:
-            for tree, block in zip(batch["tree"], batch["queries"]):
-                found = pickle.loads(tree.as_py()).nearest(*pickle.loads(block.as_py()), k, factor)
+            for at, is_tree, packed in zip(batch["shard"], batch["is_tree"], batch["packed"]):
+                if is_tree.as_py():
+                    shard, tree = at, pickle.loads(packed.as_py())
+                    continue
+                if at != shard:  # no vector fell into this shard
+                    continue
+                ids, queries = pickle.loads(packed.as_py())
+                found = tree.nearest(ids, queries.astype(np.float64), k, factor)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     def part(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n))
 
-    trees = rows.select("vec_id", "embedding", part(shards).alias("shard")).groupBy("shard").applyInArrow(build, "shard bigint, tree binary")
+    trees = rows.select("vec_id", "embedding", part(shards).alias("shard")).groupBy("shard").applyInArrow(build, "shard bigint, packed binary")
     packed = (
         rows.filter("is_query")
         .select("vec_id", "embedding", part(blocks).alias("block"))
         .groupBy("block")
-        .applyInArrow(pack, "block bigint, queries binary")
+        .applyInArrow(pack, "block bigint, packed binary")
         .withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")))
     )
     found = (
-        packed.join(trees, "shard")
-        .repartition(shards * blocks, "shard", "block")
-        .select("tree", "queries")
+        trees.select("shard", F.lit(True).alias("is_tree"), "packed")
+        .union(packed.select("shard", F.lit(False), "packed"))
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard", F.desc("is_tree"))
         .mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
