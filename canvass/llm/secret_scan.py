@@ -15,8 +15,11 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from array import array
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -83,16 +86,40 @@ def _nothing() -> Iterator[bytes]:
     return iter(())
 
 
+class Stretches:
+    """Where the characters of a decoded text come from. Characters that follow each
+    other at equal steps share one entry, so a text with few escapes needs few."""
+
+    def __init__(self) -> None:
+        self.size = 0
+        self._begins, self._sources, self._steps, self._widths = (array("q") for _ in range(4))
+
+    def add(self, count: int, source: int, step: int = 1, width: int | None = None) -> None:
+        """The next ``count`` characters come from ``source`` on, one at each step."""
+        if count:
+            new = self.size, source, step, step if width is None else width
+            for column, value in zip((self._begins, self._sources, self._steps, self._widths), new):
+                column.append(value)
+            self.size += count
+
+    def __call__(self, start: int, end: int) -> tuple[int, int]:
+        first, last = (bisect_right(self._begins, place) - 1 for place in (start, min(end, self.size) - 1))
+        begin = self._sources[first] + (start - self._begins[first]) * self._steps[first]
+        before = (min(end, self.size) - 1 - self._begins[last]) * self._steps[last]
+        return begin, self._sources[last] + before + self._widths[last]
+
+
 @dataclass(frozen=True)
 class Layer:
-    """A text and, unless it is the original, where each character comes from.
+    """A text and, unless it is the original, ``source``, which tells for a span of it
+    where that comes from. A span may end one place after the text; it then includes
+    what belongs to no character, like padding.
 
     All of an unpacked layer comes from one span, ``whole``. Its text may be only a
     piece of it, with a number from 0; ``later`` reads what follows the piece."""
 
     text: str
-    starts: Sequence[int] | None = None
-    ends: Sequence[int] | None = None
+    source: Callable[[int, int], tuple[int, int]] | None = None
     depth: int = 0
     whole: tuple[int, int] | None = None
     piece: int = 0
@@ -101,51 +128,50 @@ class Layer:
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.whole is not None:
             return self.whole
-        if self.starts is None:
-            return start, end
-        return self.starts[start], self.ends[end - 1]
+        return (start, end) if self.source is None else self.source(start, end)
 
-    def part(self, text: str, spans: Iterable[tuple[int, int]]) -> Layer:
-        """A layer below this one, from the span in this one of each character."""
+    def part(self, text: str, source: Callable[[int, int], tuple[int, int]]) -> Layer:
+        """A layer below this one; ``source`` gives spans in this one."""
         if self.whole is not None:
             return Layer(text, depth=self.depth + 1, whole=self.whole)
-        spans = [self.span(*s) for s in spans]
-        return Layer(text, [s for s, _ in spans], [e for _, e in spans], self.depth + 1)
+        return Layer(text, lambda start, end: self.span(*source(start, end)), self.depth + 1)
 
 
-def _url_characters(run: str) -> list[tuple[str, int]]:
-    """A character for each byte of an escaped run, with the length of its escape."""
-    return [(chr(b), 3) for b in bytes.fromhex(run.replace("%", ""))]
+def _url_characters(run: str) -> tuple[str, list[tuple[int, int]]]:
+    """A character for each byte of an escaped run, and how many escapes of which
+    length it holds, in order."""
+    text = bytes.fromhex(run.replace("%", "")).decode("latin-1")
+    return text, [(len(text), 3)]
 
 
-def _unicode_characters(run: str) -> list[tuple[str, int]]:
+def _unicode_characters(run: str) -> tuple[str, list[tuple[int, int]]]:
     escapes = re.findall(r"\\u\w{4}|\\U\w{8}|\\x\w{2}", run)
-    return [(chr(min(int(e[2:], 16), 0x10FFFF)), len(e)) for e in escapes]
+    text = "".join(chr(min(int(e[2:], 16), 0x10FFFF)) for e in escapes)
+    return text, [(len(list(same)), length) for length, same in groupby(map(len, escapes))]
 
 
 def _unescaped(layer: Layer, escapes: re.Pattern, characters) -> Iterator[Layer]:
     """The whole layer with its escapes decoded."""
-    if not escapes.search(layer.text):
-        return
-
-    def spans() -> Iterator[tuple[int, int]]:
-        done = 0
-        for m in escapes.finditer(layer.text):
-            yield from ((i, i + 1) for i in range(done, m.start()))
-            at = m.start()
-            for _, length in characters(m[0]):
-                yield at, at + length
-                at += length
-            done = m.end()
-        yield from ((i, i + 1) for i in range(done, len(layer.text)))
-
-    yield layer.part(escapes.sub(lambda m: "".join(c for c, _ in characters(m[0])), layer.text), spans())
+    parts, source, done = [], Stretches(), 0
+    for m in escapes.finditer(layer.text):
+        text, lengths = characters(m[0])
+        parts += layer.text[done : m.start()], text
+        source.add(m.start() - done, done)
+        at, done = m.start(), m.end()
+        for count, length in lengths:
+            source.add(count, at, length)
+            at += count * length
+    if parts:
+        source.add(len(layer.text) - done, done)
+        yield layer.part("".join([*parts, layer.text[done:]]), source)
 
 
 def _narrowed(layer: Layer) -> Iterator[Layer]:
     """Stretches of UTF-16, of either byte order, without their zero bytes."""
     for m in _WIDE.finditer(layer.text):
-        yield layer.part(m[0][::2], ((i, i + 1) for i in range(m.start(), m.end(), 2)))
+        text, source = m[0][::2], Stretches()
+        source.add(len(text), m.start(), 2, 1)
+        yield layer.part(text, source)
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
@@ -153,22 +179,24 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
     characters may stand right before the run, so it is read from each of its first four."""
     for m in _BASE64.finditer(layer.text):
         short = _SHORT_LINE.search(layer.text, max(0, m.start() - 64), m.start())
-        first = short.start() if short else m.start()
-        lines = [(first + k.start(1), k[1]) for k in _LINE.finditer(layer.text[first : m.end()])]
-        digits = "".join(line for _, line in lines).translate({45: 43, 95: 47})
-
-        def spans(skipped: int, n: int) -> Iterator[tuple[int, int]]:
-            places = [at + k for at, line in lines for k in range(len(line))]
-            for byte in range(n):
-                yield places[skipped + byte * 4 // 3], places[skipped - (-(byte + 1) * 4 // 3) - 1] + 1
-            yield first, m.end()  # one more, for the run with its padding
+        first, run_end = short.start() if short else m.start(), m.end()
+        lines, places = [], Stretches()
+        for line in _LINE.finditer(layer.text[first:run_end]):
+            lines.append(line[1])
+            places.add(len(line[1]), first + line.start(1))
+        digits = "".join(lines).translate({45: 43, 95: 47})
 
         for skipped in range(4):
             own = digits[skipped:]
             own = own[: len(own) - (len(own) % 4 == 1)]
             text = binascii.a2b_base64(own + "=" * (-len(own) % 4)).decode("latin-1")
+
+            def source(start: int, end: int, skipped=skipped, n=len(text), places=places, run=(first, run_end)) -> tuple[int, int]:
+                begin, last = places(skipped + start * 4 // 3, skipped - (-min(end, n) * 4 // 3)) if start < n else run
+                return begin, run[1] if end > n else last
+
             if _READABLE.search(text) or _PACKED.search(text):
-                yield layer.part(text, spans(skipped, len(text)))
+                yield layer.part(text, source)
 
 
 def unpacked(data: Iterable[bytes]) -> Iterator[bytes]:
@@ -229,13 +257,13 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
                 yield layer.text[at : at + OVERLAP_BYTES].encode("latin-1", "replace")
             yield from layer.later()
 
-        whole = layer.whole or (layer.starts[m.start()], layer.ends[-1])
+        whole = layer.span(m.start(), len(layer.text) + 1)
         for number, (data, end) in enumerate(pieces(unpacked(stored()))):
 
             def later(stored=stored, end=end) -> Iterator[bytes]:
                 return _after(unpacked(stored()), end)
 
-            yield Layer(data.decode("latin-1"), None, None, layer.depth + 1, whole, number, later)
+            yield Layer(data.decode("latin-1"), None, layer.depth + 1, whole, number, later)
 
 
 def _below(layer: Layer) -> Iterator[Layer]:

@@ -4,7 +4,9 @@ import base64
 import gzip
 import io
 import random
+import string
 import tarfile
+import tracemalloc
 from urllib.parse import quote
 
 import pytest
@@ -91,3 +93,65 @@ def test_report_and_redaction(documents):
     assert clean.columns == docs.columns and clean.count() == 5
     assert [r.text for r in clean.filter("doc_id in (1, 3)").orderBy("doc_id").collect()] == [None, "x [secret] y"]
     assert find_secrets(documents([])).isEmpty()
+
+
+def _plain(text):
+    """The findings that show without decoding, by trying every place of the text."""
+    found = []
+    names = ("password", "passwd", "secret", "token", "apikey", "api_key")
+    value = set(string.ascii_letters + string.digits + "+/_.=-")
+    for kind in secret_scan.KINDS:
+        at = 0
+        while at < len(text):
+            end = at
+            if kind == "hex":
+                while end < len(text) and text[end] in "0123456789abcdef":
+                    end += 1
+                good = end - at >= 16
+            elif kind == "access":
+                end = at + 4 if text.startswith("AKIA", at) else at
+                while end > at and end < len(text) and text[end] in string.ascii_uppercase + string.digits:
+                    end += 1
+                good = end - at >= 18
+            else:
+                rest = [n for n in names if text[at : at + len(n)].lower() == n]
+                begin = at + len(rest[0]) if rest else at
+                for signs in ("\"'", " ", ":=", " ", "\"'") if rest else ():
+                    before = begin
+                    while begin < len(text) and text[begin] in signs and (signs == " " or begin == before):
+                        begin += 1
+                    if signs == ":=" and begin == before:
+                        rest = []
+                        break
+                end = begin if rest else at
+                while rest and end < len(text) and text[end] in value:
+                    end += 1
+                good = bool(rest) and end - begin >= 12
+                if rest and end == begin:
+                    end = at
+            if good:
+                found.append((kind, at, end))
+            at = max(end, at + 1)
+    return sorted(found, key=lambda f: (f[1], secret_scan.KINDS.index(f[0])))
+
+
+def test_findings_of_plain_texts_equal_a_scan_of_every_place():
+    """The texts are made up of parts of secrets."""
+    random.seed(2)
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "=", ":", "'", '"', " ", " ", "AKIA", "ABCDEFGH1234", "Zz.", "0a1b2c3d", "é", "\n"]
+    shown = 0
+    for _ in range(6000):
+        text = "".join(random.choices(parts, k=random.randrange(4, 24)))
+        found = [f[:3] for f in secret_scan.scan(text)[0] if f[3] == 0]
+        assert found == _plain(text), text
+        shown += len(found)
+    assert shown > 1000
+
+
+def test_memory_for_a_long_text_with_one_escape():
+    text = "some plain words here. " * 90_000 + "%20"
+    tracemalloc.start()
+    secret_scan.scan(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * len(text)
