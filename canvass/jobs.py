@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from canvass.plans import (
     associations,
     baskets,
+    crosstabs,
     experience,
     job_points,
     models,
@@ -263,6 +264,13 @@ def respondent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder + "/history")
 
 
+def crosstab_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table book, every question's answers by respondent group, and return it."""
+    folder = output_folder(spark, "crosstab_book", data_dir)
+    tables.write_table(crosstabs.crosstab_book(tables.responses(spark, data_dir)), folder + "/book")
+    return spark.read.parquet(folder + "/book")
+
+
 def fill_in_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every current respondent's professional experience, answered or filled in,
     and the held-out error beside that of the age medians; return the former."""

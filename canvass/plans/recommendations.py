@@ -51,12 +51,14 @@ def language_taste(responses: DataFrame) -> DataFrame:
     def labels(c: str) -> Column:
         return F.when(answered(c), distinct_tokens(c)).otherwise(F.array().cast("array<string>"))
 
-    signs = [F.transform(labels(c), lambda x, c=c: F.concat(F.lit(f"{c}="), x)) for c in SIGN_COLUMNS]
+    def signs(c: str) -> Column:
+        return F.transform(labels(c), lambda label: F.concat(F.lit(f"{c}="), label))
+
     return current_rows(responses).select(
         "response_id",
         labels(USED).alias("used"),
         labels(WANTED).alias("wanted"),
-        F.concat(F.array(F.lit(EVERYONE)), *signs).alias("signs"),
+        F.concat(F.array(F.lit(EVERYONE)), *map(signs, SIGN_COLUMNS)).alias("signs"),
     )
 
 

@@ -49,7 +49,8 @@ def test_held_out_wishes_change_nothing(spark):
 def test_respondents_who_use_nearly_everything_get_fewer(spark):
     cells = [("A;B", "C"), ("A", "C; D;"), (None, "B"), ("A;B;C", "NA"), ("A;B;C;D", "A"), ("NA", "E")]
     found, model, quality = recommendations.recommend_languages(_answers(spark, cells))
-    assert model.languages == ["B", "C", "D", "E"][: len(model.languages)] and quality["held_out"] is None
+    assert model.signs == ["everyone", *(f"{recommendations.USED}={x}" for x in "ABC")]
+    assert model.languages == ["B", "C", "D", "E"] and quality["held_out"] is None
     lists = {}
     for r in found.orderBy("response_id", "rank").collect():
         lists.setdefault(r.response_id, []).append(r.language)
