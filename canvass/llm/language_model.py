@@ -1,15 +1,20 @@
-"""Log-probabilities of texts under a smoothed bigram model of the corpus.
+"""Log-probabilities of texts under a smoothed n-gram model of the corpus.
 
-The model is a weighted backoff automaton. Its root has an arc for every word of
-the training texts; every word that was seen has a state of its own, with an arc
-for each word that followed it and a failure arc to the root. A text is scored in
-one pass from left to right: the state after a word depends on that word alone, so
-numpy walks all words of a block of texts at once.
+The model is a weighted backoff automaton. Its states are the contexts that training
+texts hold: two words, one word, or none at the root. A state has an arc for each word
+that followed its context, and a failure arc to the state of the context without its
+first word. A text is scored in one pass from left to right. At every word the failure
+arcs are followed down to the root, each with its weight, and what the states on the way
+know of the word adds up to its probability. The state after a word depends on the last
+two words alone, so numpy takes this step for all words of a block of texts at once.
 
 The automaton grows with the corpus and is never held in one place. Texts are
 dealt into blocks; a block counts its own n-grams, and what other blocks counted
 of the same n-grams is sent back to it. So every block gets just the arcs that its
 texts can take, with weights from all training texts.
+
+Words are told apart by 64 bits. Longer n-grams are far more numerous and are sent with
+only as many bits as make a chance match rare, about one in ten thousand.
 """
 
 from __future__ import annotations
@@ -25,10 +30,14 @@ from canvass.llm.tables import documents
 from canvass.llm.words import mix, pack, unpack, words
 
 #: UTF-8 bytes of text in a block. A longer text makes a larger block.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 6 << 20
+
+#: How many words' worth of evidence a failure arc has against what followed the
+#: context: for contexts of one word and of two. Held-out documents chose them.
+BACKOFF_WEIGHTS = 200.0, 20.0
 
-#: How many words' worth of evidence the root has against what followed a word.
-BACKOFF_WEIGHT = 2.0
+#: Bits of an n-gram's key beyond those that number the bytes of all texts.
+SPARE_BITS = 12
 
 #: Stands for the end of a text, and for the start of the next.
 END = np.uint64(0x5555555555555555)
@@ -38,16 +47,16 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Ngrams:
-    """Words and word pairs of a block of texts. Keys of single words are odd."""
+    """N-grams of up to three words in a block of texts. Keys of single words are odd."""
 
     text: np.ndarray  # of every token
+    starts: np.ndarray  # whether a token is the first of its text
     keys: np.ndarray  # distinct, sorted
-    word: np.ndarray  # every token's place in ``keys``
-    pair: np.ndarray  # the same for the token with the one before it
+    places: list[np.ndarray]  # in ``keys``, of the 1-, 2- and 3-gram that ends with each token
     counts: np.ndarray  # of the keys in this block's training texts
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray, training: np.ndarray) -> Ngrams:
+    def of(cls, texts: pa.ChunkedArray, training: np.ndarray, bits: int) -> Ngrams:
         tokens, owners = [], []
         for part in words(texts):
             own = np.full(len(part.hash) + part.n_texts, END)
@@ -56,31 +65,34 @@ class Ngrams:
             owners.append(part.first + np.repeat(np.arange(part.n_texts), part.counts() + 1))
         token, text = np.concatenate(tokens), np.concatenate(owners)
         before = np.r_[END, token[:-1]]
-        one = np.uint64(1)
-        pairs = mix(before * _PAIR + token) & ~one
+        starts = before == END
+        leading = ~np.uint64((1 << (64 - bits)) - 1)
+        pairs = before * _PAIR + token
+        # The first word of a text has one word before it, the end of another text.
+        triples = np.where(starts, pairs, np.r_[END, before[:-1]] * _PAIR * _PAIR + pairs)
         keys, places, counts = [], [], []
-        for found in (pairs, mix(token) | one):
+        for found in (mix(token) | np.uint64(1), mix(pairs) & leading, mix(triples, 1) & leading):
             distinct, place = np.unique(found, return_inverse=True)
             keys.append(distinct)
             places.append(place)
             counts.append(np.bincount(place[training[text]], minlength=len(distinct)))
-        pair, word = places
         order = np.argsort(np.concatenate(keys), kind="stable")
         moved = np.empty_like(order)
         moved[order] = np.arange(len(order))
+        firsts = np.cumsum([0, *map(len, keys)])
         return cls(
             text,
+            starts,
             np.concatenate(keys)[order],
-            moved[len(keys[0]) :][word],
-            moved[: len(keys[0])][pair],
+            [moved[first:][place] for first, place in zip(firsts, places)],
             np.concatenate(counts)[order],
         )
 
 
-def _count(buckets: int):
+def _count(buckets: int, bits: int):
     def run(table: pa.Table) -> pa.Table:
         """A block's n-grams and their counts, packed by bucket."""
-        own = Ngrams.of(table["text"], table["training"].to_numpy())
+        own = Ngrams.of(table["text"], table["training"].to_numpy(), bits)
         low = np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets % (1 << 64))
         cuts = np.r_[np.searchsorted(own.keys, low), len(own.keys)]
         rows = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
@@ -122,34 +134,49 @@ def _total(table: pa.Table) -> pa.Table:
     })
 
 
-def _score(docs: pa.Table, totals: pa.Table) -> pa.Table:
-    own = Ngrams.of(docs["text"], docs["training"].to_numpy())
-    counts = own.counts.astype(np.float64)
-    for keys, total in zip(totals["keys"], totals["counts"]):
-        counts[np.searchsorted(own.keys, unpack(keys.as_py(), np.uint64, ascending=True))] = unpack(total.as_py(), np.int64)
-    tokens, types, once = (docs[c][0].as_py() or 0 for c in ("tokens", "types", "once"))
-
-    word, pair = counts[own.word], counts[own.pair]
-    base = np.log10((word + 1) / (tokens + 1 * (types + 1)))
-    # The root: as likely a new word as words seen once were among all tokens.
-    new = (once + 1) / (tokens + 2)
-    root = np.where(word > 0, (1 - new) * word / max(tokens, 1), new)
-    # The state of the word before; a text starts in the state after an end.
-    end = counts[np.searchsorted(own.keys, mix(np.array([END])) | np.uint64(1))]
-    state = np.r_[end, word[:-1]]
-    failure = BACKOFF_WEIGHT / (state + BACKOFF_WEIGHT)
-    score = np.log10(pair / (state + BACKOFF_WEIGHT) + failure * root)
-
-    n = docs.num_rows
-    return pa.table({
-        "doc_id": docs["doc_id"],
-        "held_out": pa.array(~docs["training"].to_numpy()),
-        "n_tokens": np.bincount(own.text, minlength=n),
-        "n_known": np.bincount(own.text[word > 0], minlength=n),
-        "train_tokens": np.full(n, tokens),
-        "base_score": np.bincount(own.text, base, n),
-        "score": np.bincount(own.text, score, n),
-    })
+def _walk(counts: list[np.ndarray], starts: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Every token's probability. ``counts`` are those of the 1-, 2- and 3-grams that end
+    with it, ``root`` is its probability at the root."""
+    chance = root
+    for arcs, contexts, weight in zip(counts[1:], counts, BACKOFF_WEIGHTS):
+        state = np.r_[0.0, contexts[:-1]]
+        if contexts is not counts[0]:
+            arcs, state = np.where(starts, 0, arcs), np.where(starts, 0, state)
+        failure = weight / (state + weight)
+        chance = arcs / (state + weight) + failure * chance
+    return chance
+
+
+def _score(bits: int):
+    def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
+        own = Ngrams.of(docs["text"], docs["training"].to_numpy(), bits)
+        counts = own.counts.astype(np.float64)
+        for keys, total in zip(totals["keys"], totals["counts"]):
+            counts[np.searchsorted(own.keys, unpack(keys.as_py(), np.uint64, ascending=True))] = unpack(total.as_py(), np.int64)
+        tokens, types, once = (docs[c][0].as_py() or 0 for c in ("tokens", "types", "once"))
+
+        word = counts[own.places[0]]
+        base = np.log10((word + 1) / (tokens + 1 * (types + 1)))
+        # The root: as likely a new word as words seen once were among all tokens.
+        new = (once + 1) / (tokens + 2)
+        root = np.where(word > 0, (1 - new) * word / max(tokens, 1), new)
+        # The state before the first text is that after an end, too.
+        end = counts[np.searchsorted(own.keys, mix(np.array([END])) | np.uint64(1))]
+        held = [np.r_[end, word], *(np.r_[0.0, counts[place]] for place in own.places[1:])]
+        score = np.log10(_walk(held, np.r_[True, own.starts], np.r_[1.0, root])[1:])
+
+        n = docs.num_rows
+        return pa.table({
+            "doc_id": docs["doc_id"],
+            "held_out": pa.array(~docs["training"].to_numpy()),
+            "n_tokens": np.bincount(own.text, minlength=n),
+            "n_known": np.bincount(own.text[word > 0], minlength=n),
+            "train_tokens": np.full(n, tokens),
+            "base_score": np.bincount(own.text, base, n),
+            "score": np.bincount(own.text, score, n),
+        })
+
+    return run
 
 
 def score_texts(docs: DataFrame, held: Column) -> DataFrame:
@@ -157,16 +184,18 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
     (seen in training), ``train_tokens``, ``base_score`` (log10, add-one unigrams)
-    and ``score`` (log10, the automaton). Null counts as empty: an end alone.
+    and ``score`` (log10, the automaton). Null counts as empty: an end alone. Rows
+    for which ``held`` is null, as without an id, are learned from.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
+    bits = min(63, size.bit_length() + SPARE_BITS)
     dealt = docs.select(
-        "doc_id", "text", (~held).alias("training"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
+        "doc_id", "text", (~F.coalesce(held, F.lit(False))).alias("training"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     ).repartition("block")
     counts = (
         dealt.groupBy("block")
-        .applyInArrow(_count(2 * blocks), "bucket bigint, block bigint, keys binary, counts binary")
+        .applyInArrow(_count(2 * blocks, bits), "bucket bigint, block bigint, keys binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(_total, "block bigint, keys binary, counts binary, tokens bigint, types bigint, once bigint")
     )
@@ -177,7 +206,7 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
         .groupBy("block")
         .cogroup(totals.groupBy("block"))
         .applyInArrow(
-            _score,
+            _score(bits),
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
             "base_score double, score double",
         )

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -82,3 +83,41 @@ def test_language_model_counts_and_order(documents):
         assert math.isclose(found[i].base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in ws))
     assert found[5].score > found[5].base_score
     assert language_model.score_texts(documents([]), F.lit(False)).isEmpty()
+
+
+def _ngram_model(texts):
+    """Chances of words after contexts by plain recursion over counted n-grams."""
+    counts, contexts = Counter(), Counter()
+    for words in texts:
+        history = [None, *words]
+        for i, word in enumerate(words):
+            for n in range(min(i + 1, 2) + 1):
+                context = tuple(history[i + 1 - n : i + 1])
+                counts[context, word] += 1
+                contexts[context] += 1
+    once = sum(n == 1 for (context, _), n in counts.items() if not context)
+    new = (once + 1) / (contexts[()] + 2)
+
+    def chance(context, word):
+        if not context:
+            return (1 - new) * counts[(), word] / contexts[()] if counts[(), word] else new
+        weight = language_model.BACKOFF_WEIGHTS[len(context) - 1]
+        return (counts[context, word] + weight * chance(context[1:], word)) / (contexts[context] + weight)
+
+    return chance, [c for c in contexts if c], {word for context, word in counts if not context}
+
+
+def test_language_model_equals_plain_recursion(documents):
+    random.seed(3)
+    rows = [(i, " ".join(random.choices("abcde", k=random.randrange(0, 30)))) for i in range(60)]
+    rows += [(60, "a b a b new c"), (61, None), (None, "a b a b a b")]
+    held = F.col("doc_id") >= 50
+    found = {r.doc_id: r for r in language_model.score_texts(documents(rows), held).collect()}
+    texts = {i: [*(text or "").split(), None] for i, text in rows}
+    chance, contexts, known = _ngram_model([words for i, words in texts.items() if i is None or i < 50])
+    for i, words in texts.items():
+        history = [None, *words]
+        plain = sum(math.log10(chance(tuple(history[max(0, k - 1) : k + 1]), word)) for k, word in enumerate(words))
+        assert math.isclose(found[i].score, plain) and found[i].held_out == (i is not None and i >= 50)
+    for context in contexts:  # all known words, and one that is new
+        assert math.isclose(sum(chance(context, word) for word in known | {"new"}), 1)
