@@ -13,8 +13,8 @@ dealt into blocks; a block counts its own n-grams, and what other blocks counted
 of the same n-grams is sent back to it. So every block gets just the arcs that its
 texts can take, with weights from all training texts.
 
-Words are told apart by 64 bits. Longer n-grams are far more numerous and are sent with
-only as many bits as make a chance match rare, about one in ten thousand.
+Words are told apart by 60 bits. Longer n-grams are far more numerous and are sent with
+only as many bytes as make a chance match rare, at most one in some thousands.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from canvass.llm.language_id import held_out
@@ -36,18 +38,32 @@ BLOCK_BYTES = 6 << 20
 #: context: for contexts of one word and of two. Held-out documents chose them.
 BACKOFF_WEIGHTS = 200.0, 20.0
 
-#: Bits of an n-gram's key beyond those that number the bytes of all texts.
-SPARE_BITS = 12
+#: Bits of an n-gram's key beyond those that number the bytes of all texts, at least.
+SPARE_BITS = 10
 
 #: Stands for the end of a text, and for the start of the next.
 END = np.uint64(0x5555555555555555)
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
+_AFTER_WORDS = np.uint64(1 << 61)
+
+
+def _squeezed(numbers: np.ndarray, ascending: bool = False) -> bytes:
+    return zstandard.compress(pack(numbers, ascending), 1)
+
+
+def _unsqueezed(packed: pa.Scalar, kind: type, ascending: bool = False) -> np.ndarray:
+    return unpack(zstandard.decompress(packed.as_py()), kind, ascending)
+
+
+def _word_keys(token: np.ndarray) -> np.ndarray:
+    """Keys in the first eighth of all numbers."""
+    return mix(token) >> np.uint64(3)
 
 
 @dataclass
 class Ngrams:
-    """N-grams of up to three words in a block of texts. Keys of single words are odd."""
+    """N-grams of up to three words in a block of texts."""
 
     text: np.ndarray  # of every token
     starts: np.ndarray  # whether a token is the first of its text
@@ -66,12 +82,16 @@ class Ngrams:
         token, text = np.concatenate(tokens), np.concatenate(owners)
         before = np.r_[END, token[:-1]]
         starts = before == END
-        leading = ~np.uint64((1 << (64 - bits)) - 1)
+
+        def short(ngram: np.ndarray) -> np.ndarray:
+            """Keys after those of words, with only their leading bits."""
+            return (ngram - (ngram >> np.uint64(3)) + _AFTER_WORDS) & ~np.uint64((1 << (64 - bits)) - 1)
+
         pairs = before * _PAIR + token
         # The first word of a text has one word before it, the end of another text.
         triples = np.where(starts, pairs, np.r_[END, before[:-1]] * _PAIR * _PAIR + pairs)
         keys, places, counts = [], [], []
-        for found in (mix(token) | np.uint64(1), mix(pairs) & leading, mix(triples, 1) & leading):
+        for found in (_word_keys(token), short(mix(pairs)), short(mix(triples, 1))):
             distinct, place = np.unique(found, return_inverse=True)
             keys.append(distinct)
             places.append(place)
@@ -99,35 +119,32 @@ def _count(buckets: int, bits: int):
         return pa.table({
             "bucket": [b for b, _ in rows],
             "block": [table["block"][0].as_py()] * len(rows),
-            "keys": pa.array([pack(own.keys[r], ascending=True) for _, r in rows], pa.binary()),
-            "counts": pa.array([pack(own.counts[r]) for _, r in rows], pa.binary()),
+            "keys": pa.array([_squeezed(own.keys[r], ascending=True) for _, r in rows], pa.binary()),
+            "counts": pa.array([_squeezed(own.counts[r]) for _, r in rows], pa.binary()),
         })
 
     return run
 
 
 def _total(table: pa.Table) -> pa.Table:
-    """Total counts of a bucket's n-grams, for every block that has not counted
-    them all itself, and in a row with block -1 the bucket's numbers of training
-    tokens, distinct words and words seen once."""
-    keys = [unpack(k.as_py(), np.uint64, ascending=True) for k in table["keys"]]
-    counts = np.concatenate([unpack(c.as_py(), np.int64) for c in table["counts"]])
-    source = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    """Total counts of a bucket's n-grams, for every block in the order of its keys, and
+    in a row with block -1 the bucket's numbers of training tokens, distinct words and
+    words seen once."""
+    keys = [_unsqueezed(k, np.uint64, ascending=True) for k in table["keys"]]
+    ends = np.cumsum([len(k) for k in keys])
     keys = np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
+    counts = np.concatenate([_unsqueezed(c, np.int64) for c in table["counts"]])
     sums = np.add.reduceat(counts[order], first)
     total = np.empty_like(counts)
     total[order] = np.repeat(sums, np.diff(np.r_[first, len(keys)]))
-    single = sums[(keys[order][first] & np.uint64(1)) == 1]
-    news = np.flatnonzero(total != counts)
-    cuts = np.searchsorted(source[news], np.arange(table.num_rows + 1))
-    parts = [news[i:j] for i, j in zip(cuts, cuts[1:])]
+    single = sums[keys[order][first] < _AFTER_WORDS]
     n = table.num_rows
     return pa.table({
         "block": [*table["block"].to_pylist(), -1],
-        "keys": pa.array([*(pack(keys[p], ascending=True) for p in parts), None], pa.binary()),
-        "counts": pa.array([*(pack(total[p]) for p in parts), None], pa.binary()),
+        "bucket": [*table["bucket"].to_pylist(), None],
+        "counts": pa.array([*map(_squeezed, np.split(total, ends[:-1])), None], pa.binary()),
         "tokens": pa.array([None] * n + [int(single.sum())], pa.int64()),
         "types": pa.array([None] * n + [int((single > 0).sum())], pa.int64()),
         "once": pa.array([None] * n + [int((single == 1).sum())], pa.int64()),
@@ -150,9 +167,8 @@ def _walk(counts: list[np.ndarray], starts: np.ndarray, root: np.ndarray) -> np.
 def _score(bits: int):
     def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
         own = Ngrams.of(docs["text"], docs["training"].to_numpy(), bits)
-        counts = own.counts.astype(np.float64)
-        for keys, total in zip(totals["keys"], totals["counts"]):
-            counts[np.searchsorted(own.keys, unpack(keys.as_py(), np.uint64, ascending=True))] = unpack(total.as_py(), np.int64)
+        in_order = totals["counts"].take(pc.sort_indices(totals["bucket"]))
+        counts = np.concatenate([_unsqueezed(c, np.int64) for c in in_order]).astype(np.float64)
         tokens, types, once = (docs[c][0].as_py() or 0 for c in ("tokens", "types", "once"))
 
         word = counts[own.places[0]]
@@ -161,7 +177,7 @@ def _score(bits: int):
         new = (once + 1) / (tokens + 2)
         root = np.where(word > 0, (1 - new) * word / max(tokens, 1), new)
         # The state before the first text is that after an end, too.
-        end = counts[np.searchsorted(own.keys, mix(np.array([END])) | np.uint64(1))]
+        end = counts[np.searchsorted(own.keys, _word_keys(np.array([END])))]
         held = [np.r_[end, word], *(np.r_[0.0, counts[place]] for place in own.places[1:])]
         score = np.log10(_walk(held, np.r_[True, own.starts], np.r_[1.0, root])[1:])
 
@@ -189,7 +205,7 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    bits = min(63, size.bit_length() + SPARE_BITS)
+    bits = min(56, -(-(size.bit_length() + SPARE_BITS) // 8) * 8)  # whole bytes take less room
     dealt = docs.select(
         "doc_id", "text", (~F.coalesce(held, F.lit(False))).alias("training"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     ).repartition("block")
@@ -197,10 +213,10 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
         dealt.groupBy("block")
         .applyInArrow(_count(2 * blocks, bits), "bucket bigint, block bigint, keys binary, counts binary")
         .groupBy("bucket")
-        .applyInArrow(_total, "block bigint, keys binary, counts binary, tokens bigint, types bigint, once bigint")
+        .applyInArrow(_total, "block bigint, bucket bigint, counts binary, tokens bigint, types bigint, once bigint")
     )
     sums = counts.filter("block < 0").agg(*(F.sum(c).alias(c) for c in ("tokens", "types", "once")))
-    totals = counts.filter("block >= 0").select("block", "keys", "counts")
+    totals = counts.filter("block >= 0").select("block", "bucket", "counts")
     return (
         dealt.join(F.broadcast(sums))  # one row
         .groupBy("block")
