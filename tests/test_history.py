@@ -21,7 +21,7 @@ def test_history_repeats_the_current_rows_of_any_time(spark):
     folders = [data_dir("sf0.01"), os.path.join(data_root(), "odd")]
     for folder in filter(os.path.isdir, folders):
         responses = tables.responses(spark, folder)
-        history = respondent_history(responses).cache()
+        history = respondent_history(responses).checkpoint()
         again = responses.groupBy("response_id").agg(F.count_distinct("loaded_at").alias("n"), F.max("loaded_at").alias("last")).filter("n > 1")
         times = [r.last for r in again.orderBy("response_id").limit(2).collect()]
         times += responses.agg(F.min("loaded_at"), F.percentile_approx("loaded_at", 0.5), F.max("loaded_at")).first()

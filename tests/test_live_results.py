@@ -26,7 +26,7 @@ def _expected(responses):
 
 
 def test_results_follow_resubmissions_and_stops(spark):
-    responses = tables.responses(spark, data_dir("sf0.001")).select(*RESPONSE_COLUMNS).cache()
+    responses = tables.responses(spark, data_dir("sf0.001")).select(*RESPONSE_COLUMNS)
     # Every tenth respondent answers again with the answers of another one, half of them
     # with an earlier submission that arrives late and must change nothing.
     other = F.col("response_id") + 10
