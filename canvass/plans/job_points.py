@@ -15,9 +15,10 @@ TOTAL_POINTS = 100
 
 
 def points(column: str) -> Column:
-    """The points of a cell, exactly; NULL if it is no plain number."""
+    """The points of a cell, exactly; NULL if it is no plain number or has more than 20
+    decimal places, which the sum of a row could not hold."""
     text = F.trim(column)
-    return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?\z"), text.try_cast("decimal(28,12)"))
+    return F.when(text.rlike(r"^[0-9]+(\.[0-9]{1,20}0*)?\z"), text.try_cast("decimal(28,20)"))
 
 
 def shares_add_up() -> Column:

@@ -178,8 +178,10 @@ def copied_questionnaires(combined: DataFrame) -> DataFrame:
     """Pairs of respondents of one wave who share at least ``COPY_PERCENT`` of all
     technology answers that either gave.
 
-    Candidates agree in a group of min-hashes; their sets are then compared
-    exactly.  Respondents with fewer than ``COPY_LABELS`` answers are left out.
+    Respondents with equal answers are one set from the start, so that a group of
+    copies is compared once.  Candidates agree in a group of min-hashes; their sets are
+    then compared exactly, and only similar sets are turned into pairs of respondents.
+    Respondents with fewer than ``COPY_LABELS`` answers are left out.
     """
     def answers(column: str) -> Column:
         mark = F.lit(f"{TECHNOLOGY_COLUMNS.index(column)}:")
@@ -189,9 +191,11 @@ def copied_questionnaires(combined: DataFrame) -> DataFrame:
         combined.filter(F.col("response_id").isNotNull())
         .select("wave", "response_id", F.explode(F.concat(*map(answers, TECHNOLOGY_COLUMNS))).alias("answer"))
         .groupBy("wave", "response_id")
-        .agg(F.collect_set(F.xxhash64("answer")).alias("answers"))
+        .agg(F.array_sort(F.collect_set(F.xxhash64("answer"))).alias("answers"))
         .filter(F.size("answers") >= COPY_LABELS)
     )
+    sets = people.groupBy("wave", "answers").agg(F.min("response_id").alias("set"))
+    members = people.join(sets, ["wave", "answers"]).select("wave", "set", "response_id")
 
     def group_key(group: Column) -> Column:
         seeds = F.sequence(group * HASHES_PER_GROUP, group * HASHES_PER_GROUP + HASHES_PER_GROUP - 1)
@@ -200,18 +204,23 @@ def copied_questionnaires(combined: DataFrame) -> DataFrame:
         ))
 
     keys = F.transform(F.sequence(F.lit(0), F.lit(HASH_GROUPS - 1)), group_key)
-    keyed = people.select("wave", "response_id", F.size("answers").alias("size"), F.explode(keys).alias("key"))
-    a, b = (keyed.select("wave", "key", F.col("response_id").alias(f"id_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
+    keyed = sets.select("wave", "set", F.size("answers").alias("size"), F.explode(keys).alias("key"))
+    a, b = (keyed.select("wave", "key", F.col("set").alias(f"set_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
     near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * COPY_PERCENT
-    pairs = a.join(b, ["wave", "key"]).filter((F.col("id_a") < F.col("id_b")) & near).select("wave", "id_a", "id_b").distinct()
+    pairs = a.join(b, ["wave", "key"]).filter((F.col("set_a") < F.col("set_b")) & near).select("wave", "set_a", "set_b").distinct()
     for s in "ab":
-        own = people.select("wave", F.col("response_id").alias(f"id_{s}"), F.col("answers").alias(f"answers_{s}"))
-        pairs = pairs.join(own, ["wave", f"id_{s}"])
+        pairs = pairs.join(sets.select("wave", F.col("set").alias(f"set_{s}"), F.col("answers").alias(f"answers_{s}")), ["wave", f"set_{s}"])
     common = F.size(F.array_intersect("answers_a", "answers_b")).cast("long")
-    return (
-        pairs.select("wave", "id_a", "id_b", common.alias("common"), (F.size("answers_a") + F.size("answers_b") - common).alias("either"))
-        .filter(F.col("common") * 100 >= F.col("either") * COPY_PERCENT)
-        .select("wave", "id_a", "id_b", "common", (F.col("common") / F.col("either")).alias("similarity"))
+    alike = pairs.select(
+        "wave", "set_a", "set_b", common.alias("common"), (F.size("answers_a") + F.size("answers_b") - common).alias("either")
+    ).filter(F.col("common") * 100 >= F.col("either") * COPY_PERCENT)
+    size = F.size("answers").cast("long")
+    equal = sets.select("wave", F.col("set").alias("set_a"), F.col("set").alias("set_b"), size.alias("common"), size.alias("either"))
+    alike = alike.union(equal)
+    for s in "ab":
+        alike = alike.join(members.select("wave", F.col("set").alias(f"set_{s}"), F.col("response_id").alias(s)), ["wave", f"set_{s}"])
+    return alike.filter((F.col("set_a") < F.col("set_b")) | (F.col("a") < F.col("b"))).select(
+        "wave", F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "common", (F.col("common") / F.col("either")).alias("similarity")
     )
 
 

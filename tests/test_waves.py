@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from canvass import jobs
 from canvass.operators.current import current_rows
 from canvass.plans import associations, job_points, release, waves
@@ -87,6 +89,18 @@ def test_copies_equal_a_comparison_of_all_pairs(spark, folder):
     assert got.items() <= expected.items() and len(got) >= 0.95 * len(expected)
 
 
+def test_equal_questionnaires_are_paired_with_each_other(spark):
+    """The answers are made up: 30 equal sets, one that differs in a label, one that differs in many."""
+    labels = [f"t{k}" for k in range(20)]
+    rows = [(2024, i, labels) for i in range(30)] + [(2024, 30, labels[1:]), (2024, 31, labels[:12]), (2023, 0, labels)]
+    table = spark.createDataFrame(rows, f"wave long, response_id long, {waves.TECHNOLOGY_COLUMNS[0]} array<string>")
+    for column in waves.TECHNOLOGY_COLUMNS[1:]:
+        table = table.withColumn(column, F.lit(None).cast("array<string>"))
+    got = {(r.id_a, r.id_b): r.common for r in waves.copied_questionnaires(table).collect()}
+    equal = {(a, b): 20 for a, b in combinations(range(30), 2)}
+    assert got in (equal, equal | {(a, 30): 19 for a in range(30)})
+
+
 def test_weights_equal_a_row_by_row_fit(spark, folder):
     target = _table(folder, "responses")
     past = _table(folder, "past_responses")
@@ -179,18 +193,20 @@ def test_job_points_of_made_up_answers(spark):
         answers = dict(zip(JOB_POINT_COLUMNS, points), dev_type=role)
         return (i, *(answers.get(c) for c in EXPORT_SCHEMA.names[1:]))
 
-    # Made-up answers: two that add up, one that doesn't, one with a word, one unanswered.
+    # Made-up answers: two that add up, one that doesn't, one with a word, one unanswered,
+    # one that misses the total by little and one that doesn't.
     rest = ["0"] * 6
     export = spark.createDataFrame([
         row(1, "x; y;x", "50", "50", "0", *rest), row(2, "x", " 99.5", ".5".rjust(3, "0"), "0.0", *rest),
         row(3, "x", "50", "49", "0", *rest), row(4, "x", "all", "0", "0", *rest), row(5, "x", *["NA"] * 9),
+        row(6, "z", "50", "50.0000000000001", "0", *rest), row(7, None, "33.3333333333333", "66.6666666666667", "0", *rest),
     ], EXPORT_SCHEMA)
     book = spark.createDataFrame([("JobSatPoints_1", "Pay?")], "qname string, question string")
     got = {(r.role, r.attribute): tuple(r)[2:] for r in job_points.job_attribute_points(export, book).collect()}
     assert len(got) == 18
     assert got["x", "JobSatPoints_1"] == ("Pay?", 2, 74.75, 2) and got["x", "JobSatPoints_4"] == (None, 2, 25.25, 1)
     assert got["y", "JobSatPoints_11"] == (None, 1, 0.0, 0)
-    assert sorted(r.response_id for r in job_points.faulty_shares(export).collect()) == [3, 4]
+    assert sorted(r.response_id for r in job_points.faulty_shares(export).collect()) == [3, 4, 6]
 
 
 def test_full_export_and_catalog_table(spark):
