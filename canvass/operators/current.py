@@ -5,6 +5,9 @@ latest ``loaded_at``, then smallest answer columns in table order (binary
 text, NULL first).  The ranking is a total order on distinct rows, so exact
 repeats collapse to one row and the result does not depend on input order.
 
+Most respondents answer once.  Their rows stay where they are: a count of the
+ids alone tells which ones repeat, and only rows of those are compared.
+
 The winner is found with ``min`` over a struct whose leading fields are the
 ranking key.  That is an ordinary aggregate with a map-side partial step,
 so an id repeated across a third of the table is reduced per task before
@@ -43,11 +46,43 @@ def unranked(columns: list[str], row: str) -> list[Column]:
     return [value(c).alias(c) for c in columns]
 
 
+#: Bits in which ids are marked, and how many of them make a block.
+MARKS, BLOCK = 2**27, 2**15
+
+
+def marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with the column ``marked``: true for every ``response_id`` in ``ids``, and
+    for the few others that share a bit with one.
+
+    The bits are all that is sent to the tasks: at most 16 MB, whatever the number of ids.
+    """
+    bit = F.pmod(F.xxhash64("response_id"), F.lit(MARKS))
+    block, place = F.shiftright(bit, 15), bit.bitwiseAND(BLOCK - 1)
+    bits = ids.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return (
+        rows.withColumn("_block", block)
+        .join(F.broadcast(bits), "_block", "left")
+        .select(*rows.columns, found.alias("marked"))
+    )
+
+
+def by_repetition(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with an id in two parts: those whose id occurs once, and those of all
+    repeated ids. A few of the former may be among the latter."""
+    rows = responses.filter(F.col("response_id").isNotNull())
+    repeated = rows.groupBy("response_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    rows = marked(rows, repeated)
+    return rows.filter(~F.col("marked")).drop("marked"), rows.filter("marked").drop("marked")
+
+
 def current_rows(responses: DataFrame) -> DataFrame:
     """The preferred row of every non-NULL ``response_id``, all columns unchanged."""
     columns = responses.columns
-    rows = responses.filter(F.col("response_id").isNotNull()).select("response_id", ranked(columns).alias("_row"))
-    return rows.groupBy("response_id").agg(F.min("_row").alias("_row")).select(*unranked(columns, "_row"))
+    single, repeated = by_repetition(responses)
+    rows = repeated.select("response_id", ranked(columns).alias("_row"))
+    return single.union(rows.groupBy("response_id").agg(F.min("_row").alias("_row")).select(*unranked(columns, "_row")))
 
 
 def row_digest(df: DataFrame) -> Column:

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.operators.current import current_rows, dedupe_counts, merge_current
+from canvass.operators.current import by_repetition, current_rows, dedupe_counts, merge_current
 from canvass.plans.tables_jobs import upsert
 from canvass.sources import tables
 from canvass.sources.schema import RESPONSES_SCHEMA
@@ -45,6 +45,14 @@ def test_current_rows_pick_the_preferred_version(small):
     assert got == {1: "b", 2: None, 3: "d"}
 
 
+def test_only_repeated_ids_are_compared(spark):
+    rows = [_row(i, "a", 6, 6) for i in range(1, 500)] + [_row(7, "b", 8, 8), _row(9, "a", 6, 6), _row(None, "n", 7, 7)]
+    responses = spark.createDataFrame(rows, RESPONSES_SCHEMA)
+    single, repeated = ([r.response_id for r in part.select("response_id").collect()] for part in by_repetition(responses))
+    assert {7, 9} <= set(repeated) and len(repeated) < 10 and sorted(single + repeated) == sorted(r[0] for r in rows if r[0])
+    assert {r.response_id: r.main_branch for r in current_rows(responses).collect()} == {i: "b" if i == 7 else "a" for i in range(1, 500)}
+
+
 def test_dedupe_counts(small):
     c = dedupe_counts(small).first().asDict()
     assert c == {"rows": 9, "null_ids": 1, "repeats": 1, "superseded": 4, "current": 3}
