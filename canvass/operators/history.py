@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.operators.current import ranked, unranked
+from canvass.operators.current import by_repetition, ranked, unranked
 from canvass.sources.schema import ANSWER_COLUMNS
 
 
@@ -21,12 +21,14 @@ def respondent_history(responses: DataFrame) -> DataFrame:
     differ from the id's previous valid row (empty for the first).
 
     Repeats of a row, and rows loaded together with a preferred one of the same id, are
-    dropped in the task that reads them, before any shuffle.
+    dropped in the task that reads them, before any shuffle. Rows of respondents who
+    answered once are not shuffled at all.
     """
     columns = responses.columns
+    single, repeated = by_repetition(responses)
+    unchanged = F.array().cast("array<string>")
     loads = (
-        responses.filter(F.col("response_id").isNotNull())
-        .select("response_id", F.col("loaded_at").alias("_at"), ranked(columns).alias("_row"))
+        repeated.select("response_id", F.col("loaded_at").alias("_at"), ranked(columns).alias("_row"))
         .groupBy("response_id", "_at")
         .agg(F.min("_row").alias("_row"))
     )
@@ -38,12 +40,13 @@ def respondent_history(responses: DataFrame) -> DataFrame:
     )
     answers = [c for c in ANSWER_COLUMNS if c in columns]
     differ = [F.when(~F.col(f"_row.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in answers]
-    return (
+    changes = (
         valid.withColumn("valid_to", F.lead("_at").over(in_order))
         .withColumn("_before", F.lag("_row").over(in_order))
-        .withColumn("changed", F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differ))))
+        .withColumn("changed", F.when(F.col("_before").isNull(), unchanged).otherwise(F.array_compact(F.array(*differ))))
         .select(*unranked(columns, "_row"), "valid_to", "changed")
     )
+    return single.select("*", F.lit(None).cast("timestamp").alias("valid_to"), unchanged.alias("changed")).union(changes)
 
 
 def as_of(history: DataFrame, time: Column) -> DataFrame:

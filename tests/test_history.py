@@ -44,3 +44,10 @@ def test_changes_between_valid_rows(spark):
     assert [tuple(r) for r in found.collect()] == [
         (1, "a", None, 2.0, []), (1, "a", "x", 4.0, ["country"]), (1, "b", None, None, ["age", "country"]), (2, None, None, None, []),
     ]
+
+
+def test_respondents_who_answered_once_are_not_sorted(spark):
+    """Only the repeated ids go through the windows."""
+    responses = tables.responses(spark, data_dir("sf0.001"))
+    plan = respondent_history(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union")
