@@ -49,7 +49,6 @@ def public_release(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     current = current_rows(responses).select(*PUBLISHED).withColumns(
         {c: F.coalesce(c, F.lit(MISSING_TEXT)) for c in RECOGNISABLE}
     )
-    current = cut_lineage(current)
     stages = release_stages(current)
     released = current.join(stages.filter("stage is not null").drop("rows"), RECOGNISABLE).select(
         *(F.col(f"new_{c}").alias(c) if c in RECOGNISABLE else F.col(c) for c in PUBLISHED)
