@@ -1,60 +1,40 @@
 """Results of every question, kept current while responses stream in.
 
-Each respondent counts once, with the latest answers. The stream's state holds the row
-that counts for every id. When a resubmission takes over, its labels are added and those
-it replaces are taken back, so a batch changes the counts only by what it brought.
+Each respondent counts once, with the latest answers. Every batch adds its rows to those
+kept in the checkpoint folder. Of the rows kept before, only those of respondents who
+answer again are compared: the labels they counted for are taken back, and those that
+count now are added. So a batch changes the counts only by what it brought.
 
 Each batch writes the whole table of counts, whose size the questionnaire's label lists
-bound, from that of the batch before. A batch that runs again after a stop writes the same
-table again.
+bound, from that of the batch before. A batch that runs again after a stop replaces what
+it wrote.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from canvass.functions import MISSING_TEXT, percent
+from canvass.functions import answered, distinct_tokens, percent
+from canvass.operators.current import current_rows, marked
 from canvass.sources.schema import ANSWER_COLUMNS
 
 #: Questions without labels of their own.
 UNCOUNTED = ("comp_total", "converted_comp_yearly")
 
 
-def _labels(cells: list[str | None]) -> Counter:
-    """What a row counts for: (question, label), and (question, None) for any label."""
-    made: Counter = Counter()
-    for question, cell in zip(ANSWER_COLUMNS, cells):
-        if cell is not None and cell != MISSING_TEXT and question not in UNCOUNTED:
-            labels = {token.strip(" ") for token in cell.split(";")} - {""}
-            made.update((question, label) for label in labels | ({None} if labels else set()))
-    return made
-
-
-def _preferred(row: tuple) -> tuple:
-    """Sorts the row that counts first: submitted last, loaded last, smallest answers."""
-    submitted, loaded, cells = row
-    return -submitted, -loaded, [(cell is not None, (cell or "").encode()) for cell in cells]
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Labels that a respondent's new rows add to the counts and take back."""
-    before = state.get if state.exists else None
-    rows = [row for batch in batches for row in zip(batch["submitted"], batch["loaded"], map(list, batch["cells"]))]
-    best = min(rows + ([before] if before else []), key=_preferred)
-    if best is not before:
-        state.update((int(best[0]), int(best[1]), list(best[2])))
-        change = _labels(best[2])
-        change.subtract(_labels(before[2]) if before else {})
-        changed = [(question, label, n) for (question, label), n in change.items() if n]
-        yield pd.DataFrame(changed, columns=["question", "label", "change"])
+def _changes(rows: DataFrame, sign: int) -> DataFrame:
+    """What ``rows`` add to the counts (``sign`` 1) or take back (-1): per question and
+    label the rows that name it, and those among them that name it first."""
+    cells = F.array(*[F.struct(F.lit(c).alias("question"), F.col(c).alias("cell")) for c in ANSWER_COLUMNS if c not in UNCOUNTED])
+    given = rows.select(F.explode(cells).alias("a")).select("a.*").filter(answered("cell"))
+    named = given.select("question", F.posexplode(distinct_tokens("cell")).alias("place", "label"))
+    return named.groupBy("question", "label").agg(
+        (sign * F.count(F.lit(1))).alias("change"), (sign * F.count_if(F.col("place") == 0)).alias("firsts")
+    )
 
 
 def respondent_results_stream(
@@ -62,27 +42,27 @@ def respondent_results_stream(
 ) -> StreamingQuery:
     """Keep the counts of all labels current under ``output``. Rows without an id are
     skipped, repeats change nothing, and no row is too late."""
-    rows = stream.filter(F.col("response_id").isNotNull()).select(
-        "response_id",
-        F.unix_micros("submitted_at").alias("submitted"),
-        F.unix_micros("loaded_at").alias("loaded"),
-        F.array(*ANSWER_COLUMNS).alias("cells"),
-    )
-    changes = rows.groupBy("response_id").applyInPandasWithState(
-        _changes,
-        "question string, label string, change bigint",
-        "submitted bigint, loaded bigint, cells array<string>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    rows = stream.select("response_id", "submitted_at", "loaded_at", *ANSWER_COLUMNS)
+
+    def kept(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+        path = os.path.join(checkpoint, table, f"batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = kept(current_rows(batch), "rows", batch_id)
+        changes = _changes(new, 1)
         if batch_id:
-            batch = batch.union(batch.sparkSession.read.parquet(os.path.join(output, f"batch_id={batch_id - 1}")))
-        counts = batch.groupBy("question", "label").agg(F.sum("change").alias("change")).filter("change <> 0")
+            earlier = spark.read.parquet(os.path.join(checkpoint, "rows")).filter(F.col("batch_id") < batch_id)
+            again = marked(earlier.select(*new.columns), new.select("response_id")).filter("marked").drop("marked")
+            before = kept(current_rows(again), "before", batch_id)
+            changes = _changes(current_rows(before.union(new)), 1).union(_changes(before, -1))
+            changes = changes.union(spark.read.parquet(os.path.join(output, f"batch_id={batch_id - 1}")))
+        counts = changes.groupBy("question", "label").agg(F.sum("change").alias("change"), F.sum("firsts").alias("firsts")).filter("change <> 0")
         counts.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -91,9 +71,7 @@ def respondent_results(spark: SparkSession, output: str) -> DataFrame:
     how many ``answered`` the question, and the ``percent`` of these."""
     batches = spark.read.parquet(output)
     latest = batches.filter(F.col("batch_id") == (batches.agg(F.max("batch_id")).first()[0] or 0))
-    answered = latest.filter("label is null").select("question", F.col("change").alias("answered"))
-    return (
-        latest.filter("label is not null")
-        .join(answered, "question")
-        .select("question", "label", F.col("change").alias("respondents"), "answered", percent("change", "answered").alias("percent"))
+    answering = F.sum("firsts").over(Window.partitionBy("question"))
+    return latest.withColumn("answered", answering).select(
+        "question", "label", F.col("change").alias("respondents"), "answered", percent("change", "answered").alias("percent")
     )

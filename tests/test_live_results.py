@@ -44,3 +44,15 @@ def test_results_follow_resubmissions_and_stops(spark):
         results.respondent_results_stream(stream, out, checkpoint, trigger).awaitTermination()
     found = results.respondent_results(spark, out)
     assert sorted(tuple(r)[:4] for r in found.collect()) == _expected(responses.union(again))
+
+
+def test_only_answers_given_again_are_kept_to_be_taken_back(spark):
+    responses = tables.responses(spark, data_dir("sf0.001")).select(*RESPONSE_COLUMNS).filter("response_id is not null")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = responses.filter("response_id % 2 = 0"), responses.filter("response_id % 2 = 1 or response_id = 4")
+    for i, part in enumerate((first, second)):
+        part.coalesce(1).write.parquet(os.path.join(folder, "in", f"part_{i}"))
+    stream = live.read_response_stream(spark, os.path.join(folder, "in", "part_*"))
+    results.respondent_results_stream(stream, os.path.join(folder, "out"), os.path.join(folder, "checkpoint")).awaitTermination()
+    before = spark.read.parquet(os.path.join(folder, "checkpoint", "before")).select("response_id").collect()
+    assert (4,) in before and len(before) < 10
