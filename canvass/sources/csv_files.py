@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from canvass.sources.schema import ANSWERS_SCHEMA, CODEBOOK_SCHEMA, EXPORT_SCHEMA
 
 
+#: Most rows in one exported file.
+ROWS_PER_FILE = 50_000
+
 # Read in place of a quoted empty field, so that it can be told apart from an
 # unquoted empty field (NULL); it is then turned back into ''.
 _QUOTED_EMPTY = "\u0000"
@@ -71,9 +74,13 @@ def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv_export(df: DataFrame, path: str) -> str:
     """Write rows as a CSV export readable by :func:`read_csv_export`
-    (NULL as an empty field, ``''`` as ``""``, spaces around values kept)."""
+    (NULL as an empty field, ``''`` as ``""``, spaces around values kept).
+
+    A file with quoted line breaks is read in one task, so none holds more than
+    ``ROWS_PER_FILE`` rows."""
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

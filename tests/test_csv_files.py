@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from canvass.sources import csv_files, tables
 from canvass.sources.schema import ANSWER_COLUMNS, ANSWERS_SCHEMA, CODEBOOK_SCHEMA
@@ -61,3 +62,12 @@ def test_storage_pointer_is_refused(spark):
     assert single.count() == 2
     with pytest.raises(Exception):
         single.collect()
+
+
+def test_large_exports_are_many_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(2 * csv_files.ROWS_PER_FILE + 1).coalesce(1).select(F.col("id").alias("response_id"))
+    path = csv_files.write_csv_export(rows, os.path.join(folder, "export"))
+    assert len(spark.read.text(path).inputFiles()) == 3
+    read = csv_files.read_csv_export(spark, path, rows.schema)
+    assert read.agg(F.count("response_id"), F.sum("response_id")).first() == rows.agg(F.count("response_id"), F.sum("response_id")).first()
