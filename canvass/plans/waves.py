@@ -25,11 +25,8 @@ PROFILE_COLUMNS = [
 WEIGHTED_QUESTIONS = ["age", "main_branch", "ed_level"]
 WEIGHTING_ROUNDS = 100
 
-# Near-copies: least similarity in percent, least answers in a set, and how many
-# groups of min-hashes are compared. Sets of exactly that similarity agree in a
-# group with probability 0.9 ** 8, so 12 groups find 99.9% of them.
+#: Near-copies: least similarity in percent, and least answers in a set.
 COPY_PERCENT, COPY_LABELS = 90, 10
-HASHES_PER_GROUP, HASH_GROUPS = 8, 12
 
 
 def all_waves(past: DataFrame, responses: DataFrame, *columns: str) -> DataFrame:
@@ -179,9 +176,10 @@ def copied_questionnaires(combined: DataFrame) -> DataFrame:
     technology answers that either gave.
 
     Respondents with equal answers are one set from the start, so that a group of
-    copies is compared once.  Candidates agree in a group of min-hashes; their sets are
-    then compared exactly, and only similar sets are turned into pairs of respondents.
-    Respondents with fewer than ``COPY_LABELS`` answers are left out.
+    copies is compared once.  Similar sets differ in few answers, so when the answers are
+    dealt to two parts more than that, at least two parts are the same in both.  Only sets
+    with two equal parts are compared, first by a bit pattern and then exactly; no similar
+    pair is lost.  Respondents with fewer than ``COPY_LABELS`` answers are left out.
     """
     def answers(column: str) -> Column:
         mark = F.lit(f"{TECHNOLOGY_COLUMNS.index(column)}:")
@@ -197,25 +195,44 @@ def copied_questionnaires(combined: DataFrame) -> DataFrame:
     sets = people.groupBy("wave", "answers").agg(F.min("response_id").alias("set"))
     members = people.join(sets, ["wave", "answers"]).select("wave", "set", "response_id")
 
-    def group_key(group: Column) -> Column:
-        seeds = F.sequence(group * HASHES_PER_GROUP, group * HASHES_PER_GROUP + HASHES_PER_GROUP - 1)
-        return F.xxhash64(group, F.transform(
-            seeds, lambda seed: F.array_min(F.transform("answers", lambda answer: F.xxhash64(seed, answer)))
-        ))
-
-    keys = F.transform(F.sequence(F.lit(0), F.lit(HASH_GROUPS - 1)), group_key)
-    keyed = sets.select("wave", "set", F.size("answers").alias("size"), F.explode(keys).alias("key"))
-    a, b = (keyed.select("wave", "key", F.col("set").alias(f"set_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
-    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * COPY_PERCENT
-    pairs = a.join(b, ["wave", "key"]).filter((F.col("set_a") < F.col("set_b")) & near).select("wave", "set_a", "set_b").distinct()
+    def differing(size: Column) -> Column:
+        """Most answers in only one of two similar sets, of which the larger has ``size``."""
+        return F.floor(2 * size * (100 - COPY_PERCENT) / (100 + COPY_PERCENT)).cast("int")
+
+    # Each answer turns one bit over, so sets differ in no more bits than answers.
+    one = F.lit(1).cast("long")
+    bits = F.aggregate("answers", F.lit(0).cast("long"), lambda so_far, answer: so_far.bitwiseXOR(
+        F.call_function("shiftleft", one, answer.bitwiseAND(63).cast("int"))
+    ))
+    # A set looks for others of its size or smaller, and for larger ones that may be similar.
+    size = F.size("answers")
+    most = F.sequence(differing(size), differing(F.floor(size * 100 / COPY_PERCENT)))
+    parts = F.transform(F.sequence(F.lit(0), F.col("most") + 1), lambda part: F.xxhash64("wave", "most", part, F.filter(
+        "answers", lambda answer: F.pmod(F.shiftright(answer, 6), F.col("most") + 2) == part
+    )))
+    two_parts = F.flatten(F.transform("parts", lambda part, i: F.transform(
+        F.slice("parts", i + 2, F.size("parts")), lambda other: F.xxhash64(part, other)
+    )))
+    keyed = (
+        sets.select("wave", "set", "answers", size.alias("size"), bits.alias("bits"), F.explode(most).alias("most"))
+        .select("wave", "set", "size", "bits", "most", parts.alias("parts"))
+        .select("wave", "set", "size", "bits", "most", F.explode(two_parts).alias("key"))
+    )
+    a, b = (keyed.select("wave", "most", "key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "size", "bits"))) for s in "ab")
+    larger = F.greatest("size_a", "size_b")
+    near = (
+        (differing(larger) == F.col("most"))
+        & (F.least("size_a", "size_b") * 100 >= larger * COPY_PERCENT)
+        & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= F.col("most"))
+    )
+    pairs = a.join(b, ["wave", "most", "key"]).filter((F.col("set_a") < F.col("set_b")) & near).select("wave", "set_a", "set_b").distinct()
     for s in "ab":
         pairs = pairs.join(sets.select("wave", F.col("set").alias(f"set_{s}"), F.col("answers").alias(f"answers_{s}")), ["wave", f"set_{s}"])
     common = F.size(F.array_intersect("answers_a", "answers_b")).cast("long")
     alike = pairs.select(
         "wave", "set_a", "set_b", common.alias("common"), (F.size("answers_a") + F.size("answers_b") - common).alias("either")
     ).filter(F.col("common") * 100 >= F.col("either") * COPY_PERCENT)
-    size = F.size("answers").cast("long")
-    equal = sets.select("wave", F.col("set").alias("set_a"), F.col("set").alias("set_b"), size.alias("common"), size.alias("either"))
+    equal = sets.select("wave", F.col("set").alias("set_a"), F.col("set").alias("set_b"), *(size.cast("long").alias(c) for c in ("common", "either")))
     alike = alike.union(equal)
     for s in "ab":
         alike = alike.join(members.select("wave", F.col("set").alias(f"set_{s}"), F.col("response_id").alias(s)), ["wave", f"set_{s}"])

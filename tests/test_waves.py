@@ -101,6 +101,16 @@ def test_equal_questionnaires_are_paired_with_each_other(spark):
     assert got in (equal, equal | {(a, 30): 19 for a in range(30)})
 
 
+def test_no_pair_of_near_copies_is_lost(spark):
+    """The answers are made up: 4,000 pairs of respondents who share 18 of 20 answers, the least that counts."""
+    rows = [(2024, 2 * i + j, [f"{i}-{k}" for k in range(18)] + [f"{i}-own-{j}"]) for i in range(4000) for j in range(2)]
+    table = spark.createDataFrame(rows, f"wave long, response_id long, {waves.TECHNOLOGY_COLUMNS[0]} array<string>")
+    for column in waves.TECHNOLOGY_COLUMNS[1:]:
+        table = table.withColumn(column, F.lit(None).cast("array<string>"))
+    got = {(r.id_a, r.id_b, r.common, r.similarity) for r in waves.copied_questionnaires(table).collect()}
+    assert got == {(2 * i, 2 * i + 1, 18, 0.9) for i in range(4000)}
+
+
 def test_weights_equal_a_row_by_row_fit(spark, folder):
     target = _table(folder, "responses")
     past = _table(folder, "past_responses")
