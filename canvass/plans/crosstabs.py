@@ -2,20 +2,26 @@
 
 All cells of all tables come from one aggregate. A row counts once for each pair of a
 label and a group label that it names, and likewise for "any label" on either side,
-which gives the bases. Counting is partial in each task, so what is shuffled is bounded
-by the questionnaire's label lists.
+which gives the bases. Those pairs are many times the rows, so each task counts them in
+whole column batches, and only the counts become rows. What is shuffled is bounded by the
+questionnaire's label lists.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from canvass.functions import answered, distinct_tokens, percent, round_half_up
+from canvass.functions import percent, round_half_up
+from canvass.functions.answers import MISSING_TEXT
 from canvass.operators.current import current_rows
 from canvass.session import cut_lineage
 from canvass.sources.schema import ANSWER_COLUMNS
@@ -28,15 +34,46 @@ BANNERS = ["main_branch", "age", "employment", "dev_type", "country"]
 LEAST_EXPECTED, FALSE_SHARE = 5, 0.05
 
 
-def _named(columns: list[str]) -> Column:
-    """(question, label) of every label that a row names, and once for each of these
-    questions a NULL label for "any"."""
-    def of(c: str) -> Column:
-        labels = F.when(answered(c), distinct_tokens(c)).otherwise(F.array().cast("array<string>"))
-        with_any = F.when(F.size(labels) > 0, F.concat(F.array(F.lit(None).cast("string")), labels)).otherwise(labels)
-        return F.transform(with_any, lambda label: F.struct(F.lit(c).alias("question"), label.alias("label")))
-
-    return F.concat(*map(of, columns))
+CELLS = "question string, label string, banner string, banner_label string, n long"
+
+
+def _named(cells: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct labels that each cell names: row numbers in ascending order, places in
+    the list of labels, and that list. Its last label is NULL, for "any"."""
+    lists = pc.split_pattern(cells, ";")
+    found = pc.ascii_trim(pc.list_flatten(lists), characters=" ")
+    row = pc.list_parent_indices(lists).to_numpy()
+    missing = pc.fill_null(pc.equal(cells, MISSING_TEXT), True).to_numpy(zero_copy_only=False)
+    given = pc.not_equal(found, "").to_numpy(zero_copy_only=False) & ~missing[row]
+    coded = found.dictionary_encode()
+    labels = pa.concat_arrays([coded.dictionary, pa.nulls(1, coded.dictionary.type)])
+    row, place = row[given].astype(np.int64), coded.indices.to_numpy()[given]
+    once = np.unique(np.concatenate([row * len(labels) + place, row * len(labels) + len(labels) - 1]))
+    return *np.divmod(once, len(labels)), labels
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows of a batch name each pair of a label and a group label."""
+    for batch in batches:
+        named = {c: _named(batch.column(c)) for c in QUESTIONS}
+        for banner in BANNERS:
+            group_row, group, groups = named[banner]
+            size = np.bincount(group_row, minlength=batch.num_rows)
+            first = np.cumsum(size) - size
+            for question in QUESTIONS:
+                if question == banner:
+                    continue
+                row, place, labels = named[question]
+                # Every label of a row meets each of the row's group labels.
+                times = size[row]
+                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                pairs = np.repeat(place * len(groups), times) + group[np.repeat(first[row], times) + nth]
+                counts = pc.value_counts(pa.array(pairs))
+                label, banner_label = np.divmod(counts.field("values").to_numpy(), len(groups))
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(question, len(counts)), labels.take(pa.array(label)),
+                    pa.repeat(banner, len(counts)), groups.take(pa.array(banner_label)), counts.field("counts"),
+                ], names=["question", "label", "banner", "banner_label", "n"])
 
 
 @F.pandas_udf(DoubleType())
@@ -59,12 +96,9 @@ def crosstab_book(responses: DataFrame) -> DataFrame:
     to both, the ``respondents`` that name the label, their ``percent``, that among all
     others (``rest_percent``), the z-statistic of the difference and whether it is
     ``notable``."""
-    rows = current_rows(responses).select(_named(QUESTIONS).alias("answers"), _named(BANNERS).alias("groups"))
-    pairs = rows.select(F.explode("groups").alias("g"), "answers").select("g", F.explode("answers").alias("a"))
     counts = cut_lineage(
-        pairs.filter("a.question <> g.question")
-        .groupBy(F.col("a.question").alias("question"), F.col("a.label").alias("label"), F.col("g.question").alias("banner"), F.col("g.label").alias("banner_label"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        current_rows(responses).select(*QUESTIONS).mapInArrow(_pair_counts, CELLS)
+        .groupBy("question", "label", "banner", "banner_label").agg(F.sum("n").alias("n"))
     )
     table = ["question", "banner"]
     one, group = F.col("label").isNotNull(), F.col("banner_label").isNotNull()

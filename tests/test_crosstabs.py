@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+
 from canvass.operators.current import current_rows
 from canvass.plans import crosstabs
 from canvass.sources import tables
@@ -53,3 +55,20 @@ def test_book_equals_plain_counts(spark):
 
 def test_no_answers_give_no_book(spark):
     assert crosstabs.crosstab_book(tables.responses(spark, data_dir("sf0.001")).limit(0)).isEmpty()
+
+
+def test_counts_do_not_grow_with_the_rows_that_are_counted():
+    """The answers are made up; labels repeat, are padded or empty."""
+    once = [{"age": " x", "country": "A", "dev_type": "a; b;;a;", "ed_level": "NA"}, {"age": "x", "country": "B"}]
+
+    def counts(rows):
+        schema = pa.schema([(c, pa.string()) for c in crosstabs.QUESTIONS])
+        batch = pa.RecordBatch.from_pylist([{"age": "z"}, *rows], schema=schema).slice(1)
+        return sorted(
+            (tuple(r.values()) for part in crosstabs._pair_counts([batch]) for r in part.to_pylist()), key=str
+        )
+
+    found = counts(once)
+    assert ("dev_type", "a", "age", "x", 1) in found and ("age", "x", "country", None, 2) in found
+    assert not [r for r in found if "ed_level" in r or "" in r]
+    assert counts(once * 50) == sorted(((*r[:4], 50 * r[4]) for r in found), key=str)
