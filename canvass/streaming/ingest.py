@@ -87,7 +87,7 @@ def load_records(spark: SparkSession, target: str, step: int, arrived: DataFrame
     ready = placed.filter(F.col("line_no") <= F.col("end")).select("file_name", "line_no", "line")
     judged = files.filter("_has_header is not null").select("file_name", "_has_header")
     # Rows, rejects and headers all come from the parsed records, written once.
-    _write(uploads.parse_records(uploads.records(ready), judged), os.path.join(target, "parsed"), step)
+    _write(uploads.parse_records(uploads.records_of_distinct(ready), judged), os.path.join(target, "parsed"), step)
     parsed = spark.read.parquet(os.path.join(target, "parsed", f"batch_id={step}"))
     rows = uploads.answer_rows(parsed).select(*[F.col(f.name).cast(f.dataType) for f in ANSWERS_SCHEMA.fields])
     _write(rows, os.path.join(target, "responses"), step)
